@@ -113,3 +113,24 @@ def top_k_per_group(
     """
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def running_sum(
+    df: DataFrame,
+    group_cols: list[str],
+    order_col: str,
+    value_col: str,
+    out_col: str,
+    chunk_width: int = DEFAULT_CHUNK,
+) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over rows of the group up to and including this one."""
+    ck = "__chunk"
+    rows = df.withColumn(ck, _chunk(order_col, chunk_width))
+    summary = rows.groupBy(*group_cols, ck).agg(F.sum(value_col).alias("__csum"))
+    before = Window.partitionBy(*group_cols).orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*group_cols, ck, F.sum("__csum").over(before).alias("__before"))
+    within = Window.partitionBy(*group_cols, ck).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("__within", F.sum(value_col).over(within))
+    out = rows.join(summary, [*group_cols, ck], "left")
+    total = F.col("__within") + F.coalesce(F.col("__before"), F.lit(0))
+    return out.withColumn(out_col, total).drop(ck, "__within", "__before")
