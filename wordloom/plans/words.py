@@ -350,3 +350,20 @@ t AS (SELECT unnest(ws) AS token FROM recs),
 f AS (SELECT token, count(*) AS n FROM t GROUP BY token)
 SELECT {duck.lower('token')} AS word, count(*) AS forms, sum(n) AS occurrences FROM f GROUP BY 1
 """
+
+
+SLIDING_WORD_COUNT_SQL = f"""
+WITH {duck.line_tokens_cte()},
+w AS (SELECT time_bucket(INTERVAL 15 MINUTES, timestamp) - INTERVAL 15 MINUTES * k AS window_start, word
+  FROM toks, (SELECT unnest([0, 1, 2, 3]) AS k))
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, word, count(*) AS count FROM w GROUP BY 1, 3
+"""
+
+WINDOWED_WORD_COUNT_HOURLY_SQL = f"""
+WITH {duck.line_tokens_cte()}
+SELECT date_trunc('hour', timestamp) AS window_start, date_trunc('hour', timestamp) + INTERVAL 1 HOUR AS window_end, word, count(*) AS count
+FROM toks GROUP BY 1, 2, 3
+"""
+
+STREAMING_DEDUP_RECORDS_SQL = "SELECT DISTINCT topic, partition, \"offset\", timestamp, key, value FROM line_records"
+
