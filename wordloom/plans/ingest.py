@@ -58,7 +58,7 @@ SELECT word, count(*) AS count FROM t GROUP BY word
 
 def ingest_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day of arrival: distinct requests, characters submitted and blank submissions."""
-    r = requests(spark, folder).dropDuplicates(["request_id"])
+    r = requests(spark, folder).select("request_id", "received_at", "words").distinct()
     return r.groupBy(F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum(F.char_length("words")).cast("long").alias("chars"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions import case_tokens, decode_utf8, is_utf8, lowercase
 from wordloom.operators.counts import count_by, count_by_key
-from wordloom.operators.ordered import prefix_max_before
+from wordloom.operators.ordered import prefix_max_before, previous_row, running_sum
 from wordloom.plans import duck
 from wordloom.plans.words import lines
 from wordloom.sources import distinct_records, read_table
@@ -72,13 +72,9 @@ SELECT partition, "offset", CAST(unnest(range(len(l))) AS INTEGER) AS line_no, k
 
 def dedup_redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record with its stored columns and the number of copies delivered."""
-    df = read_table(spark, folder, "line_records")
-    return df.groupBy("topic", "partition", "offset").agg(
-        F.first("timestamp").alias("timestamp"),
-        F.first("key").alias("key"),
-        F.first("value").alias("value"),
-        F.count(F.lit(1)).alias("copies"),
-    ).drop("topic")
+    df = read_table(spark, folder, "line_records").select("topic", "partition", "offset", "timestamp", "key", "value")
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return copies.drop("topic")
 
 
 DEDUP_REDELIVERED_RECORDS_SQL = """
@@ -241,16 +237,22 @@ SELECT h.key, h.hour, h.records, s.mean, s.stddev FROM h JOIN s ON h.key = s.key
 def key_activity_sessions(spark: SparkSession, folder: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Activity sessions per key: runs of records with no gap over thirty minutes.
 
-    A session ends ``gap`` after its last record.  Spark's session windows
-    merge records closer than the gap; one microsecond is added so that a
-    gap of exactly thirty minutes also stays in the session.
+    A record opens a session when it comes more than the gap after the
+    key's previous record; session numbers are a running count of those
+    openings.  Both steps work on hour-wide chunks of event time, so a hot
+    key is spread over as many tasks as it has active hours.  A session
+    ends ``gap`` after its last record.
     """
+    gap_us = gap_minutes * 60 * 1_000_000
     recs = lines(spark, folder, "timestamp", "key").where(F.col("key").isNotNull())
-    gap_us = gap_minutes * 60 * 1_000_000 + 1
-    sessions = (
-        recs.select(decode_utf8("key").alias("key"), "timestamp")
-        .groupBy("key", F.session_window("timestamp", f"{gap_us} microseconds").alias("s"))
-        .agg(F.min("timestamp").alias("session_start"), F.max("timestamp").alias("__last"), F.count(F.lit(1)).alias("records"))
+    recs = recs.select(decode_utf8("key").alias("key"), "timestamp", F.unix_micros("timestamp").alias("__t"))
+    prev = previous_row(recs, ["key"], "__t", ["__t"], chunk_width=3600 * 1_000_000)
+    opens = prev.withColumn(
+        "__open", (F.col("prev___t").isNull() | (F.col("__t") - F.col("prev___t") > gap_us)).cast("long")
+    )
+    numbered = running_sum(opens, ["key"], "__t", "__open", "__session", chunk_width=3600 * 1_000_000)
+    sessions = numbered.groupBy("key", "__session").agg(
+        F.min("timestamp").alias("session_start"), F.max("timestamp").alias("__last"), F.count(F.lit(1)).alias("records")
     )
     return sessions.select(
         "key",

@@ -87,14 +87,15 @@ def read_topic_stream(
     return reader.load(path)
 
 
-def distinct_records(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record: redelivered copies (same topic, partition, offset) collapse.
 
-    Copies agree in every column, so any of them stands for the record.
-    Select only the columns a job needs before calling this, so that the
-    shuffle carries nothing else.
+    Copies are identical rows, so a hash ``distinct`` over the selected
+    columns collapses them with map-side pre-aggregation and no sort.
+    Select only the columns a job needs (including the record id) before
+    calling this, so that the shuffle carries nothing else.
     """
-    return df.dropDuplicates(keys or [k for k in RECORD_KEY if k in df.columns])
+    return df.distinct()
 
 
 def decoded_records(df: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def ingest_records(requests: DataFrame) -> DataFrame:
     """
     return (
         requests.select("request_id", "received_at", "words")
-        .dropDuplicates(["request_id"])
+        .distinct()
         .select(
             "request_id",
             F.lit(None).cast("string").alias("key"),
