@@ -39,18 +39,23 @@ def pagerank(
     change of the scores falls below ``tol``.  One checkpointed Spark job per
     iteration computes the new scores and their change together.  Returns (node, score).
     """
-    checkpoint_root(edges.sparkSession)
+    spark = edges.sparkSession
+    checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("__out"))
-    trans = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("__out")).alias("p")).checkpoint()
+    # Edges stay hash-partitioned by source and scores by node, so each
+    # iteration shuffles only the (pre-aggregated) contributions.
+    trans = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("__out")).alias("p"))
+    trans = trans.repartition(parts, "src").checkpoint()
     ranks = trans.select(F.col("src").alias("node")).distinct()
     n = ranks.count()
     base = (1.0 - damping) / n
-    ranks = ranks.select("node", F.lit(1.0 / n).alias("score")).checkpoint()
+    ranks = ranks.select("node", F.lit(1.0 / n).alias("score")).repartition(parts, "node").checkpoint()
     for step in range(1, max_iter + 1):
         contrib = trans.join(ranks, trans["src"] == ranks["node"]).select(
             F.col("dst").alias("node"), (F.col("score") * F.col("p")).alias("c")
         )
-        summed = contrib.groupBy("node").agg(F.sum("c").alias("c"))
+        summed = contrib.groupBy("node").agg(F.sum("c").alias("c")).repartition(parts, "node")
         new = summed.join(ranks.withColumnRenamed("score", "old"), "node").select(
             "node", (F.lit(base) + F.lit(damping) * F.col("c")).alias("score"), "old"
         )
