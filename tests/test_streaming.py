@@ -100,3 +100,18 @@ def test_watermark_drops_only_late_records(spark, scratch):
     assert got == [(T0.replace(tzinfo=None) + timedelta(minutes=0), 1), (T0.replace(tzinfo=None) + timedelta(hours=1), 1)] or got == [
         (T0 + timedelta(minutes=0), 1), (T0 + timedelta(hours=1), 1)
     ]
+
+
+def test_count_table_merge_is_idempotent(spark, scratch):
+    from datetime import date
+
+    from wordloom.plans.tables import CountTable
+
+    table = CountTable(spark, os.path.join(scratch, "table"))
+    day1 = spark.createDataFrame([("a", 2), ("b", 1)], "word string, count long")
+    day2 = spark.createDataFrame([("a", 1), ("c", 4)], "word string, count long")
+    assert table.merge(day1, date(2026, 3, 2))
+    assert table.merge(day2, date(2026, 3, 3))
+    assert not table.merge(day2, date(2026, 3, 3))
+    got = sorted((r.word, r["count"], str(r.last_batch)) for r in table.current().collect())
+    assert got == [("a", 3, "2026-03-03"), ("b", 1, "2026-03-02"), ("c", 4, "2026-03-03")]

@@ -69,13 +69,29 @@ class CountTable:
 
     def merge(self, batch_counts: DataFrame, batch: date) -> bool:
         """Merge one batch's (word, count); returns False when the batch was merged before."""
-        if batch in self.merged_batches():
-            return False
+        return self.merge_all([(batch, batch_counts)]) == 1
+
+    def merge_all(self, batches: list[tuple[date, DataFrame]]) -> int:
+        """Merge batches in the given order, skipping merged ones; returns how many were merged.
+
+        The log is read once; each merge then writes the next version and
+        appends its log entry.
+        """
+        done = self.merged_batches()
         v = self.version()
-        merged = merge_counts(self.current(), batch_counts, batch)
-        merged.write.mode("overwrite").parquet(f"{self.path}/version={v + 1}")
-        self.spark.createDataFrame([(batch, v + 1)], LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/merged")
-        return True
+        current = self.current()
+        merged_now = 0
+        for batch, counts in batches:
+            if batch in done:
+                continue
+            merged = merge_counts(current, counts, batch)
+            merged.write.mode("overwrite").parquet(f"{self.path}/version={v + 1}")
+            self.spark.createDataFrame([(batch, v + 1)], LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/merged")
+            v += 1
+            done.add(batch)
+            merged_now += 1
+            current = self.spark.read.schema(TABLE_SCHEMA).parquet(f"{self.path}/version={v}")
+        return merged_now
 
 
 def count_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,8 +102,8 @@ def count_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     count_by(toks, "day", "word").write.partitionBy("day").parquet(daily_path)
     daily = spark.read.parquet(daily_path)
     table = CountTable(spark, f"{work}/table")
-    for (day,) in sorted(daily.select("day").distinct().collect()):
-        table.merge(daily.where(F.col("day") == F.lit(day)).select("word", "count"), day)
+    days = sorted(r.day for r in daily.select("day").distinct().collect())
+    table.merge_all([(day, daily.where(F.col("day") == F.lit(day)).select("word", "count")) for day in days])
     return table.current()
 
 
