@@ -35,8 +35,8 @@ def append_ingested(records: DataFrame, topic_path: str) -> None:
 
     Values are stored as UTF-8 bytes; a failed write raises and fails the job.
     """
-    ordered = records.orderBy("timestamp", "request_id")
-    write_records(ordered, topic_path, mode="append")
+    order = ["timestamp", "request_id"] if "request_id" in records.columns else ["timestamp", "offset"]
+    write_records(records.orderBy(*order), topic_path, mode="append")
 
 
 def _text_tokens(c):

@@ -8,11 +8,19 @@ topic from its earliest record, and drains it with an available-now trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from wordloom.functions import decode_utf8
+from wordloom.plans.ingest import append_ingested, requests
 from wordloom.session import new_work_dir
+from wordloom.sources import COUNT_TOPIC_SCHEMA, ingest_records, read_topic_stream
 from wordloom.streaming import jobs
 
 LINES_GLOB = "line_records.parquet"
+UPDATES_GLOB = "count_changelog.parquet"
+UPDATE_FILES_SCHEMA = T.StructType(
+    [T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()), T.StructField("batch_id", T.IntegerType())]
+)
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +58,51 @@ def streaming_dedup_records(spark: SparkSession, folder: str) -> DataFrame:
     q = jobs.start_dedup(jobs.topic_stream(spark, folder, LINES_GLOB), f"{work}/out", f"{work}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{work}/out")
+
+
+def pipe_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the input topic to a pipe topic folder as a stream; returns the copy, decoded."""
+    work = new_work_dir(spark, "pipe")
+    q = jobs.start_pipe(jobs.topic_stream(spark, folder, LINES_GLOB), f"{work}/out", f"{work}/checkpoint")
+    q.awaitTermination()
+    out = spark.read.parquet(f"{work}/out")
+    return out.select("partition", "offset", decode_utf8("key").alias("key"), decode_utf8("value").alias("value"))
+
+
+def line_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the input topic into a token topic folder as a stream; returns the tokens, decoded."""
+    work = new_work_dir(spark, "line-split")
+    q = jobs.start_line_split(jobs.topic_stream(spark, folder, LINES_GLOB), f"{work}/out", f"{work}/checkpoint")
+    q.awaitTermination()
+    out = spark.read.parquet(f"{work}/out")
+    return out.select("partition", "offset", "pos", decode_utf8("key").alias("key"), decode_utf8("value").alias("value"))
+
+
+def consume_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Consume the count topic from its start with its own checkpoint, quarantining bad values."""
+    work = new_work_dir(spark, "consumer")
+    stream = jobs.topic_stream(spark, folder, UPDATES_GLOB, schema=COUNT_TOPIC_SCHEMA)
+    q = jobs.start_consumer(stream, f"{work}/out", f"{work}/checkpoint", quarantine_path=f"{work}/quarantine")
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/out").select("partition", "offset", "word", "count", "line")
+
+
+def word_count_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest submitted texts, count words with one update per occurrence, and consume the updates.
+
+    Ingest appends each distinct request as a null-keyed record to its own
+    topic folder; the word count reads that folder together with the input
+    topic and publishes per-occurrence updates; a consumer with its own
+    checkpoint reads those updates from the start and renders them.
+    """
+    work = new_work_dir(spark, "feed")
+    append_ingested(jobs.ingested_topic_rows(ingest_records(requests(spark, folder))), f"{work}/ingested")
+    topic = jobs.topic_stream(spark, folder, LINES_GLOB).unionByName(jobs.topic_stream(spark, f"{work}/ingested"))
+    q = jobs.start_word_count(
+        topic, f"{work}/count_updates", f"{work}/count_checkpoint", per_record_path=f"{work}/per_record_updates"
+    )
+    q.awaitTermination()
+    updates = read_topic_stream(spark, f"{work}/per_record_updates", UPDATE_FILES_SCHEMA)
+    c = jobs.start_consumer(updates, f"{work}/consumed", f"{work}/consumer_checkpoint", dedupe=False)
+    c.awaitTermination()
+    return spark.read.parquet(f"{work}/consumed").select("word", "count", "line")

@@ -22,17 +22,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordloom.functions import case_tokens, decode_long, decode_utf8, encode_long, encode_utf8, word_tokens
+from wordloom.functions import case_tokens, decode_long, decode_utf8, encode_long, encode_utf8, long_value_ok, word_tokens
 from wordloom.operators.counts import count_table, per_record_changelog
 from wordloom.sources import RECORD_KEY, TOPIC_SCHEMA, read_topic_stream
 
 
 def topic_stream(
-    spark: SparkSession, path: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    schema=TOPIC_SCHEMA,
 ) -> DataFrame:
     """The records of a topic folder as a stream from the earliest file."""
     opts = {"pathGlobFilter": file_glob} if file_glob else None
-    return read_topic_stream(spark, path, TOPIC_SCHEMA, max_files_per_trigger=max_files_per_trigger, options=opts)
+    return read_topic_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger, options=opts)
+
+
+def ingested_topic_rows(records: DataFrame, topic: str = "lines-input") -> DataFrame:
+    """Ingested (request_id, key, value, timestamp) records as input-topic rows.
+
+    The request id serves as the record's offset in a partition of its own
+    (null), so redelivered requests collapse like any other copies.
+    """
+    return records.select(
+        F.lit(topic).alias("topic"),
+        F.lit(None).cast("int").alias("partition"),
+        F.col("request_id").alias("offset"),
+        "timestamp",
+        F.lit(None).cast("binary").alias("key"),
+        encode_utf8("value").alias("value"),
+        F.lit(None).cast(TOPIC_SCHEMA["headers"].dataType).alias("headers"),
+    )
 
 
 def dedupe_stream(df: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
@@ -171,6 +192,46 @@ def start_dedup(stream: DataFrame, out_path: str, checkpoint: str, dedup_horizon
     return _start(recs, checkpoint, "append", path=out_path, available_now=available_now)
 
 
+# -------------------------------------------------------------- consumer
+
+def rendered_updates(df: DataFrame) -> DataFrame:
+    """Decode count-topic records to word and count and render '> word: count' ('null' for a deletion)."""
+    keep = [c for c in ("partition", "offset") if c in df.columns]
+    word = decode_utf8("key")
+    count = decode_long("value")
+    line = F.concat(F.lit("> "), word, F.lit(": "), F.coalesce(count.cast("string"), F.lit("null")))
+    return df.select(*keep, word.alias("word"), count.alias("count"), line.alias("line"))
+
+
+def start_consumer(
+    stream: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    quarantine_path: str | None = None,
+    dedupe: bool = True,
+    dedup_horizon: str | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Read a count topic with its own checkpoint and render every decodable update.
+
+    Records whose value is neither null nor 8 bytes cannot be decoded; with
+    ``quarantine_path`` they are kept there with their original bytes.
+    Each micro-batch's output replaces any earlier attempt of that batch.
+    """
+    recs = dedupe_stream(stream, dedup_horizon) if dedupe else stream
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            publish_batch(rendered_updates(batch.where(long_value_ok("value"))), batch_id, out_path)
+            if quarantine_path is not None:
+                publish_batch(batch.where(~long_value_ok("value")), batch_id, quarantine_path)
+        finally:
+            batch.unpersist()
+
+    return _start(recs, checkpoint, "append", sink=sink, available_now=available_now)
+
+
 # ---------------------------------------------------------- event time
 
 def start_windowed_count(
