@@ -115,3 +115,65 @@ def test_count_table_merge_is_idempotent(spark, scratch):
     assert not table.merge(day2, date(2026, 3, 3))
     got = sorted((r.word, r["count"], str(r.last_batch)) for r in table.current().collect())
     assert got == [("a", 3, "2026-03-03"), ("b", 1, "2026-03-02"), ("c", 4, "2026-03-03")]
+
+
+def test_consumer_renders_and_quarantines(spark, scratch):
+    from wordloom.sources import COUNT_TOPIC_SCHEMA
+
+    topic = os.path.join(scratch, "counts")
+    eight = (5).to_bytes(8, "big", signed=True)
+    rows = [
+        ("word-counts-output", 0, 0, T0, b"hello", eight),
+        ("word-counts-output", 0, 1, T0, b"", (1).to_bytes(8, "big")),
+        ("word-counts-output", 0, 2, T0, b"gone", None),
+        ("word-counts-output", 0, 3, T0, b"bad", b"\x00\x01"),
+        ("word-counts-output", 0, 3, T0, b"bad", b"\x00\x01"),
+        ("word-counts-output", 1, 0, T0, b"neg", (-1).to_bytes(8, "big", signed=True)),
+    ]
+    spark.createDataFrame(rows, COUNT_TOPIC_SCHEMA).write.parquet(topic)
+    stream = jobs.topic_stream(spark, topic, schema=COUNT_TOPIC_SCHEMA)
+    q = jobs.start_consumer(stream, os.path.join(scratch, "out"), os.path.join(scratch, "ck"), os.path.join(scratch, "q"))
+    q.awaitTermination()
+    out = sorted(tuple(r) for r in spark.read.parquet(os.path.join(scratch, "out")).select(
+        "partition", "offset", "word", "count", "line").collect())
+    assert out == [
+        (0, 0, "hello", 5, "> hello: 5"), (0, 1, "", 1, "> : 1"), (0, 2, "gone", None, "> gone: null"),
+        (1, 0, "neg", -1, "> neg: -1"),
+    ]
+    bad = spark.read.parquet(os.path.join(scratch, "q")).collect()
+    assert [(r.offset, bytes(r.value)) for r in bad] == [(3, b"\x00\x01")]
+
+
+def test_feed_counts_ingested_and_topic_lines(spark, scratch):
+    from wordloom.plans.ingest import append_ingested
+    from wordloom.sources import ingest_records
+
+    reqs = spark.createDataFrame(
+        [(1, T0, "hello world"), (1, T0, "hello world"), (2, T0 + timedelta(seconds=1), " Hello")],
+        "request_id long, received_at timestamp, words string",
+    )
+    topic = os.path.join(scratch, "topic")
+    _write_batch(spark, topic, 0, ["world peace"], 0)
+    ingested = os.path.join(scratch, "ingested")
+    append_ingested(jobs.ingested_topic_rows(ingest_records(reqs)), ingested)
+    stream = jobs.topic_stream(spark, topic).unionByName(jobs.topic_stream(spark, ingested))
+    q = jobs.start_word_count(stream, os.path.join(scratch, "u"), os.path.join(scratch, "ck"),
+                              per_record_path=os.path.join(scratch, "per"))
+    q.awaitTermination()
+    per = _updates(spark, os.path.join(scratch, "per"))
+    assert sorted((w, c) for _, w, c in per) == sorted(
+        [("hello", 1), ("hello", 2), ("world", 1), ("world", 2), ("peace", 1), ("", 1)]
+    )
+
+
+def test_per_record_updates_across_snapshots(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 2)
+    topic = os.path.join(scratch, "topic")
+    work = os.path.join(scratch, "job")
+    off = 0
+    for b in range(6):
+        off = _write_batch(spark, topic, b, ["a b", "a"], off, minutes=b)
+        jobs.run_word_count(spark, topic, work, per_record=True)
+    per = _updates(spark, os.path.join(work, "count_updates_per_record"))
+    assert sorted((w, c) for _, w, c in per) == sorted([("a", i) for i in range(1, 13)] + [("b", i) for i in range(1, 7)])
+    assert os.path.isdir(os.path.join(work, "count_updates_snapshots", "upto=4"))

@@ -93,7 +93,47 @@ def counts_view(spark: SparkSession, updates_path: str, name: str = "word_counts
     return table
 
 
+SNAPSHOT_EVERY = 20
+
+
+def _snapshot_ids(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids of the count-table snapshots under ``root`` (``upto=N`` folders), on any file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.removeprefix("upto=")))
+    return sorted(ids)
+
+
+def totals_before(spark: SparkSession, updates_path: str, snapshots_path: str, batch_id: int) -> DataFrame:
+    """Each word's total after all batches before ``batch_id``: latest snapshot plus the updates since.
+
+    Only batches after the snapshot are read, so the cost is bounded by the
+    vocabulary and ``SNAPSHOT_EVERY`` batches, not by the whole history.
+    """
+    older = [i for i in _snapshot_ids(spark, snapshots_path) if i < batch_id]
+    since = older[-1] if older else -1
+    parts = []
+    if older:
+        parts.append(spark.read.parquet(f"{snapshots_path}/upto={since}").select("word", "count"))
+    if batch_id - since > 1:
+        recent = read_updates(spark, updates_path).where((F.col("batch_id") > since) & (F.col("batch_id") < batch_id))
+        parts.append(recent.select("word", "count"))
+    if not parts:
+        return spark.createDataFrame([], "word string, count long")
+    union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return count_table(union)
+
+
 def _publisher(updates_path: str, per_record_path: str | None) -> Callable[[DataFrame, int], None]:
+    snapshots_path = f"{updates_path.rstrip('/')}_snapshots"
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         encoded = batch.select(encode_utf8("word").alias("key"), encode_long("count").alias("value"))
@@ -101,18 +141,15 @@ def _publisher(updates_path: str, per_record_path: str | None) -> Callable[[Data
         if per_record_path is None:
             return
         # Totals before this batch come only from earlier batches, so a retry sees the same input.
-        try:
-            earlier = read_updates(spark, updates_path).where(F.col("batch_id") < batch_id)
-            before = count_table(earlier).withColumnRenamed("count", "previous")
-        except Exception as missing:
-            if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
-                raise
-            before = spark.createDataFrame([], "word string, previous long")
+        before = totals_before(spark, updates_path, snapshots_path, batch_id).withColumnRenamed("count", "previous")
         changed = batch.join(before, "word", "left")
         expanded = per_record_changelog(changed, previous="previous")
         ordered = expanded.repartition("word").sortWithinPartitions("word", "count")
         encoded = ordered.select(encode_utf8("word").alias("key"), encode_long("count").alias("value"))
         publish_batch(encoded, batch_id, per_record_path)
+        if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
+            upto = totals_before(spark, updates_path, snapshots_path, batch_id + 1)
+            upto.write.mode("overwrite").parquet(f"{snapshots_path}/upto={batch_id}")
 
     return publish
 
