@@ -64,3 +64,22 @@ def folder(request):
 def test_job_matches_sql(spark, folder, module, job, sql):
     con = duck_connection(folder)
     assert_same(getattr(module, job)(spark, folder), con, getattr(module, sql))
+
+
+STREAM_JOBS = [
+    ("pipe_records", topics.PIPE_RECORDS_SQL),
+    ("line_split", topics.LINE_SPLIT_SQL),
+    ("consume_counts", changelogs.CONSUME_COUNTS_SQL),
+    ("word_count_feed", ingest.WORD_COUNT_FEED_SQL),
+    ("word_count", words.WORD_COUNT_SQL),
+    ("windowed_word_count_hourly", words.WINDOWED_WORD_COUNT_HOURLY_SQL),
+    ("sliding_word_count", words.SLIDING_WORD_COUNT_SQL),
+    ("streaming_dedup_records", words.STREAMING_DEDUP_RECORDS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAM_JOBS, ids=[j[0] for j in STREAM_JOBS])
+def test_stream_job_matches_sql(spark, folder, job, sql):
+    from wordloom.plans import streams
+
+    assert_same(getattr(streams, job)(spark, folder), duck_connection(folder), sql)

@@ -16,11 +16,19 @@ from wordloom.sources import distinct_records, read_table
 TOPIC_TABLES = {"lines-input": "line_records", "word-counts-output": "count_changelog"}
 
 
+def _all_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    parts = [read_table(spark, folder, t).select("topic", "partition", "offset") for t in TOPIC_TABLES.values()]
+    return parts[0].unionByName(parts[1])
+
+
 def topic_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (topic, partition, offset) of every record of both topics."""
-    parts = [read_table(spark, folder, t).select("topic", "partition", "offset") for t in TOPIC_TABLES.values()]
-    both = parts[0].unionByName(parts[1])
-    return both.distinct()
+    return _all_offsets(spark, folder).distinct()
+
+
+def partition_ends(spark: SparkSession, folder: str) -> DataFrame:
+    """One more than the highest offset of each partition of both topics (copies change nothing)."""
+    return _all_offsets(spark, folder).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
 
 
 def commits(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +48,7 @@ def effective_commits(commit_rows: DataFrame) -> DataFrame:
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How far each group's effective commit trails the end of each partition it committed to."""
     eff = effective_commits(commits(spark, folder))
-    ends = topic_offsets(spark, folder).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    ends = partition_ends(spark, folder)
     out = eff.join(ends, ["topic", "partition"], "left")
     return out.select(
         "group_id", "topic", "partition", "committed_offset", "end_offset",
