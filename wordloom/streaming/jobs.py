@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordloom.functions import case_tokens, decode_long, decode_utf8, encode_long, encode_utf8, long_value_ok, word_tokens
-from wordloom.operators.counts import count_table, per_record_changelog
+from wordloom.operators.counts import count_by_key, count_table, per_record_changelog
+from wordloom.operators.records import drop_null_keys, flat_map_values, peek, rekey
 from wordloom.sources import RECORD_KEY, TOPIC_SCHEMA, read_topic_stream
 
 
@@ -171,15 +172,18 @@ def start_word_count(
     ``metrics_name``: records, tokens and empty tokens seen.
     """
     recs = dedupe_stream(stream.select("topic", "partition", "offset", "timestamp", "value"), dedup_horizon)
-    toks = recs.select(word_tokens("value").alias("t"))
-    toks = toks.observe(
+    lines = recs.select(word_tokens("value").alias("t"))
+    lines = peek(
+        lines,
         metrics_name,
         F.count(F.lit(1)).alias("n_records"),
         F.coalesce(F.sum(F.size(F.coalesce("t", F.array().cast("array<string>")))), F.lit(0)).alias("n_tokens"),
         F.coalesce(F.sum(F.size(F.filter(F.coalesce("t", F.array().cast("array<string>")), lambda x: x == ""))),
                    F.lit(0)).alias("n_empty"),
     )
-    counts = toks.select(F.explode("t").alias("word")).groupBy("word").count()
+    tokens = flat_map_values(lines, lambda t: t, value="t")
+    by_word = drop_null_keys(rekey(tokens, F.col("t")))
+    counts = count_by_key(by_word, value="t").withColumnRenamed("key", "word")
     return _start(counts, checkpoint, "update", sink=_publisher(updates_path, per_record_path), available_now=available_now)
 
 
@@ -215,8 +219,8 @@ def start_line_split(stream: DataFrame, out_path: str, checkpoint: str, dedup_ho
                      available_now: bool = True) -> StreamingQuery:
     """Append one record per case-preserved token, under the line's key, to the split topic."""
     recs = dedupe_stream(stream.select("topic", "partition", "offset", "timestamp", "key", "value"), dedup_horizon)
-    toks = recs.select("partition", "offset", decode_utf8("key").alias("key"),
-                       F.posexplode(case_tokens("value")).alias("pos", "value"))
+    lines = recs.select("partition", "offset", decode_utf8("key").alias("key"), "value")
+    toks = flat_map_values(lines, case_tokens)
     out = toks.select("partition", "offset", F.col("pos").cast("int").alias("pos"),
                       encode_utf8("key").alias("key"), encode_utf8("value").alias("value"))
     return _start(out, checkpoint, "append", path=out_path, available_now=available_now)
