@@ -47,6 +47,8 @@ JOBS = [
     (consumers, "commit_rewinds", "COMMIT_REWINDS_SQL"),
     (consumers, "resume_from_commits", "RESUME_FROM_COMMITS_SQL"),
     (consumers, "offset_gap_report", "OFFSET_GAP_REPORT_SQL"),
+    (consumers, "partition_balance", "PARTITION_BALANCE_SQL"),
+    (consumers, "commit_progress", "COMMIT_PROGRESS_SQL"),
     (ingest, "ingest_lines", "INGEST_LINES_SQL"),
     (ingest, "ingest_word_count", "INGEST_WORD_COUNT_SQL"),
     (ingest, "ingest_daily_volume", "INGEST_DAILY_VOLUME_SQL"),

@@ -136,3 +136,61 @@ WITH p AS (SELECT topic, partition, "offset", lag("offset") OVER (PARTITION BY t
 SELECT topic, partition, prev + 1 AS first_missing, "offset" - 1 AS last_missing, "offset" - prev - 1 AS missing
 FROM p WHERE "offset" - prev > 1
 """
+
+
+def partition_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """How evenly records spread over each topic's partitions.
+
+    Per topic and partition: distinct records, their share of the topic, and
+    the ratio to the topic's mean partition size (above 1 means hotter).
+    """
+    per = topic_offsets(spark, folder).groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("records"))
+    topic = Window.partitionBy("topic")
+    return per.select(
+        "topic",
+        "partition",
+        "records",
+        (F.col("records") / F.sum("records").over(topic)).alias("share"),
+        (F.col("records") / F.avg("records").over(topic)).alias("vs_mean"),
+    )
+
+
+PARTITION_BALANCE_SQL = f"""
+WITH p AS (SELECT topic, partition, count(*) AS records FROM {_DUCK_OFFSETS} GROUP BY 1, 2)
+SELECT topic, partition, records, records / sum(records) OVER (PARTITION BY topic) AS share,
+  records / avg(records) OVER (PARTITION BY topic) AS vs_mean FROM p
+"""
+
+
+def commit_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """How far and how fast each group moved between consecutive commits of a partition.
+
+    Commits of a group, topic and partition are ordered by time (ties by
+    offset); for each commit after the first: offsets advanced (negative for
+    a rewind), seconds since the previous commit, and offsets per second.
+    """
+    c = commits(spark, folder)
+    order = Window.partitionBy("group_id", "topic", "partition").orderBy("committed_at", "committed_offset")
+    prev = c.select(
+        "*",
+        F.lag("committed_offset").over(order).alias("__po"),
+        F.lag("committed_at").over(order).alias("__pt"),
+    ).where(F.col("__po").isNotNull())
+    seconds = (F.unix_micros("committed_at") - F.unix_micros("__pt")) / F.lit(1_000_000.0)
+    advanced = F.col("committed_offset") - F.col("__po")
+    return prev.select(
+        "group_id", "topic", "partition", "committed_at", "committed_offset",
+        advanced.alias("advanced"), seconds.alias("seconds"),
+        F.when(seconds > 0, advanced / seconds).alias("offsets_per_second"),
+    )
+
+
+COMMIT_PROGRESS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM offset_commits),
+p AS (SELECT *, lag(committed_offset) OVER w AS po, lag(committed_at) OVER w AS pt FROM c
+  WINDOW w AS (PARTITION BY group_id, topic, partition ORDER BY committed_at, committed_offset))
+SELECT group_id, topic, partition, committed_at, committed_offset, committed_offset - po AS advanced,
+  (epoch_us(committed_at) - epoch_us(pt)) / 1000000.0 AS seconds,
+  CASE WHEN epoch_us(committed_at) > epoch_us(pt) THEN (committed_offset - po) / ((epoch_us(committed_at) - epoch_us(pt)) / 1000000.0) END AS offsets_per_second
+FROM p WHERE po IS NOT NULL
+"""
