@@ -32,3 +32,13 @@ def test_pipe_has_only_the_dedup_shuffle(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange") == 1
+
+
+def test_tokenizer_runs_once_per_record_after_dedup(spark, sf_small):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(words.word_count_table(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("Exchange") == 2
