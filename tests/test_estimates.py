@@ -50,7 +50,9 @@ def test_misra_gries_bound_on_skewed_words(spark):
     rnd.shuffle(words_)
     df = spark.createDataFrame([(w,) for w in words_], "word string").repartition(4)
     k = 20
-    got = {r.word: r["count"] for r in misra_gries(df, k).collect()}
+    summary, n = misra_gries(df, k)
+    assert n == len(words_)
+    got = {r.word: r["count"] for r in summary.collect()}
     exact = collections.Counter(words_)
     assert len(got) <= k
     for w, c in exact.items():

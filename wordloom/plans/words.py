@@ -23,6 +23,7 @@ from wordloom.operators.counts import (
 )
 from wordloom.operators.ordered import top_k_per_group
 from wordloom.plans import duck
+from wordloom.session import checkpoint_root
 from wordloom.sources import distinct_records, read_table
 
 TOP_WORDS = 100
@@ -236,7 +237,9 @@ ON r.key IS NOT DISTINCT FROM t.key
 def key_word_associations(spark: SparkSession, folder: str) -> DataFrame:
     """Per key, its ten words of highest lift ln((c/k)/(C/T)) among words it used at least five times."""
     toks = line_words(spark, folder, "key").where(F.col("word") != "").select(decode_utf8("key").alias("key"), "word")
-    kw = count_by(toks, "key", "word", name="c")
+    # Every branch below reads these (key, word) counts, so they are computed once and kept.
+    checkpoint_root(spark)
+    kw = count_by(toks, "key", "word", name="c").checkpoint()
     per_word = kw.groupBy("word").agg(F.sum("c").alias("word_total"))
     total = kw.agg(F.sum("c").alias("all_total"))
     keyed = kw.where(F.col("key").isNotNull())
@@ -316,14 +319,19 @@ def trending_words_hourly(spark: SparkSession, folder: str, factor: int = 3, flo
     """Words whose hourly count is at least ``floor`` and ``factor`` times the previous hour's."""
     toks = line_words(spark, folder, "timestamp").select(F.date_trunc("hour", "timestamp").alias("hour"), "word")
     hourly = count_by(toks, "hour", "word")
-    prev = hourly.select(
-        (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), "word", F.col("count").alias("previous_count")
+    # A word has at most one row per hour, so its window is bounded by the time span.
+    by_word = Window.partitionBy("word").orderBy("hour")
+    prev_hour = F.lag("hour").over(by_word)
+    prev_count = F.lag("count").over(by_word)
+    with_prev = hourly.select(
+        "hour",
+        "word",
+        "count",
+        F.when(prev_hour == F.col("hour") - F.expr("INTERVAL 1 HOUR"), prev_count).otherwise(F.lit(0)).cast("long").alias(
+            "previous_count"
+        ),
     )
-    cur = hourly.where(F.col("count") >= floor)
-    out = cur.join(prev, ["hour", "word"], "left").select(
-        "hour", "word", "count", F.coalesce("previous_count", F.lit(0)).cast("long").alias("previous_count")
-    )
-    return out.where(F.col("count") >= F.col("previous_count") * factor)
+    return with_prev.where((F.col("count") >= floor) & (F.col("count") >= F.col("previous_count") * factor))
 
 
 TRENDING_WORDS_HOURLY_SQL = f"""
