@@ -52,3 +52,23 @@ def test_top_k_per_group_ties_by_word(spark):
     assert sorted((r.key or "", r.rank, r.word) for r in got) == [
         ("", 1, "y"), ("", 2, "z"), ("j", 1, "x"), ("k", 1, "a"), ("k", 2, "b")
     ]
+
+
+def test_several_order_columns_with_chunk_expression(spark):
+    # Rows are ordered by (t, o), with ties in t; the chunk t // 5 never decreases in that order.
+    rnd = random.Random(11)
+    rows = []
+    for g in range(3):
+        keys = sorted({(rnd.randint(0, 40), rnd.randint(0, 9)) for _ in range(70)})
+        rows += [(g, t, o, rnd.randint(0, 30)) for t, o in keys]
+    df = spark.createDataFrame(rows, "g int, t long, o long, v long")
+    chunk = F.floor(F.col("t") / 5)
+    got_max = {(r.g, r.t, r.o): r.m for r in prefix_max_before(df, ["g"], ["t", "o"], "v", "m", chunk=chunk).collect()}
+    got_prev = {(r.g, r.t, r.o): (r.prev_t, r.prev_o) for r in previous_row(df, ["g"], ["t", "o"], ["t", "o"], chunk=chunk).collect()}
+    for g in range(3):
+        seq = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
+        best = None
+        for i, (_, t, o, v) in enumerate(seq):
+            assert got_max[(g, t, o)] == best
+            assert got_prev[(g, t, o)] == ((seq[i - 1][1], seq[i - 1][2]) if i else (None, None))
+            best = v if best is None else max(best, v)

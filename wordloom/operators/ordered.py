@@ -19,25 +19,41 @@ def _chunk(order_col: str, width: int) -> Column:
     return F.floor(F.col(order_col) / F.lit(width)).cast("long")
 
 
+def _order(order_col: str | list[str]) -> list[str]:
+    return [order_col] if isinstance(order_col, str) else list(order_col)
+
+
+def _chunk_of(order_col: str | list[str], width: int, chunk: Column | None) -> Column:
+    if chunk is not None:
+        return chunk
+    if not isinstance(order_col, str):
+        raise ValueError("several order columns need an explicit chunk expression")
+    return _chunk(order_col, width)
+
+
 def prefix_max_before(
     df: DataFrame,
     group_cols: list[str],
-    order_col: str,
+    order_col: str | list[str],
     value_col: str,
     out_col: str,
     chunk_width: int = DEFAULT_CHUNK,
+    chunk: Column | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the greatest ``value_col`` among earlier rows of the group.
 
-    Earlier means a lower ``order_col`` (an integer, unique within the group).
+    Earlier means a lower ``order_col`` (an integer, unique within the group),
+    or lower in the column list ``order_col`` when ``chunk`` is given: an
+    expression, non-decreasing in that order, that names each row's chunk.
     The first row of a group gets null.
     """
     ck = "__chunk"
-    rows = df.withColumn(ck, _chunk(order_col, chunk_width))
+    order = _order(order_col)
+    rows = df.withColumn(ck, _chunk_of(order_col, chunk_width, chunk))
     summary = rows.groupBy(*group_cols, ck).agg(F.max(value_col).alias("__cmax"))
     before = Window.partitionBy(*group_cols).orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*group_cols, ck, F.max("__cmax").over(before).alias("__before"))
-    within = Window.partitionBy(*group_cols, ck).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*group_cols, ck).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("__within", F.max(value_col).over(within))
     out = rows.join(summary, [*group_cols, ck], "left")
     return out.withColumn(out_col, F.greatest("__within", "__before")).drop(ck, "__within", "__before")
@@ -46,23 +62,27 @@ def prefix_max_before(
 def previous_row(
     df: DataFrame,
     group_cols: list[str],
-    order_col: str,
+    order_col: str | list[str],
     cols: list[str],
     prefix: str = "prev_",
     chunk_width: int = DEFAULT_CHUNK,
+    chunk: Column | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: the values of the previous row in the group.
 
-    Rows are ordered by ``order_col`` (an integer, unique within the group);
-    the first row of a group gets nulls.
+    Rows are ordered by ``order_col`` (an integer, unique within the group),
+    or by the column list ``order_col`` when ``chunk`` is given: an
+    expression, non-decreasing in that order, that names each row's chunk.
+    The first row of a group gets nulls.
     """
     ck = "__chunk"
-    rows = df.withColumn(ck, _chunk(order_col, chunk_width))
-    packed = F.struct(F.col(order_col).alias("__o"), *[F.col(c) for c in cols])
-    summary = rows.groupBy(*group_cols, ck).agg(F.max_by(packed, F.col(order_col)).alias("__last"))
+    order = _order(order_col)
+    rows = df.withColumn(ck, _chunk_of(order_col, chunk_width, chunk))
+    packed = F.struct(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(order)], *[F.col(c) for c in cols])
+    summary = rows.groupBy(*group_cols, ck).agg(F.max_by(packed, F.struct(*order)).alias("__last"))
     by_chunk = Window.partitionBy(*group_cols).orderBy(ck)
     summary = summary.select(*group_cols, ck, F.lag("__last").over(by_chunk).alias("__carry"))
-    within = Window.partitionBy(*group_cols, ck).orderBy(order_col)
+    within = Window.partitionBy(*group_cols, ck).orderBy(*order)
     rows = rows.withColumn("__lag", F.lag(packed).over(within))
     out = rows.join(summary, [*group_cols, ck], "left").withColumn("__prev", F.coalesce("__lag", "__carry"))
     for c in cols:

@@ -9,12 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordloom.operators.ordered import previous_row
+from wordloom.operators.ordered import prefix_max_before, previous_row
 from wordloom.sources import distinct_records, read_table
 
 # Which table stores each topic.
 TOPIC_TABLES = {"lines-input": "line_records", "word-counts-output": "count_changelog"}
 
+# Commits are ordered by time, ties by offset.
+COMMIT_ORDER = ["committed_at", "committed_offset"]
+# Ordered commit jobs work on one hour of a partition's commits per window task.
+COMMIT_CHUNK_MICROS = 3600 * 1_000_000
+
+
+def _commit_chunk():
+    return F.floor(F.unix_micros("committed_at") / F.lit(COMMIT_CHUNK_MICROS)).cast("long")
+
 
 def _all_offsets(spark: SparkSession, folder: str) -> DataFrame:
     parts = [read_table(spark, folder, t).select("topic", "partition", "offset") for t in TOPIC_TABLES.values()]
@@ -72,16 +81,15 @@ FROM e LEFT JOIN ends ON e.topic = ends.topic AND e.partition = ends.partition
 def commit_rewinds(spark: SparkSession, folder: str) -> DataFrame:
     """Commits below an offset the same group had committed earlier for the same partition.
 
-    A partition's commits are few (one per commit interval), so they are
-    ordered with a plain window per group, topic and partition.
+    Commits of a group, topic and partition are ordered by time (ties by
+    offset).  The running maximum is computed per hour of commits and
+    carried across hours through a per-hour summary, so a group that
+    commits very often to one partition is not ordered in one task.
     """
     c = commits(spark, folder)
-    earlier = (
-        Window.partitionBy("group_id", "topic", "partition")
-        .orderBy("committed_at", "committed_offset")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    withmax = prefix_max_before(
+        c, ["group_id", "topic", "partition"], COMMIT_ORDER, "committed_offset", "previous_max", chunk=_commit_chunk()
     )
-    withmax = c.withColumn("previous_max", F.max("committed_offset").over(earlier))
     return withmax.where(F.col("committed_offset") < F.col("previous_max")).select(
         "group_id", "topic", "partition", "committed_at", "committed_offset", "previous_max"
     )
@@ -168,14 +176,14 @@ def commit_progress(spark: SparkSession, folder: str) -> DataFrame:
     Commits of a group, topic and partition are ordered by time (ties by
     offset); for each commit after the first: offsets advanced (negative for
     a rewind), seconds since the previous commit, and offsets per second.
+    The previous commit is found per hour of commits, with the last commit
+    of the hour before carried in, so no partition is ordered in one task.
     """
     c = commits(spark, folder)
-    order = Window.partitionBy("group_id", "topic", "partition").orderBy("committed_at", "committed_offset")
-    prev = c.select(
-        "*",
-        F.lag("committed_offset").over(order).alias("__po"),
-        F.lag("committed_at").over(order).alias("__pt"),
-    ).where(F.col("__po").isNotNull())
+    prev = previous_row(
+        c, ["group_id", "topic", "partition"], COMMIT_ORDER, COMMIT_ORDER, prefix="__p_", chunk=_commit_chunk()
+    ).where(F.col("__p_committed_offset").isNotNull())
+    prev = prev.withColumnsRenamed({"__p_committed_offset": "__po", "__p_committed_at": "__pt"})
     seconds = (F.unix_micros("committed_at") - F.unix_micros("__pt")) / F.lit(1_000_000.0)
     advanced = F.col("committed_offset") - F.col("__po")
     return prev.select(

@@ -2,8 +2,10 @@
 
 Jobs that cut lineage or keep streaming state write under the folder the
 cluster names in ``spark.checkpoint.dir``, which must be shared storage
-visible to every executor.  When it is unset (a local session, as in
-tests) a private folder is created and recorded as the checkpoint folder.
+visible to every executor.  Only a local session (``local`` master, as in
+tests) may run without it; there a private folder is created and recorded
+as the checkpoint folder.  A cluster session without the setting is an
+error, since a folder on the driver's disk is invisible to executors.
 """
 
 from __future__ import annotations
@@ -44,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
             root = tempfile.mkdtemp(prefix="wordloom-checkpoints-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
