@@ -138,18 +138,23 @@ def top_k_per_group(
 def running_sum(
     df: DataFrame,
     group_cols: list[str],
-    order_col: str,
+    order_col: str | list[str],
     value_col: str,
     out_col: str,
     chunk_width: int = DEFAULT_CHUNK,
+    chunk: Column | None = None,
 ) -> DataFrame:
-    """Add ``out_col``: the sum of ``value_col`` over rows of the group up to and including this one."""
+    """Add ``out_col``: the sum of ``value_col`` over rows of the group up to and including this one.
+
+    Order and chunks are given as for :func:`previous_row`.
+    """
     ck = "__chunk"
-    rows = df.withColumn(ck, _chunk(order_col, chunk_width))
+    order = _order(order_col)
+    rows = df.withColumn(ck, _chunk_of(order_col, chunk_width, chunk))
     summary = rows.groupBy(*group_cols, ck).agg(F.sum(value_col).alias("__csum"))
     before = Window.partitionBy(*group_cols).orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*group_cols, ck, F.sum("__csum").over(before).alias("__before"))
-    within = Window.partitionBy(*group_cols, ck).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*group_cols, ck).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("__within", F.sum(value_col).over(within))
     out = rows.join(summary, [*group_cols, ck], "left")
     total = F.col("__within") + F.coalesce(F.col("__before"), F.lit(0))

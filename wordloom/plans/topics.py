@@ -245,12 +245,17 @@ def key_activity_sessions(spark: SparkSession, folder: str, gap_minutes: int = S
     """
     gap_us = gap_minutes * 60 * 1_000_000
     recs = lines(spark, folder, "timestamp", "key").where(F.col("key").isNotNull())
-    recs = recs.select(decode_utf8("key").alias("key"), "timestamp", F.unix_micros("timestamp").alias("__t"))
-    prev = previous_row(recs, ["key"], "__t", ["__t"], chunk_width=3600 * 1_000_000)
+    recs = recs.select(
+        decode_utf8("key").alias("key"), "timestamp", "topic", "partition", "offset", F.unix_micros("timestamp").alias("__t")
+    )
+    # Records of a key at the same instant are ordered by record id, so both steps see one order.
+    order = ["__t", "topic", "partition", "offset"]
+    hour = F.floor(F.col("__t") / F.lit(3600 * 1_000_000)).cast("long")
+    prev = previous_row(recs, ["key"], order, ["__t"], chunk=hour)
     opens = prev.withColumn(
         "__open", (F.col("prev___t").isNull() | (F.col("__t") - F.col("prev___t") > gap_us)).cast("long")
     )
-    numbered = running_sum(opens, ["key"], "__t", "__open", "__session", chunk_width=3600 * 1_000_000)
+    numbered = running_sum(opens, ["key"], order, "__open", "__session", chunk=hour)
     sessions = numbered.groupBy("key", "__session").agg(
         F.min("timestamp").alias("session_start"), F.max("timestamp").alias("__last"), F.count(F.lit(1)).alias("records")
     )
@@ -263,8 +268,8 @@ def key_activity_sessions(spark: SparkSession, folder: str, gap_minutes: int = S
 
 
 KEY_ACTIVITY_SESSIONS_SQL = f"""
-WITH r AS (SELECT {duck.decode('key')} AS key, timestamp FROM {duck.distinct_lines()} WHERE key IS NOT NULL),
-g AS (SELECT key, timestamp, CASE WHEN timestamp - lag(timestamp) OVER (PARTITION BY key ORDER BY timestamp) > INTERVAL 30 MINUTES THEN 1 ELSE 0 END AS brk FROM r),
-s AS (SELECT key, timestamp, sum(brk) OVER (PARTITION BY key ORDER BY timestamp ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+WITH r AS (SELECT {duck.decode('key')} AS key, timestamp, topic, partition, "offset" FROM {duck.distinct_lines()} WHERE key IS NOT NULL),
+g AS (SELECT key, timestamp, topic, partition, "offset", CASE WHEN timestamp - lag(timestamp) OVER (PARTITION BY key ORDER BY timestamp, topic, partition, "offset") > INTERVAL 30 MINUTES THEN 1 ELSE 0 END AS brk FROM r),
+s AS (SELECT key, timestamp, sum(brk) OVER (PARTITION BY key ORDER BY timestamp, topic, partition, "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
 SELECT key, min(timestamp) AS session_start, max(timestamp) + INTERVAL 30 MINUTES AS session_end, count(*) AS records FROM s GROUP BY key, sid
 """
