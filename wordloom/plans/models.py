@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wordloom.functions import decode_utf8, word_tokens
 from wordloom.operators.counts import count_by
 from wordloom.plans.words import line_words, lines
+from wordloom.session import checkpoint_root
 
 VECTOR_SIZE = 50
 MIN_WORD_COUNT = 5
@@ -55,14 +56,17 @@ def key_term_vectors(spark: SparkSession, folder: str, vocabulary: int = VOCABUL
     row holds at most one entry per vocabulary word.
     """
     toks = line_words(spark, folder, "key").where(F.col("key").isNotNull() & (F.col("word") != ""))
-    kw = count_by(toks.select(decode_utf8("key").alias("key"), "word"), "key", "word", name="n")
-    totals = count_by(kw.select("word", "n"), "word", name="__rows").join(
-        kw.groupBy("word").agg(F.sum("n").alias("total")), "word"
-    )
+    # The (key, word) counts feed both the vocabulary and the vectors; writing them once to the
+    # shared checkpoint folder keeps the log from being tokenized twice.
+    checkpoint_root(spark)
+    kw = count_by(toks.select(decode_utf8("key").alias("key"), "word"), "key", "word", name="n").checkpoint()
+    totals = kw.groupBy("word").agg(F.sum("n").alias("total"))
     vocab = totals.orderBy(F.col("total").desc(), F.col("word")).limit(vocabulary)
     vocab = vocab.select("word", (F.row_number().over(Window.orderBy(F.col("total").desc(), F.col("word"))) - 1).alias("idx"))
     size = vocab.count()
-    entries = kw.join(F.broadcast(vocab), "word").groupBy("key").agg(
+    # The vocabulary has at most ``vocabulary`` rows, but words have no length bound, so the join is
+    # left to adaptive execution, which broadcasts it only when its measured size is small.
+    entries = kw.join(vocab, "word").groupBy("key").agg(
         F.collect_list(F.struct("idx", "n")).alias("entries")
     )
     return entries.select("key", _sparse(max(size, 1))("entries").alias("features"))
