@@ -1,4 +1,4 @@
-"""Physical plans: pruned scans, no Python in the word count, bounded shuffles."""
+"""Physical plans: pruned scans, no Python in the word count, no shuffle of values to drop copies."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ def _plan(df) -> str:
 
 def test_word_count_reads_only_needed_columns_and_stays_in_the_jvm(spark, sf_small):
     plan = _plan(words.word_count_table(spark, sf_small))
-    assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,value:binary>" in plan
+    assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,value:binary" in plan
+    assert "key:binary" not in plan and "timestamp:timestamp" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "partial_count" in plan
 
@@ -25,20 +26,22 @@ def test_top_words_by_key_limits_before_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in plan
 
 
-def test_pipe_has_only_the_dedup_shuffle(spark, sf_small):
+def test_collapsing_copies_shuffles_no_values(spark, odd):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(topics.pipe_records(spark, sf_small))
+        plan = _plan(topics.pipe_records(spark, odd))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert plan.count("Exchange") == 1
+    assert "BroadcastExchange" in plan
+    assert "Exchange hashpartitioning" not in plan
 
 
-def test_tokenizer_runs_once_per_record_after_dedup(spark, sf_small):
+def test_tokenizer_runs_once_per_record_after_dedup(spark, odd):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(words.word_count_table(spark, sf_small))
+        plan = _plan(words.word_count_table(spark, odd))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("regexp_extract_all") == 1
-    assert plan.count("Exchange") == 2
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("regexp_extract_all") < plan.index("BroadcastHashJoin")

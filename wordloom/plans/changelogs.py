@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from wordloom.functions import decode_long, decode_utf8, is_utf8, long_value_ok
 from wordloom.operators.ordered import expand_range, prefix_max_before, previous_row, running_sum
 from wordloom.plans import duck
-from wordloom.sources import distinct_records, read_table
+from wordloom.sources import read_table, unique_records
 
 
 def updates(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
     """Distinct records of count_changelog with the record id and ``cols``."""
-    df = read_table(spark, folder, "count_changelog").select("topic", "partition", "offset", *cols)
-    return distinct_records(df)
+    return unique_records(read_table(spark, folder, "count_changelog"), cols)
 
 
 def _duck_long(col: str) -> str:

@@ -12,7 +12,7 @@ from wordloom.operators.counts import count_by, count_by_key
 from wordloom.operators.ordered import prefix_max_before, previous_row, running_sum
 from wordloom.plans import duck
 from wordloom.plans.words import lines
-from wordloom.sources import distinct_records, read_table
+from wordloom.sources import read_table, unique_records
 
 # The period the log covers; hourly activity is measured over all of its hours.
 LOG_PERIOD_START = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -72,9 +72,8 @@ SELECT partition, "offset", CAST(unnest(range(len(l))) AS INTEGER) AS line_no, k
 
 def dedup_redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record with its stored columns and the number of copies delivered."""
-    df = read_table(spark, folder, "line_records").select("topic", "partition", "offset", "timestamp", "key", "value")
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return copies.drop("topic")
+    table = read_table(spark, folder, "line_records")
+    return unique_records(table, ["timestamp", "key", "value"], copies="copies").drop("topic")
 
 
 DEDUP_REDELIVERED_RECORDS_SQL = """

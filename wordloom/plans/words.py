@@ -1,8 +1,9 @@
 """Word statistics over the input topic (``line_records``), as batch jobs.
 
-All jobs first collapse redelivered copies of a record, keeping only the
-columns they need so the de-duplicating shuffle carries nothing else, and
-then tokenize with the word-count tokenizer: decode UTF-8, lower-case,
+All jobs first collapse redelivered copies of a record, reading only the
+columns they need (``sources.unique_records``: later copies are dropped
+in place when the repeated ids are few, else by a shuffle), and then
+tokenize with the word-count tokenizer: decode UTF-8, lower-case,
 split on runs of characters other than ASCII letters, digits and
 underscore.
 """
@@ -24,7 +25,7 @@ from wordloom.operators.counts import (
 from wordloom.operators.ordered import top_k_per_group
 from wordloom.plans import duck
 from wordloom.session import checkpoint_root
-from wordloom.sources import distinct_records, read_table
+from wordloom.sources import read_table, unique_records
 
 TOP_WORDS = 100
 TOP_WORDS_PER_KEY = 10
@@ -32,8 +33,7 @@ TOP_WORDS_PER_KEY = 10
 
 def lines(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
     """Distinct records of line_records with the record id and ``cols``."""
-    df = read_table(spark, folder, "line_records").select("topic", "partition", "offset", *cols)
-    return distinct_records(df)
+    return unique_records(read_table(spark, folder, "line_records"), cols)
 
 
 def line_words(spark: SparkSession, folder: str, *cols: str, pos: bool = False) -> DataFrame:

@@ -11,6 +11,7 @@ from wordloom.sources.topics import (
     ingest_records,
     read_table,
     read_topic_stream,
+    unique_records,
     write_count_updates,
     write_records,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "ingest_records",
     "read_table",
     "read_topic_stream",
+    "unique_records",
     "write_count_updates",
     "write_records",
 ]

@@ -11,6 +11,7 @@ used instead of files by choosing that format and its options.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,6 +99,62 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+# The largest table of repeated record ids (measured bytes) that is sent to every task.
+REPEATED_IDS_BROADCAST_BYTES = 64 << 20
+
+
+def unique_records(
+    table: DataFrame,
+    cols: list[str] | tuple[str, ...],
+    copies: str | None = None,
+    max_broadcast_bytes: int = REPEATED_IDS_BROADCAST_BYTES,
+) -> DataFrame:
+    """One row per record of a Parquet topic table, with the record id and ``cols``.
+
+    ``table`` is the table as read (filters on its columns allowed).  A
+    first job scans only the id columns and finds the ids that occur more
+    than once, with the file position of their first copy.  When those
+    repeated ids measure at most ``max_broadcast_bytes`` they are written to
+    the checkpoint folder and broadcast, and every task keeps a row unless
+    it is a later copy: the values are read once and never shuffled.  More
+    repeated ids than that fall back to a hash aggregation over the
+    selected columns.  A table with no copies is returned as it is.  With
+    ``copies``, that column holds each record's number of copies.
+    """
+    from wordloom.session import checkpoint_root
+
+    out = [*RECORD_KEY, *[c for c in cols if c not in RECORD_KEY]]
+
+    def collapsed() -> DataFrame:
+        if copies is None:
+            return distinct_records(table.select(*out))
+        return table.select(*out).groupBy(*out).agg(F.count(F.lit(1)).alias(copies))
+
+    try:
+        pos = F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("i"))
+        ids = table.select(*RECORD_KEY, pos.alias("__pos"))
+    except AnalysisException:
+        return collapsed()
+    checkpoint_root(table.sparkSession)
+    repeated = (
+        ids.groupBy(*RECORD_KEY)
+        .agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__keep"))
+        .where(F.col("__n") > 1)
+        .checkpoint()
+    )
+    row_bytes = F.octet_length("topic") + F.octet_length("__keep.f") + F.lit(56)
+    n, size = repeated.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
+    extra = [] if copies is None else [F.lit(1).cast("long").alias(copies)]
+    if n == 0:
+        return table.select(*out, *extra)
+    if size > max_broadcast_bytes:
+        return collapsed()
+    rows = table.select(*out, pos.alias("__pos")).join(F.broadcast(repeated), RECORD_KEY, "left")
+    kept = rows.where(F.col("__keep").isNull() | (F.col("__pos") == F.col("__keep")))
+    extra = [] if copies is None else [F.coalesce(F.col("__n"), F.lit(1)).cast("long").alias(copies)]
+    return kept.select(*out, *extra)
+
+
 def decoded_records(df: DataFrame) -> DataFrame:
     """Key and value decoded from UTF-8; invalid bytes become U+FFFD, null stays null."""
     return df.withColumn("key", decode_utf8("key")).withColumn("value", decode_utf8("value"))
