@@ -6,6 +6,7 @@ import pytest
 
 from tests.oracle import assert_same, duck_connection
 from wordloom.plans import changelogs, consumers, ingest, tables, topics, words
+from wordloom.sources.topics import IN_PLACE_MIN_SCAN_TASKS_CONF
 
 JOBS = [
     (words, "word_count_table", "WORD_COUNT_SQL"),
@@ -58,8 +59,12 @@ JOBS = [
 
 
 @pytest.fixture(scope="module", params=["sf_small", "odd"])
-def folder(request):
-    return request.getfixturevalue(request.param)
+def folder(request, spark):
+    # The odd tables hold copies; there they are dropped in place, as for a large input.
+    if request.param == "odd":
+        spark.conf.set(IN_PLACE_MIN_SCAN_TASKS_CONF, "0")
+    yield request.getfixturevalue(request.param)
+    spark.conf.unset(IN_PLACE_MIN_SCAN_TASKS_CONF)
 
 
 @pytest.mark.parametrize("module,job,sql", JOBS, ids=[j[1] for j in JOBS])

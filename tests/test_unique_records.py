@@ -1,4 +1,4 @@
-"""Collapsing redelivered copies: in place with broadcast repeated ids, by shuffle beyond the bound, or not at all."""
+"""Collapsing redelivered copies: in place with broadcast repeated ids, by hash aggregation for small inputs or beyond the bound."""
 
 from __future__ import annotations
 
@@ -22,7 +22,8 @@ def _records(seed=9, n=300):
 
 
 def _collapse(spark, folder, **kw):
-    got = unique_records(read_table(spark, folder, "line_records"), ["key", "value"], copies="copies", **kw)
+    table = read_table(spark, folder, "line_records")
+    got = unique_records(table, ["key", "value"], copies="copies", **{"min_scan_tasks": 0, **kw})
     return sorted((r.partition, r.offset, r.key, r.value, r.copies) for r in got.collect())
 
 
@@ -40,6 +41,7 @@ def test_copies_across_files_in_place_and_by_shuffle(spark, scratch):
     expected = sorted((r[1], r[2], r[4], r[5], n) for r, n in want.values())
     assert _collapse(spark, scratch) == expected
     assert _collapse(spark, scratch, max_broadcast_bytes=0) == expected
+    assert _collapse(spark, scratch, min_scan_tasks=1 << 20) == expected
 
 
 def test_table_without_copies_is_kept_whole(spark, scratch):

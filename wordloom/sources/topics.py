@@ -101,6 +101,10 @@ def distinct_records(df: DataFrame) -> DataFrame:
 
 # The largest table of repeated record ids (measured bytes) that is sent to every task.
 REPEATED_IDS_BROADCAST_BYTES = 64 << 20
+# Inputs read by at least this many scan tasks (about 8 GB at 128 MB splits) drop copies in place;
+# smaller ones collapse them with one hash aggregation, which is cheaper at that size.
+IN_PLACE_MIN_SCAN_TASKS = 64
+IN_PLACE_MIN_SCAN_TASKS_CONF = "wordloom.records.inPlaceMinScanTasks"
 
 
 def unique_records(
@@ -108,21 +112,23 @@ def unique_records(
     cols: list[str] | tuple[str, ...],
     copies: str | None = None,
     max_broadcast_bytes: int = REPEATED_IDS_BROADCAST_BYTES,
+    min_scan_tasks: int | None = None,
 ) -> DataFrame:
     """One row per record of a Parquet topic table, with the record id and ``cols``.
 
-    ``table`` is the table as read (filters on its columns allowed).  A
-    first job scans only the id columns and finds the ids that occur more
-    than once, with the file position of their first copy.  When those
-    repeated ids measure at most ``max_broadcast_bytes`` they are written to
-    the checkpoint folder and broadcast, and every task keeps a row unless
-    it is a later copy: the values are read once and never shuffled.  More
-    repeated ids than that fall back to a hash aggregation over the
-    selected columns.  A table with no copies is returned as it is.  With
-    ``copies``, that column holds each record's number of copies.
+    ``table`` is the table as read (filters on its columns allowed).  An
+    input read by fewer than ``min_scan_tasks`` tasks (default: the session
+    setting ``wordloom.records.inPlaceMinScanTasks``, else 64) collapses
+    copies with one hash aggregation over the selected columns.  A larger
+    one drops them in place: a first job counts the ids, reading only the
+    id columns, and measures those that occur more than once.  When they
+    take at most ``max_broadcast_bytes`` they are broadcast with the file
+    position of their first copy, and every task keeps a row unless it is a
+    later copy, so the values are read once and never shuffled; more
+    repeated ids than that fall back to the hash aggregation.  A table with
+    no copies is returned as it is.  With ``copies``, that column holds
+    each record's number of copies.
     """
-    from wordloom.session import checkpoint_root
-
     out = [*RECORD_KEY, *[c for c in cols if c not in RECORD_KEY]]
 
     def collapsed() -> DataFrame:
@@ -130,26 +136,29 @@ def unique_records(
             return distinct_records(table.select(*out))
         return table.select(*out).groupBy(*out).agg(F.count(F.lit(1)).alias(copies))
 
+    if min_scan_tasks is None:
+        conf = table.sparkSession.conf.get(IN_PLACE_MIN_SCAN_TASKS_CONF, None)
+        min_scan_tasks = int(conf) if conf else IN_PLACE_MIN_SCAN_TASKS
+    if table.select(*RECORD_KEY).rdd.getNumPartitions() < min_scan_tasks:
+        return collapsed()
     try:
         pos = F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("i"))
         ids = table.select(*RECORD_KEY, pos.alias("__pos"))
     except AnalysisException:
         return collapsed()
-    checkpoint_root(table.sparkSession)
-    repeated = (
-        ids.groupBy(*RECORD_KEY)
-        .agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__keep"))
-        .where(F.col("__n") > 1)
-        .checkpoint()
-    )
-    row_bytes = F.octet_length("topic") + F.octet_length("__keep.f") + F.lit(56)
-    n, size = repeated.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
+    # Ids seen more than once; the count is a hash aggregation of the id columns alone.
+    counted = table.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
+    n, topic_bytes = counted.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("topic")), F.lit(0))).first()
     extra = [] if copies is None else [F.lit(1).cast("long").alias(copies)]
     if n == 0:
         return table.select(*out, *extra)
-    if size > max_broadcast_bytes:
+    longest_path = max((len(f.encode()) for f in table.inputFiles()), default=0)
+    if topic_bytes + n * (longest_path + 64) > max_broadcast_bytes:
         return collapsed()
-    rows = table.select(*out, pos.alias("__pos")).join(F.broadcast(repeated), RECORD_KEY, "left")
+    # The first copy of each repeated id, found among the rows of repeated ids only.
+    repeated = F.broadcast(counted)
+    keep = ids.join(repeated, RECORD_KEY).groupBy(*RECORD_KEY, "__n").agg(F.min("__pos").alias("__keep"))
+    rows = table.select(*out, pos.alias("__pos")).join(F.broadcast(keep), RECORD_KEY, "left")
     kept = rows.where(F.col("__keep").isNull() | (F.col("__pos") == F.col("__keep")))
     extra = [] if copies is None else [F.coalesce(F.col("__n"), F.lit(1)).cast("long").alias(copies)]
     return kept.select(*out, *extra)
