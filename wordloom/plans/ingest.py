@@ -13,7 +13,7 @@ from wordloom.functions import decode_utf8, tokenize, lowercase
 from wordloom.operators.counts import count_by, per_record_changelog, record_tokens, word_counts
 from wordloom.plans import duck
 from wordloom.plans.words import lines
-from wordloom.sources import ingest_records, read_table, write_records
+from wordloom.sources import ingest_records, read_table, unique_records, write_records
 
 
 def requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +58,7 @@ SELECT word, count(*) AS count FROM t GROUP BY word
 
 def ingest_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day of arrival: distinct requests, characters submitted and blank submissions."""
-    r = requests(spark, folder).select("request_id", "received_at", "words").distinct()
+    r = unique_records(requests(spark, folder), ["received_at", "words"], id_cols=["request_id"])
     return r.groupBy(F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum(F.char_length("words")).cast("long").alias("chars"),

@@ -113,8 +113,12 @@ def unique_records(
     copies: str | None = None,
     max_broadcast_bytes: int = REPEATED_IDS_BROADCAST_BYTES,
     min_scan_tasks: int | None = None,
+    id_cols: list[str] | tuple[str, ...] = tuple(RECORD_KEY),
 ) -> DataFrame:
-    """One row per record of a Parquet topic table, with the record id and ``cols``.
+    """One row per record of a Parquet table, with the record id and ``cols``.
+
+    Rows equal in ``id_cols`` (by default the topic record id, never null)
+    are copies of one record.
 
     ``table`` is the table as read (filters on its columns allowed).  An
     input read by fewer than ``min_scan_tasks`` tasks (default: the session
@@ -129,7 +133,8 @@ def unique_records(
     no copies is returned as it is.  With ``copies``, that column holds
     each record's number of copies.
     """
-    out = [*RECORD_KEY, *[c for c in cols if c not in RECORD_KEY]]
+    key = list(id_cols)
+    out = [*key, *[c for c in cols if c not in key]]
 
     def collapsed() -> DataFrame:
         if copies is None:
@@ -139,26 +144,27 @@ def unique_records(
     if min_scan_tasks is None:
         conf = table.sparkSession.conf.get(IN_PLACE_MIN_SCAN_TASKS_CONF, None)
         min_scan_tasks = int(conf) if conf else IN_PLACE_MIN_SCAN_TASKS
-    if table.select(*RECORD_KEY).rdd.getNumPartitions() < min_scan_tasks:
+    if table.select(*key).rdd.getNumPartitions() < min_scan_tasks:
         return collapsed()
     try:
         pos = F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("i"))
-        ids = table.select(*RECORD_KEY, pos.alias("__pos"))
+        ids = table.select(*key, pos.alias("__pos"))
     except AnalysisException:
         return collapsed()
     # Ids seen more than once; the count is a hash aggregation of the id columns alone.
-    counted = table.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
-    n, topic_bytes = counted.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("topic")), F.lit(0))).first()
+    counted = table.groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
+    id_bytes = sum((F.octet_length(F.col(c).cast("string")) for c in key), F.lit(0))
+    n, key_bytes = counted.agg(F.count(F.lit(1)), F.coalesce(F.sum(id_bytes), F.lit(0))).first()
     extra = [] if copies is None else [F.lit(1).cast("long").alias(copies)]
     if n == 0:
         return table.select(*out, *extra)
     longest_path = max((len(f.encode()) for f in table.inputFiles()), default=0)
-    if topic_bytes + n * (longest_path + 64) > max_broadcast_bytes:
+    if key_bytes + n * (longest_path + 8 * len(key) + 64) > max_broadcast_bytes:
         return collapsed()
     # The first copy of each repeated id, found among the rows of repeated ids only.
     repeated = F.broadcast(counted)
-    keep = ids.join(repeated, RECORD_KEY).groupBy(*RECORD_KEY, "__n").agg(F.min("__pos").alias("__keep"))
-    rows = table.select(*out, pos.alias("__pos")).join(F.broadcast(keep), RECORD_KEY, "left")
+    keep = ids.join(repeated, key).groupBy(*key, "__n").agg(F.min("__pos").alias("__keep"))
+    rows = table.select(*out, pos.alias("__pos")).join(F.broadcast(keep), key, "left")
     kept = rows.where(F.col("__keep").isNull() | (F.col("__pos") == F.col("__keep")))
     extra = [] if copies is None else [F.coalesce(F.col("__n"), F.lit(1)).cast("long").alias(copies)]
     return kept.select(*out, *extra)
@@ -176,8 +182,7 @@ def ingest_records(requests: DataFrame) -> DataFrame:
     as submitted and the request's arrival time becomes the record time.
     """
     return (
-        requests.select("request_id", "received_at", "words")
-        .distinct()
+        unique_records(requests, ["received_at", "words"], id_cols=["request_id"])
         .select(
             "request_id",
             F.lit(None).cast("string").alias("key"),
