@@ -132,22 +132,31 @@ def totals_before(spark: SparkSession, updates_path: str, snapshots_path: str, b
     return count_table(union)
 
 
+def _encoded_updates(updates: DataFrame) -> DataFrame:
+    return updates.select(encode_utf8("word").alias("key"), encode_long("count").alias("value"))
+
+
 def _publisher(updates_path: str, per_record_path: str | None) -> Callable[[DataFrame, int], None]:
     snapshots_path = f"{updates_path.rstrip('/')}_snapshots"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # The batch is already hash-partitioned by word (the stateful count's partitioning), so
+        # updates are only sorted within their task, never shuffled again.
         spark = batch.sparkSession
-        encoded = batch.select(encode_utf8("word").alias("key"), encode_long("count").alias("value"))
-        publish_batch(encoded.repartition("key").sortWithinPartitions("key", "value"), batch_id, updates_path)
         if per_record_path is None:
+            publish_batch(_encoded_updates(batch.sortWithinPartitions("word")), batch_id, updates_path)
             return
-        # Totals before this batch come only from earlier batches, so a retry sees the same input.
-        before = totals_before(spark, updates_path, snapshots_path, batch_id).withColumnRenamed("count", "previous")
-        changed = batch.join(before, "word", "left")
-        expanded = per_record_changelog(changed, previous="previous")
-        ordered = expanded.repartition("word").sortWithinPartitions("word", "count")
-        encoded = ordered.select(encode_utf8("word").alias("key"), encode_long("count").alias("value"))
-        publish_batch(encoded, batch_id, per_record_path)
+        batch = batch.persist()
+        try:
+            publish_batch(_encoded_updates(batch.sortWithinPartitions("word")), batch_id, updates_path)
+            # Totals before this batch come only from earlier batches, so a retry sees the same input.
+            before = totals_before(spark, updates_path, snapshots_path, batch_id).withColumnRenamed("count", "previous")
+            changed = batch.join(before, "word", "left")
+            # A hot word's long run of totals stays spread over tasks; each task sorts its own part.
+            expanded = per_record_changelog(changed, previous="previous").sortWithinPartitions("word", "count")
+            publish_batch(_encoded_updates(expanded), batch_id, per_record_path)
+        finally:
+            batch.unpersist()
         if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
             upto = totals_before(spark, updates_path, snapshots_path, batch_id + 1)
             upto.write.mode("overwrite").parquet(f"{snapshots_path}/upto={batch_id}")
