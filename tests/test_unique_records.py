@@ -48,3 +48,4 @@ def test_table_without_copies_is_kept_whole(spark, scratch):
     recs = _records(seed=2, n=120)
     _write(spark, scratch, recs, 3)
     assert _collapse(spark, scratch) == sorted((r[1], r[2], r[4], r[5], 1) for r in recs)
+

@@ -217,10 +217,12 @@ def count_update_records(updates: DataFrame, word: str | Column = "word", count:
 def write_count_updates(updates: DataFrame, path: str, mode: str = "append") -> None:
     """Write (word, count) updates to a count topic folder as encoded bytes.
 
-    Each word's updates go to one file partition sorted by count, so a
-    reader of the folder sees a word's totals in increasing order.
+    Updates are range-partitioned by (word, count) and sorted within each
+    file, so reading the files in order gives each word's totals in
+    increasing order; a word with very many updates spans several files
+    instead of filling one task.
     """
     extra = [c for c in updates.columns if c not in ("word", "count")]
-    enc = updates.select(*extra, "word", "count").repartition("word").sortWithinPartitions("word", "count")
+    enc = updates.select(*extra, "word", "count").repartitionByRange("word", "count").sortWithinPartitions("word", "count")
     enc = enc.select(*extra, encode_utf8("word").alias("key"), encode_long("count").alias("value"))
     enc.write.mode(mode).parquet(path)
