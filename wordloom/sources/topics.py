@@ -151,18 +151,22 @@ def unique_records(
         ids = table.select(*key, pos.alias("__pos"))
     except AnalysisException:
         return collapsed()
-    # Ids seen more than once; the count is a hash aggregation of the id columns alone.
-    counted = table.groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
-    id_bytes = sum((F.octet_length(F.col(c).cast("string")) for c in key), F.lit(0))
-    n, key_bytes = counted.agg(F.count(F.lit(1)), F.coalesce(F.sum(id_bytes), F.lit(0))).first()
+    # Ids seen more than once, and the longest file path among their rows; a hash aggregation
+    # over the id columns and the file path, whose buffers are two numbers.
+    counted = (
+        table.groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("__n"), F.max(F.octet_length("_metadata.file_path")).alias("__path_bytes"))
+        .where(F.col("__n") > 1)
+    )
+    row_bytes = sum((F.octet_length(F.col(c).cast("string")) for c in key), F.col("__path_bytes") + 8 * len(key) + 64)
+    n, size = counted.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
     extra = [] if copies is None else [F.lit(1).cast("long").alias(copies)]
     if n == 0:
         return table.select(*out, *extra)
-    longest_path = max((len(f.encode()) for f in table.inputFiles()), default=0)
-    if key_bytes + n * (longest_path + 8 * len(key) + 64) > max_broadcast_bytes:
+    if size > max_broadcast_bytes:
         return collapsed()
     # The first copy of each repeated id, found among the rows of repeated ids only.
-    repeated = F.broadcast(counted)
+    repeated = F.broadcast(counted.drop("__path_bytes"))
     keep = ids.join(repeated, key).groupBy(*key, "__n").agg(F.min("__pos").alias("__keep"))
     rows = table.select(*out, pos.alias("__pos")).join(F.broadcast(keep), key, "left")
     kept = rows.where(F.col("__keep").isNull() | (F.col("__pos") == F.col("__keep")))
