@@ -104,12 +104,20 @@ SELECT group_id, topic, partition, committed_at, committed_offset, previous_max
 
 
 def resume_from_commits(spark: SparkSession, folder: str) -> DataFrame:
-    """Records each group still has to read: at or above its effective commit, or all if none."""
+    """Records each group still has to read: at or above its effective commit, or all if none.
+
+    The start of every group in every partition of its topic is a small
+    table (groups times partitions); the records are joined to it once on
+    (topic, partition), so records are never paired with groups before the
+    filter and a hot partition is left to adaptive skew handling.
+    """
     c = commits(spark, folder)
     groups = c.select("group_id", "topic").distinct()
     eff = effective_commits(c)
     recs = topic_offsets(spark, folder)
-    todo = groups.join(recs, "topic").join(eff, ["group_id", "topic", "partition"], "left")
+    parts = recs.select("topic", "partition").distinct()
+    starts = groups.join(parts, "topic").join(eff, ["group_id", "topic", "partition"], "left")
+    todo = recs.join(starts, ["topic", "partition"])
     return todo.where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))).select(
         "group_id", "topic", "partition", "offset"
     )
