@@ -23,3 +23,53 @@ def test_topics_and_clusters_cover_keys(spark, sf_small):
 def test_embeddings_have_fixed_size(spark, sf_small):
     e = models.word_embeddings(spark, sf_small)
     assert e.where(F.size("vector") != models.VECTOR_SIZE).count() == 0
+
+
+def test_forecast_equals_least_squares_over_zero_filled_days(spark, sf_small):
+    import numpy as np
+
+    from tests.oracle import duck_connection
+    from wordloom.plans.words import WORD_COUNT_DAILY_SQL
+
+    daily = duck_connection(sf_small).execute(WORD_COUNT_DAILY_SQL).fetchall()
+    d0 = min(r[0] for r in daily)
+    n_days = (max(r[0] for r in daily) - d0).days + 1
+    series = {}
+    for day, word, n in daily:
+        series.setdefault(word, np.zeros(n_days))[(day - d0).days] = n
+    got = {r.word: r for r in models.word_volume_forecast(spark, sf_small).collect()}
+    assert set(got) == set(series)
+    x = np.arange(n_days, dtype=float)
+    for word, y in series.items():
+        slope, intercept = np.polyfit(x, y, 1) if n_days > 1 else (0.0, y[0])
+        r = got[word]
+        assert abs(r.slope - slope) < 1e-6
+        assert abs(r.forecast - max(0.0, intercept + slope * n_days)) < 1e-6
+        assert abs(r.mean_daily - y.mean()) < 1e-9
+        assert (r.forecast_day - d0).days == n_days
+
+
+def test_clusters_separate_keys_with_disjoint_vocabularies(spark, scratch):
+    import random
+    from datetime import datetime
+
+    from wordloom.sources import COUNT_TOPIC_SCHEMA
+
+    # Made-up lines: keys a0..a9 talk about fruit, b0..b9 about tools, with one shared word.
+    # Twenty keys in at most eight clusters, so clusters must gather keys, never across groups.
+    rnd = random.Random(3)
+    fruit = ["apple", "pear", "plum", "fig", "grape", "lime"]
+    tools = ["hammer", "saw", "drill", "wrench", "chisel", "file"]
+    rows, off = [], 0
+    for group, vocab in (("a", fruit), ("b", tools)):
+        for k in range(10):
+            for _ in range(30):
+                line = " ".join(rnd.choice(vocab) for _ in range(6)) + " the"
+                rows.append(("lines-input", 0, off, datetime(2024, 1, 1), f"{group}{k}".encode(), line.encode()))
+                off += 1
+    spark.createDataFrame(rows, COUNT_TOPIC_SCHEMA).write.parquet(f"{scratch}/line_records.parquet")
+    got = {r.key: r.cluster for r in models.key_clustering(spark, scratch).collect()}
+    assert set(got) == {f"{g}{k}" for g in "ab" for k in range(10)}
+    a = {got[f"a{k}"] for k in range(10)}
+    b = {got[f"b{k}"] for k in range(10)}
+    assert len(a | b) <= models.CLUSTERS and not (a & b)
