@@ -1,4 +1,4 @@
-"""Model jobs produce one well-formed row per word or key."""
+"""Model jobs: well-formed rows, an exact least-squares forecast, and themes that models must recover."""
 
 from __future__ import annotations
 
@@ -50,26 +50,59 @@ def test_forecast_equals_least_squares_over_zero_filled_days(spark, sf_small):
 
 
 def test_clusters_separate_keys_with_disjoint_vocabularies(spark, scratch):
+    # Twenty keys in at most eight clusters, so clusters must gather keys, never across themes.
+    _two_theme_lines(spark, scratch)
+    got = {r.key: r.cluster for r in models.key_clustering(spark, scratch).collect()}
+    assert set(got) == {f"{g}{k}" for g in "ab" for k in range(10)}
+    a = {got[f"a{k}"] for k in range(10)}
+    b = {got[f"b{k}"] for k in range(10)}
+    assert len(a | b) <= models.CLUSTERS and not (a & b)
+
+
+def _two_theme_lines(spark, folder, keys_per_group=10, lines_per_key=30):
     import random
     from datetime import datetime
 
     from wordloom.sources import COUNT_TOPIC_SCHEMA
 
-    # Made-up lines: keys a0..a9 talk about fruit, b0..b9 about tools, with one shared word.
-    # Twenty keys in at most eight clusters, so clusters must gather keys, never across groups.
+    # Made-up lines: keys a* talk about fruit, keys b* about tools, with one shared word.
     rnd = random.Random(3)
-    fruit = ["apple", "pear", "plum", "fig", "grape", "lime"]
-    tools = ["hammer", "saw", "drill", "wrench", "chisel", "file"]
+    themes = {
+        "a": ["apple", "pear", "plum", "fig", "grape", "lime"],
+        "b": ["hammer", "saw", "drill", "wrench", "chisel", "file"],
+    }
     rows, off = [], 0
-    for group, vocab in (("a", fruit), ("b", tools)):
-        for k in range(10):
-            for _ in range(30):
+    for group, vocab in themes.items():
+        for k in range(keys_per_group):
+            for _ in range(lines_per_key):
                 line = " ".join(rnd.choice(vocab) for _ in range(6)) + " the"
                 rows.append(("lines-input", 0, off, datetime(2024, 1, 1), f"{group}{k}".encode(), line.encode()))
                 off += 1
-    spark.createDataFrame(rows, COUNT_TOPIC_SCHEMA).write.parquet(f"{scratch}/line_records.parquet")
-    got = {r.key: r.cluster for r in models.key_clustering(spark, scratch).collect()}
-    assert set(got) == {f"{g}{k}" for g in "ab" for k in range(10)}
-    a = {got[f"a{k}"] for k in range(10)}
-    b = {got[f"b{k}"] for k in range(10)}
-    assert len(a | b) <= models.CLUSTERS and not (a & b)
+    spark.createDataFrame(rows, COUNT_TOPIC_SCHEMA).write.parquet(f"{folder}/line_records.parquet")
+    return themes
+
+
+def test_topic_mixtures_are_closer_within_a_theme(spark, scratch):
+    import numpy as np
+
+    _two_theme_lines(spark, scratch)
+    mix = {r.key: np.array(r.topics) for r in models.key_topic_model(spark, scratch).collect()}
+    within, across = [], []
+    for x in mix:
+        for y in mix:
+            if x < y:
+                d = float(np.abs(mix[x] - mix[y]).sum())
+                (within if x[0] == y[0] else across).append(d)
+    assert max(within) < min(across)
+
+
+def test_nearest_word_shares_the_theme(spark, scratch):
+    import numpy as np
+
+    themes = _two_theme_lines(spark, scratch)
+    vec = {r.word: np.array(r.vector) for r in models.word_embeddings(spark, scratch).collect()}
+    theme_of = {w: g for g, ws in themes.items() for w in ws}
+    for w, g in theme_of.items():
+        others = [o for o in theme_of if o != w]
+        cos = {o: float(vec[w] @ vec[o] / (np.linalg.norm(vec[w]) * np.linalg.norm(vec[o]))) for o in others}
+        assert theme_of[max(cos, key=cos.get)] == g
