@@ -49,3 +49,26 @@ def test_table_without_copies_is_kept_whole(spark, scratch):
     _write(spark, scratch, recs, 3)
     assert _collapse(spark, scratch) == sorted((r[1], r[2], r[4], r[5], 1) for r in recs)
 
+
+
+def test_copies_in_one_file_read_by_several_tasks(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from wordloom.sources import TOPIC_SCHEMA
+
+    # Made-up records; every fifth one is stored again near the end of the same file, in another row group.
+    recs = _records(seed=6, n=2000)
+    rows = recs + recs[::5]
+    cols = [f.name for f in TOPIC_SCHEMA.fields if f.name != "headers"]
+    table = pa.table({c: [r[i] for r in rows] for i, c in enumerate(cols)})
+    pq.write_table(table, f"{scratch}/line_records.parquet", row_group_size=100)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        assert read_table(spark, scratch, "line_records").rdd.getNumPartitions() > 1
+        want = sorted((r[1], r[2], r[4], r[5], 2 if i % 5 == 0 else 1) for i, r in enumerate(recs))
+        assert _collapse(spark, scratch) == want
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
