@@ -25,6 +25,7 @@ def test_prefix_previous_and_running_sum(spark):
     for width in (1, 7, 1 << 20):
         got_max = {(r.g, r.o): r.m for r in prefix_max_before(df, ["g"], "o", "v", "m", chunk_width=width).collect()}
         got_prev = {(r.g, r.o): r.prev_v for r in previous_row(df, ["g"], "o", ["v"], chunk_width=width).collect()}
+        got_prev_o = {(r.g, r.o): r.prev_o for r in previous_row(df, ["g"], "o", ["o"], chunk_width=width).collect()}
         got_sum = {(r.g, r.o): r.s for r in running_sum(df, ["g"], "o", "r", "s", chunk_width=width).collect()}
         for g in {r[0] for r in rows}:
             seq = sorted((r for r in rows if r[0] == g), key=lambda r: r[1])
@@ -32,6 +33,7 @@ def test_prefix_previous_and_running_sum(spark):
             for i, (_, o, v, rr) in enumerate(seq):
                 assert got_max[(g, o)] == best
                 assert got_prev[(g, o)] == (seq[i - 1][2] if i else None)
+                assert got_prev_o[(g, o)] == (seq[i - 1][1] if i else None)
                 total += rr
                 assert got_sum[(g, o)] == total
                 if v is not None:
@@ -65,10 +67,12 @@ def test_several_order_columns_with_chunk_expression(spark):
     chunk = F.floor(F.col("t") / 5)
     got_max = {(r.g, r.t, r.o): r.m for r in prefix_max_before(df, ["g"], ["t", "o"], "v", "m", chunk=chunk).collect()}
     got_prev = {(r.g, r.t, r.o): (r.prev_t, r.prev_o) for r in previous_row(df, ["g"], ["t", "o"], ["t", "o"], chunk=chunk).collect()}
+    got_prev_t = {(r.g, r.t, r.o): r.prev_t for r in previous_row(df, ["g"], ["t", "o"], ["t"], chunk=chunk).collect()}
     for g in range(3):
         seq = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
         best = None
         for i, (_, t, o, v) in enumerate(seq):
             assert got_max[(g, t, o)] == best
             assert got_prev[(g, t, o)] == ((seq[i - 1][1], seq[i - 1][2]) if i else (None, None))
+            assert got_prev_t[(g, t, o)] == (seq[i - 1][1] if i else None)
             best = v if best is None else max(best, v)

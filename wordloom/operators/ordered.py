@@ -79,7 +79,18 @@ def previous_row(
     order = _order(order_col)
     rows = df.withColumn(ck, _chunk_of(order_col, chunk_width, chunk))
     packed = F.struct(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(order)], *[F.col(c) for c in cols])
-    summary = rows.groupBy(*group_cols, ck).agg(F.max_by(packed, F.struct(*order)).alias("__last"))
+    if all(c == order[0] for c in cols):
+        # Only the leading order column is carried: the chunk's last value is its maximum, a hash
+        # aggregation; the other order fields of the summary are never read.
+        types = {f.name: f.dataType for f in df.schema.fields}
+        last = F.struct(
+            F.max(order[0]).alias("__o0"),
+            *[F.lit(None).cast(types[c]).alias(f"__o{i}") for i, c in enumerate(order) if i],
+            *[F.max(c).alias(c) for c in cols],
+        )
+    else:
+        last = F.max_by(packed, F.struct(*order))
+    summary = rows.groupBy(*group_cols, ck).agg(last.alias("__last"))
     by_chunk = Window.partitionBy(*group_cols).orderBy(ck)
     summary = summary.select(*group_cols, ck, F.lag("__last").over(by_chunk).alias("__carry"))
     within = Window.partitionBy(*group_cols, ck).orderBy(*order)
