@@ -63,3 +63,17 @@ def test_tokenizer_runs_once_per_record_after_dedup(spark, odd):
     assert large.count("regexp_extract_all") == 1
     assert large.index("regexp_extract_all") < large.index("BroadcastHashJoin")
     assert large[: large.index("BroadcastHashJoin")].count("Exchange hashpartitioning") == 1
+
+
+def test_unread_records_join_each_partition_once(spark, sf_small):
+    from wordloom.plans import consumers
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(consumers.resume_from_commits(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    # Records meet the commits in one join keyed by topic and partition, the filter inside it.
+    records = [line for line in joins if ">= committed_offset" in line]
+    assert len(records) == 1 and "partition" in records[0].split("],")[0]
