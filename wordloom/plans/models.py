@@ -100,11 +100,13 @@ def word_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     paired with every day.
     """
     toks = line_words(spark, folder, "timestamp").select(F.to_date("timestamp").alias("day"), "word")
-    daily = count_by(toks, "day", "word", name="n")
-    span = daily.agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
-    d0 = span.select("d0").scalar()
-    days = (F.datediff(span.select("d1").scalar(), d0) + 1).cast("double")
-    x = F.datediff(F.col("day"), d0).cast("double")
+    # The (day, word) counts are far smaller than the log; written once to the shared checkpoint
+    # folder, they give both the span of days and the fit without tokenizing the log again.
+    checkpoint_root(spark)
+    daily = count_by(toks, "day", "word", name="n").checkpoint()
+    d0, d1 = daily.agg(F.min("day"), F.max("day")).first()
+    days = (F.datediff(F.lit(d1), F.lit(d0)) + 1).cast("double")
+    x = F.datediff(F.col("day"), F.lit(d0)).cast("double")
     sums = daily.groupBy("word").agg(F.sum("n").cast("double").alias("sy"), F.sum(x * F.col("n")).alias("sxy"))
     sx = days * (days - 1) / 2
     sxx = (days - 1) * days * (2 * days - 1) / 6
