@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.llm.benchmark_overlap import with_benchmark_overlap
+from wordloom.llm.byte_pairs import byte_pair_bytes, byte_pair_ids
+from wordloom.llm.chat_format import conversations_from_turns, format_chats, read_masked, read_turns
+from wordloom.llm.fingerprint_groups import document_groups
 from wordloom.llm.token_counts import with_token_counts
 from wordloom.llm.url_rules import Rule, judge_urls
 
 #: Longest context, in tokens, that a text may fill.
 CONTEXT_TOKENS = 2048
+#: How byte-level BPE vocabularies cut texts into words: contractions, letters, numbers, other signs, white space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 URL_RULES = [
     Rule("allow", "org"),
     Rule("block", "example.org", "/es/"),
@@ -41,3 +50,55 @@ def page_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which pages the URL rules allow."""
     pages = table(spark, sf_dir, "pages").select("page_id", "url")
     return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def with_byte_pairs(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
+    """Add ids, the text's byte-level BPE tokens, and decoded, the bytes they stand for."""
+    coded = docs.withColumn("ids", byte_pair_ids(F.col(text), ranks, SPLIT_PATTERN))
+    return coded.withColumn("decoded", byte_pair_bytes(F.col("ids"), ranks, SPLIT_PATTERN))
+
+
+def ids_digest(ids: Column) -> Column:
+    """SHA-256, in lower-case hex, of ids written as little-endian 32-bit integers."""
+
+    def digest(lists: pa.Array) -> pa.Array:
+        flat, ends = lists.flatten().to_numpy().astype("<u4"), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+        return pa.array([hashlib.sha256(flat[a:b].tobytes()).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())
+
+    return F.arrow_udf(digest, "string")(ids)
+
+
+def document_byte_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document encoded and decoded again, as digests that show both are exact."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    coded = with_byte_pairs(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest(F.col("ids")).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_fingerprint_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate group of every document, by fingerprints of three-word shingles that differ in at most three bits."""
+    groups = document_groups(table(spark, sf_dir, "documents"), shingle=3, distance=3)
+    return groups.select("doc_id", "fingerprint", "component_id")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Conversations, given one row per turn, formatted for training and read back from the formatted text."""
+    chats = format_chats(conversations_from_turns(turns)).withColumn("turns", read_turns(F.col("formatted")))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = chats.withColumn("loss", read_masked(F.col("formatted"), F.col("loss_spans")))
+    return learned.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def document_benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every document that also stand in benchmark items, and which documents these contaminate."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = with_benchmark_overlap(docs, table(spark, sf_dir, "benchmark"))
+    items = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items, "contaminated")
