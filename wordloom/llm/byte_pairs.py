@@ -190,7 +190,8 @@ def byte_pair_ids(text: Column, ranks: str, pattern: str) -> Column:
         offsets = np.concatenate([[0], np.cumsum([len(c) // 4 for c in coded])]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(coded), "<i4")))
 
-    return F.arrow_udf(encode, "array<int>")(text)
+    # Marked so that Spark encodes once even where several expressions use the ids.
+    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
 
 def byte_pair_bytes(ids: Column, ranks: str, pattern: str) -> Column:
