@@ -14,8 +14,11 @@ from wordloom.llm.benchmark_overlap import with_benchmark_overlap
 from wordloom.llm.byte_pairs import byte_pair_bytes, byte_pair_ids
 from wordloom.llm.chat_format import conversations_from_turns, format_chats, read_masked, read_turns
 from wordloom.llm.fingerprint_groups import document_groups
+from wordloom.llm.line_spread import without_boilerplate
+from wordloom.llm.quality_rules import judge, statistics
 from wordloom.llm.token_counts import with_token_counts
 from wordloom.llm.url_rules import Rule, judge_urls
+from wordloom.session import checkpoint_root
 
 #: Longest context, in tokens, that a text may fill.
 CONTEXT_TOKENS = 2048
@@ -102,3 +105,17 @@ def document_benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = with_benchmark_overlap(docs, table(spark, sf_dir, "benchmark"))
     items = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items, "contaminated")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality statistics of every document, and whether it is kept."""
+    checkpoint_root(spark)
+    docs = table(spark, sf_dir, "documents").select("doc_id", "lang", "source", statistics(F.col("text")).alias("s"))
+    described = docs.select("doc_id", "lang", "source", "s.*").checkpoint()
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judge(described).select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that stand on many sites."""
+    return without_boilerplate(table(spark, sf_dir, "documents").select("doc_id", "text", "source")).drop("source")

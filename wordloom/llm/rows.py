@@ -15,7 +15,9 @@ def restore(df: DataFrame, **results: Column) -> DataFrame:
     """Unpack ``row`` and add result columns; a result replaces an input column of the same name."""
     new = {n.lower() for n in results}
     kept = [f for f in df.schema["row"].dataType.fieldNames() if f.lower() not in new]
-    return df.select(*(F.col("row").getField(f).alias(f) for f in kept), *(c.alias(n) for n, c in results.items()))
+    if results:  # computed first, where no input column can hide a working column
+        df = df.select("row", F.struct(*(c.alias(n) for n, c in results.items())).alias("results"))
+    return df.select(*(F.col("row").getField(f).alias(f) for f in kept), *(F.col("results").getField(n).alias(n) for n in results))
 
 
 def let(value: Column, body) -> Column:
