@@ -10,7 +10,7 @@ the vocabulary and concatenates the pieces in order.
 from __future__ import annotations
 
 import base64
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import duckdb
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 #: Words of more bytes are merged one step per query, which keeps only their current tokens in memory.
 LONG_WORD = 256
 #: Encoded words kept by a worker before it starts anew, and texts handled at once, in bytes.
-WORDS_KEPT, TEXTS_AT_ONCE = 1_000_000, 4 << 20
+WORDS_KEPT, TEXTS_AT_ONCE = 300_000, 2 << 20
 
 MERGE_WORDS = """
 WITH RECURSIVE state(word, tokens, best) AS (
@@ -86,14 +86,22 @@ class BytePairCoder:
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(str.split, ranks.splitlines())}
         self.bytes = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
         self.words: dict[str, bytes] = {}
+        self.db = duckdb.connect(config={"threads": 1})
+
+    @cache
+    def prepare_merges(self) -> None:
+        """Store all pairs that make a token; only encoding needs them."""
         a, b, ids = [], [], []
         for token, rank in self.ranks.items():
             for i in range(1, len(token)):
                 left, right = self.ranks.get(token[:i]), self.ranks.get(token[i:])
                 if left is not None and right is not None:
                     a.append(left), b.append(right), ids.append(rank)
-        self.db = duckdb.connect(config={"threads": 1})
         self._store("merges", a=np.array(a, np.int32), b=np.array(b, np.int32), id=np.array(ids, np.int64))
+
+    @cache
+    def prepare_vocabulary(self) -> None:
+        """Store the tokens, with one character per byte; only decoding needs them."""
         self._store("vocabulary", id=np.array(list(self.ranks.values()), np.int32), piece=[t.decode("latin-1") for t in self.ranks])
 
     def _store(self, name: str, **columns) -> None:
@@ -104,6 +112,7 @@ class BytePairCoder:
 
     def _merge(self, words: list[bytes]) -> list[np.ndarray]:
         """Token ids of words that are not tokens themselves."""
+        self.prepare_merges()
         out: list = [None] * len(words)
         short = [i for i, w in enumerate(words) if len(w) <= LONG_WORD]
         if short:
@@ -151,6 +160,7 @@ class BytePairCoder:
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
         """Bytes that each list of ids stands for."""
+        self.prepare_vocabulary()
         n = len(ids)
         flat = ids.flatten()
         lengths = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
