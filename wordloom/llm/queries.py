@@ -15,7 +15,9 @@ from wordloom.llm.byte_pairs import byte_pair_bytes, byte_pair_ids
 from wordloom.llm.chat_format import conversations_from_turns, format_chats, read_masked, read_turns
 from wordloom.llm.fingerprint_groups import document_groups
 from wordloom.llm.line_spread import without_boilerplate
+from wordloom.llm.passage_dedup import without_repeated_passages
 from wordloom.llm.quality_rules import judge, statistics
+from wordloom.llm.substring_dedup import without_repeated_bytes
 from wordloom.llm.token_counts import with_token_counts
 from wordloom.llm.url_rules import Rule, judge_urls
 from wordloom.session import checkpoint_root
@@ -119,3 +121,16 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that stand on many sites."""
     return without_boilerplate(table(spark, sf_dir, "documents").select("doc_id", "text", "source")).drop("source")
+
+
+def documents_without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the 13-word windows that an earlier document holds."""
+    out = without_repeated_passages(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return out.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the 200-byte strings that the corpus holds more than once."""
+    out = without_repeated_bytes(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
+    return out.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
