@@ -8,8 +8,8 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from wordloom.llm.byte_pairs import BytePairCoder, byte_pair_bytes
-from wordloom.llm.queries import SPLIT_PATTERN, tokenizer_file, with_byte_pairs
+from wordloom.llm.byte_pairs import BytePairCoder, byte_pair_bytes, byte_pair_ids, byte_pair_round_trip
+from wordloom.llm.queries import SPLIT_PATTERN, tokenizer_file
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +22,11 @@ def library(ranks):
     return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=BytePairCoder(ranks, SPLIT_PATTERN).ranks, special_tokens={})
 
 
+def with_byte_pairs(docs, ranks):
+    coded = docs.withColumns({"ids": byte_pair_ids(F.col("text"), ranks, SPLIT_PATTERN), "both": byte_pair_round_trip(F.col("text"), ranks, SPLIT_PATTERN)})
+    return coded.withColumn("decoded", byte_pair_bytes(F.col("ids"), ranks, SPLIT_PATTERN))
+
+
 def test_round_trip(documents, ranks, library):
     rnd = random.Random(5)
     noise = ["".join(chr(rnd.choice([rnd.randrange(1, 128), rnd.randrange(160, 0x2FF), rnd.randrange(0x1F300, 0x1F600)])) for _ in range(200)) for _ in range(30)]
@@ -31,7 +36,8 @@ def test_round_trip(documents, ranks, library):
     assert len(rows) == len(texts)
     for r, t in zip(rows, texts):
         assert r.ids == library.encode_ordinary(t or "")
-        assert bytes(r.decoded) == (t or "").encode()
+        assert bytes(r.decoded) == bytes(r.both.decoded) == (t or "").encode()
+        assert bytes(r.both.tokens) == b"".join(i.to_bytes(4, "little") for i in r.ids)
 
 
 def test_small_caches_change_nothing(ranks, library, monkeypatch):

@@ -204,6 +204,22 @@ def byte_pair_ids(text: Column, ranks: str, pattern: str) -> Column:
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
 
+def byte_pair_round_trip(text: Column, ranks: str, pattern: str) -> Column:
+    """Struct of tokens, the ids of a text packed as little-endian 32-bit integers, and decoded, the bytes they stand for."""
+
+    def code(texts: pa.Array) -> pa.Array:
+        coder, texts = _coder(ranks, pattern), [t or "" for t in texts.to_pylist()]
+        tokens, decoded = [], []
+        for a, b in _portions(np.array([4 * len(t) for t in texts])):
+            packed = coder.encode(texts[a:b])
+            offsets = np.concatenate([[0], np.cumsum([len(c) // 4 for c in packed])]).astype(np.int32)
+            decoded += coder.decode(pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(packed), "<i4"))))
+            tokens += packed
+        return pa.StructArray.from_arrays([pa.array(tokens, pa.binary()), pa.array(decoded, pa.binary())], names=["tokens", "decoded"])
+
+    return F.arrow_udf(code, "struct<tokens:binary,decoded:binary>")(text)
+
+
 def byte_pair_bytes(ids: Column, ranks: str, pattern: str) -> Column:
     """Bytes (binary) that token ids stand for; null counts as no ids.  An id outside the vocabulary stands for nothing."""
 

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.llm.benchmark_overlap import with_benchmark_overlap
-from wordloom.llm.byte_pairs import byte_pair_bytes, byte_pair_ids
+from wordloom.llm.byte_pairs import byte_pair_round_trip
 from wordloom.llm.chat_format import conversations_from_turns, format_chats, read_masked, read_turns
 from wordloom.llm.fingerprint_groups import document_groups
 from wordloom.llm.line_spread import without_boilerplate
@@ -57,27 +54,12 @@ def page_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 
-def with_byte_pairs(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
-    """Add ids, the text's byte-level BPE tokens, and decoded, the bytes they stand for."""
-    coded = docs.withColumn("ids", byte_pair_ids(F.col(text), ranks, SPLIT_PATTERN))
-    return coded.withColumn("decoded", byte_pair_bytes(F.col("ids"), ranks, SPLIT_PATTERN))
-
-
-def ids_digest(ids: Column) -> Column:
-    """SHA-256, in lower-case hex, of ids written as little-endian 32-bit integers."""
-
-    def digest(lists: pa.Array) -> pa.Array:
-        flat, ends = lists.flatten().to_numpy().astype("<u4"), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-        return pa.array([hashlib.sha256(flat[a:b].tobytes()).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())
-
-    return F.arrow_udf(digest, "string")(ids)
-
-
 def document_byte_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as digests that show both are exact."""
-    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
-    coded = with_byte_pairs(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest(F.col("ids")).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = table(spark, sf_dir, "documents")
+    coded = docs.select("doc_id", byte_pair_round_trip(F.col("text"), tokenizer_file("byte_bpe_multi_50k.tiktoken"), SPLIT_PATTERN).alias("c"))
+    n_tokens = (F.octet_length("c.tokens") / 4).cast("long")
+    return coded.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("c.tokens", 256).alias("ids_sha256"), F.sha2("c.decoded", 256).alias("decoded_sha256"))
 
 
 def document_fingerprint_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
