@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 #: Words of more bytes are merged one step per query, which keeps only their current tokens in memory.
 LONG_WORD = 256
 #: Encoded words kept by a worker before it starts anew, and texts handled at once, in bytes.
-WORDS_KEPT, TEXTS_AT_ONCE = 300_000, 2 << 20
+WORDS_KEPT, TEXTS_AT_ONCE = 200_000, 1 << 20
 
 MERGE_WORDS = """
 WITH RECURSIVE state(word, tokens, best) AS (
