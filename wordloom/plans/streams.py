@@ -16,8 +16,9 @@ from wordloom.session import new_work_dir
 from wordloom.sources import COUNT_TOPIC_SCHEMA, ingest_records, read_topic_stream
 from wordloom.streaming import jobs
 
-LINES_GLOB = "line_records.parquet"
-UPDATES_GLOB = "count_changelog.parquet"
+# Patterns rather than plain names: a stream then reads a table stored as one file or as a folder of files.
+LINES_GLOB = "line_records.parque[t]"
+UPDATES_GLOB = "count_changelog.parque[t]"
 UPDATE_FILES_SCHEMA = T.StructType(
     [T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()), T.StructField("batch_id", T.IntegerType())]
 )

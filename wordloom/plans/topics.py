@@ -213,7 +213,7 @@ def anomalous_key_hours(
     )
     stats = hourly.groupBy("key").agg(
         (F.sum("records") / F.lit(n_hours)).alias("mean"),
-        (F.sum(F.col("records") * F.col("records")) / F.lit(n_hours)).alias("__m2"),
+        (F.sum(F.col("records").cast("double") * F.col("records")) / F.lit(n_hours)).alias("__m2"),
     )
     stats = stats.select("key", "mean", F.sqrt(F.greatest(F.col("__m2") - F.col("mean") ** 2, F.lit(0.0))).alias("stddev"))
     out = hourly.join(stats, "key")

@@ -35,9 +35,9 @@ def topic_stream(
     max_files_per_trigger: int | None = None,
     schema=TOPIC_SCHEMA,
 ) -> DataFrame:
-    """The records of a topic folder as a stream from the earliest file."""
-    opts = {"pathGlobFilter": file_glob} if file_glob else None
-    return read_topic_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger, options=opts)
+    """The records of a topic folder as a stream from the earliest file; ``file_glob`` names files or folders in it."""
+    path = f"{path.rstrip('/')}/{file_glob}" if file_glob else path
+    return read_topic_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
 
 
 def ingested_topic_rows(records: DataFrame, topic: str = "lines-input") -> DataFrame:
