@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 #: Words of more bytes are merged one step per query, which keeps only their current tokens in memory.
 LONG_WORD = 256
-#: Encoded words kept by a worker before it starts anew, and texts handled at once, in bytes.
-WORDS_KEPT, TEXTS_AT_ONCE = 200_000, 1 << 20
+#: Encoded words kept by a worker, in two caches of half as many each, and texts handled at once, in bytes.
+WORDS_KEPT, TEXTS_AT_ONCE = 240_000, 1 << 20
 
 MERGE_WORDS = """
 WITH RECURSIVE state(word, tokens, best) AS (
@@ -86,6 +86,7 @@ class BytePairCoder:
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(str.split, ranks.splitlines())}
         self.bytes = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # words seen before the last change of caches; those seen again move back
         self.db = duckdb.connect(config={"threads": 1})
 
     @cache
@@ -143,17 +144,19 @@ class BytePairCoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         split = [self.pattern.findall(t) for t in texts]
-        new = {w for words in split for w in words if w not in self.words}
-        if len(self.words) + len(new) > WORDS_KEPT:
-            self.words.clear()
-            new = {w for words in split for w in words}
-        pending = []
+        found = set().union(*split)
+        new, pending = found.difference(self.words), []
+        if len(self.words) + len(new) > WORDS_KEPT // 2:
+            self.older, self.words, new = self.words, {}, found
         for w in new:
-            rank = self.ranks.get(w.encode())
-            if rank is None:
-                pending.append(w)
-            else:
+            known = self.older.get(w)
+            rank = self.ranks.get(w.encode()) if known is None else None
+            if known is not None:
+                self.words[w] = known
+            elif rank is not None:
                 self.words[w] = rank.to_bytes(4, "little")
+            else:
+                pending.append(w)
         for w, ids in zip(pending, self._merge([w.encode() for w in pending])):
             self.words[w] = ids.astype("<i4").tobytes()
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
