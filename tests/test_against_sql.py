@@ -6,7 +6,6 @@ import pytest
 
 from tests.oracle import assert_same, duck_connection
 from wordloom.plans import changelogs, consumers, ingest, tables, topics, words
-from wordloom.sources.topics import IN_PLACE_MIN_SCAN_TASKS_CONF
 
 JOBS = [
     (words, "word_count_table", "WORD_COUNT_SQL"),
@@ -24,7 +23,6 @@ JOBS = [
     (words, "tokenize_values", "TOKENIZE_VALUES_SQL"),
     (words, "empty_token_records", "EMPTY_TOKEN_RECORDS_SQL"),
     (words, "encode_counts", "ENCODE_COUNTS_SQL"),
-    (words, "peek_token_metrics", "PEEK_TOKEN_METRICS_SQL"),
     (words, "changelog_per_record", "CHANGELOG_PER_RECORD_SQL"),
     (words, "changelog_coalesced", "CHANGELOG_COALESCED_SQL"),
     (topics, "pipe_records", "PIPE_RECORDS_SQL"),
@@ -59,12 +57,8 @@ JOBS = [
 
 
 @pytest.fixture(scope="module", params=["sf_small", "odd"])
-def folder(request, spark):
-    # The odd tables hold copies; there they are dropped in place, as for a large input.
-    if request.param == "odd":
-        spark.conf.set(IN_PLACE_MIN_SCAN_TASKS_CONF, "0")
-    yield request.getfixturevalue(request.param)
-    spark.conf.unset(IN_PLACE_MIN_SCAN_TASKS_CONF)
+def folder(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.mark.parametrize("module,job,sql", JOBS, ids=[j[1] for j in JOBS])
@@ -79,6 +73,7 @@ STREAM_JOBS = [
     ("consume_counts", changelogs.CONSUME_COUNTS_SQL),
     ("word_count_feed", ingest.WORD_COUNT_FEED_SQL),
     ("word_count", words.WORD_COUNT_SQL),
+    ("peek_token_metrics", words.PEEK_TOKEN_METRICS_SQL),
     ("windowed_word_count_hourly", words.WINDOWED_WORD_COUNT_HOURLY_SQL),
     ("sliding_word_count", words.SLIDING_WORD_COUNT_SQL),
     ("streaming_dedup_records", words.STREAMING_DEDUP_RECORDS_SQL),

@@ -1,9 +1,8 @@
-"""Physical plans: pruned scans, no Python in the word count, no shuffle of values to drop copies."""
+"""Physical plans: pruned scans, no Python in the word count, few shuffles."""
 
 from __future__ import annotations
 
-from wordloom.plans import topics, words
-from wordloom.sources.topics import IN_PLACE_MIN_SCAN_TASKS_CONF
+from wordloom.plans import words
 
 
 def _plan(df) -> str:
@@ -27,42 +26,15 @@ def test_top_words_by_key_limits_before_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in plan
 
 
-def test_collapsing_copies_in_place_shuffles_no_values(spark, odd):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set(IN_PLACE_MIN_SCAN_TASKS_CONF, "0")
-    try:
-        plan = _plan(topics.pipe_records(spark, odd))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-        spark.conf.unset(IN_PLACE_MIN_SCAN_TASKS_CONF)
-    lines = plan.splitlines()
-    at = next(i for i, line in enumerate(lines) if "BroadcastExchange" in line)
-    depth = lines[at].index("BroadcastExchange")
-    below = at + 1
-    while below < len(lines) and len(lines[below]) - len(lines[below].lstrip(" :+-")) > depth:
-        below += 1
-    hashed = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
-    # The only hash shuffle finds the repeated record ids, on the broadcast side.
-    assert hashed and all(at < i < below for i in hashed)
-    assert all("value" not in lines[i] for i in hashed)
-
-
 def test_tokenizer_runs_once_per_record_after_dedup(spark, odd):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        small = _plan(words.word_count_table(spark, odd))
-        spark.conf.set(IN_PLACE_MIN_SCAN_TASKS_CONF, "0")
-        large = _plan(words.word_count_table(spark, odd))
+        plan = _plan(words.word_count_table(spark, odd))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-        spark.conf.unset(IN_PLACE_MIN_SCAN_TASKS_CONF)
-    # A small input collapses copies with a shuffle, then counts with another.
-    assert small.count("regexp_extract_all") == 1
-    assert small.count("Exchange") == 2
-    # A large one drops copies in place: the count is the only shuffle of the values' words.
-    assert large.count("regexp_extract_all") == 1
-    assert large.index("regexp_extract_all") < large.index("BroadcastHashJoin")
-    assert large[: large.index("BroadcastHashJoin")].count("Exchange hashpartitioning") == 1
+    # One shuffle collapses copies, another counts.
+    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("Exchange") == 2
 
 
 def test_unread_records_join_each_partition_once(spark, sf_small):

@@ -1,4 +1,4 @@
-"""Collapsing redelivered copies: in place with broadcast repeated ids, by hash aggregation for small inputs or beyond the bound."""
+"""Collapsing redelivered copies, wherever in a table they are stored."""
 
 from __future__ import annotations
 
@@ -21,13 +21,13 @@ def _records(seed=9, n=300):
     ]
 
 
-def _collapse(spark, folder, **kw):
+def _collapse(spark, folder):
     table = read_table(spark, folder, "line_records")
-    got = unique_records(table, ["key", "value"], copies="copies", **{"min_scan_tasks": 0, **kw})
+    got = unique_records(table, ["key", "value"], copies="copies")
     return sorted((r.partition, r.offset, r.key, r.value, r.copies) for r in got.collect())
 
 
-def test_copies_across_files_in_place_and_by_shuffle(spark, scratch):
+def test_copies_across_files(spark, scratch):
     # Made-up records; some are delivered again, a few many times, spread over several files.
     rnd = random.Random(4)
     recs = _records()
@@ -40,8 +40,6 @@ def test_copies_across_files_in_place_and_by_shuffle(spark, scratch):
     _write(spark, scratch, rows, 5)
     expected = sorted((r[1], r[2], r[4], r[5], n) for r, n in want.values())
     assert _collapse(spark, scratch) == expected
-    assert _collapse(spark, scratch, max_broadcast_bytes=0) == expected
-    assert _collapse(spark, scratch, min_scan_tasks=1 << 20) == expected
 
 
 def test_table_without_copies_is_kept_whole(spark, scratch):

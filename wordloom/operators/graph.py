@@ -62,8 +62,8 @@ def pagerank(
         new, delta = _step(new, F.abs(F.col("score") - F.col("old")), f"pagerank-{step}")
         ranks = new.select("node", "score")
         if delta < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"PageRank still changes by {delta} after {max_iter} iterations")
 
 
 def connected_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
@@ -94,5 +94,5 @@ def connected_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
         hop, changed = _step(hop, (F.col("component") != F.col("old")).cast("long"), f"components-{step}")
         labels = hop.select("node", "component")
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"{int(changed)} component labels still change after {max_iter} iterations")

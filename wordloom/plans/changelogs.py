@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from wordloom.functions import decode_long, decode_utf8, is_utf8, long_value_ok
 from wordloom.operators.ordered import expand_range, prefix_max_before, previous_row, running_sum
 from wordloom.plans import duck
-from wordloom.sources import read_table, unique_records
+from wordloom.session import new_work_dir
+from wordloom.sources import read_table, unique_records, write_quarantine
 
 
 def updates(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
@@ -147,8 +148,10 @@ def compacted_changelog(df: DataFrame) -> DataFrame:
 
 
 def changelog_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """The update topic compacted as a keyed log would be."""
-    return compacted_changelog(updates(spark, folder, "timestamp", "key", "value"))
+    """Compact the update topic as a keyed log would be, into a folder of its own; returns the compacted log."""
+    path = f"{new_work_dir(spark, 'compaction')}/compacted"
+    write_compacted(compacted_changelog(updates(spark, folder, "timestamp", "key", "value")), path)
+    return spark.read.parquet(path)
 
 
 def write_compacted(compacted: DataFrame, path: str) -> None:
@@ -166,13 +169,14 @@ WHERE u.value IS NOT NULL
 
 
 def quarantine_bad_count_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Update records a consumer cannot decode: wrong value length or a key that is not UTF-8."""
+    """Quarantine updates a consumer cannot decode (wrong value length or a key that is not UTF-8), and list them."""
     df = updates(spark, folder, "key", "value")
     reason = F.when(F.col("value").isNotNull() & (F.octet_length("value") != 8), "bad_length").when(
         ~is_utf8("key"), "bad_key"
     )
-    bad = df.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return bad.select("partition", "offset", "reason", F.octet_length("value").cast("int").alias("value_bytes"))
+    path = f"{new_work_dir(spark, 'bad-updates')}/quarantine"
+    write_quarantine(df.withColumn("reason", reason).where(F.col("reason").isNotNull()), path)
+    return spark.read.parquet(path).select("partition", "offset", "reason", F.octet_length("value").cast("int").alias("value_bytes"))
 
 
 QUARANTINE_BAD_COUNT_UPDATES_SQL = f"""

@@ -13,6 +13,7 @@ from wordloom.functions import decode_utf8, tokenize, lowercase
 from wordloom.operators.counts import count_by, per_record_changelog, record_tokens, word_counts
 from wordloom.plans import duck
 from wordloom.plans.words import lines
+from wordloom.session import new_work_dir
 from wordloom.sources import ingest_records, read_table, unique_records, write_records
 
 
@@ -21,8 +22,11 @@ def requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One null-keyed input record per distinct request, its text exactly as submitted."""
-    return ingest_records(requests(spark, folder))
+    """Append one null-keyed record per distinct request to a topic folder, its text exactly as submitted; returns the records."""
+    topic = f"{new_work_dir(spark, 'ingest')}/topic"
+    append_ingested(ingest_records(requests(spark, folder)), topic)
+    sent = spark.read.parquet(topic)
+    return sent.select("request_id", decode_utf8("key").alias("key"), decode_utf8("value").alias("value"), "timestamp")
 
 
 INGEST_LINES_SQL = """

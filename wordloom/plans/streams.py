@@ -30,6 +30,16 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_word_count(spark, folder, work, file_glob=LINES_GLOB)
 
 
+def peek_token_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, tokens and empty tokens that the running word count reports per micro-batch, added up."""
+    work = new_work_dir(spark, "token-metrics")
+    q = jobs.start_word_count(jobs.topic_stream(spark, folder, LINES_GLOB), f"{work}/count_updates", f"{work}/checkpoint")
+    q.awaitTermination()
+    seen = [p.observedMetrics["token_metrics"] for p in q.recentProgress if "token_metrics" in p.observedMetrics]
+    names = ["n_records", "n_tokens", "n_empty"]
+    return spark.createDataFrame([tuple(sum(m[n] for m in seen) for n in names)], ", ".join(f"{n} long" for n in names))
+
+
 def _windowed(spark: SparkSession, folder: str, name: str, **kw) -> DataFrame:
     work = new_work_dir(spark, name)
     stream = jobs.topic_stream(spark, folder, LINES_GLOB)

@@ -12,7 +12,8 @@ from wordloom.operators.counts import count_by, count_by_key
 from wordloom.operators.ordered import prefix_max_before, previous_row, running_sum
 from wordloom.plans import duck
 from wordloom.plans.words import lines
-from wordloom.sources import read_table, unique_records
+from wordloom.session import new_work_dir
+from wordloom.sources import read_table, unique_records, write_quarantine
 
 # The period the log covers; hourly activity is measured over all of its hours.
 LOG_PERIOD_START = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -97,14 +98,10 @@ def bad_records(records: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Input records with a null value or with key or value bytes that are not valid UTF-8."""
-    bad = bad_records(lines(spark, folder, "key", "value"))
-    return bad.select("partition", "offset", "reason", F.octet_length("value").cast("int").alias("value_bytes"))
-
-
-def write_quarantine(bad: DataFrame, path: str) -> None:
-    """Append quarantined records, with their original bytes, to their own folder."""
-    bad.write.mode("append").parquet(path)
+    """Quarantine input records with a null value or with key or value bytes that are not valid UTF-8, and list them."""
+    path = f"{new_work_dir(spark, 'bad-records')}/quarantine"
+    write_quarantine(bad_records(lines(spark, folder, "key", "value")), path)
+    return spark.read.parquet(path).select("partition", "offset", "reason", F.octet_length("value").cast("int").alias("value_bytes"))
 
 
 QUARANTINE_BAD_RECORDS_SQL = f"""

@@ -1,8 +1,7 @@
 """Word statistics over the input topic (``line_records``), as batch jobs.
 
 All jobs first collapse redelivered copies of a record, reading only the
-columns they need (``sources.unique_records``: later copies are dropped
-in place when the repeated ids are few, else by a shuffle), and then
+columns they need (``sources.unique_records``), and then
 tokenize with the word-count tokenizer: decode UTF-8, lower-case,
 split on runs of characters other than ASCII letters, digits and
 underscore.
@@ -24,8 +23,8 @@ from wordloom.operators.counts import (
 )
 from wordloom.operators.ordered import top_k_per_group
 from wordloom.plans import duck
-from wordloom.session import checkpoint_root
-from wordloom.sources import read_table, unique_records
+from wordloom.session import checkpoint_root, new_work_dir
+from wordloom.sources import read_count_updates, read_table, unique_records, write_batch_updates, write_count_updates
 
 TOP_WORDS = 100
 TOP_WORDS_PER_KEY = 10
@@ -84,8 +83,10 @@ SELECT encode(word) AS key, unhex(lpad(hex(n), 16, '0')) AS value FROM counts
 
 
 def changelog_per_record(spark: SparkSession, folder: str) -> DataFrame:
-    """One cumulative update per token occurrence: a word seen n times yields totals 1..n."""
-    return per_record_changelog(word_counts(line_words(spark, folder)))
+    """Publish one cumulative update per token occurrence, in rising order: a word seen n times yields totals 1..n."""
+    topic = f"{new_work_dir(spark, 'updates-per-record')}/topic"
+    write_count_updates(per_record_changelog(word_counts(line_words(spark, folder))), topic)
+    return read_count_updates(spark, topic)
 
 
 CHANGELOG_PER_RECORD_SQL = f"""
@@ -96,9 +97,11 @@ SELECT word, CAST(unnest(range(1, n + 1)) AS BIGINT) AS count FROM counts
 
 
 def changelog_coalesced(spark: SparkSession, folder: str) -> DataFrame:
-    """Updates coalesced per daily batch: each word changed on a day, with its total after that day."""
+    """Publish updates coalesced per daily batch: each word changed on a day, with its total after that day."""
+    topic = f"{new_work_dir(spark, 'updates-per-day')}/topic"
     toks = line_words(spark, folder, "timestamp").select(F.to_date("timestamp").alias("batch_date"), "word")
-    return coalesced_changelog(toks, "batch_date")
+    write_batch_updates(coalesced_changelog(toks, "batch_date"), topic, "batch_date")
+    return read_count_updates(spark, topic, "batch_date date")
 
 
 CHANGELOG_COALESCED_SQL = f"""
@@ -108,18 +111,6 @@ SELECT batch_date, word, CAST(sum(n) OVER (PARTITION BY word ORDER BY batch_date
 """
 
 
-def peek_token_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Totals of the token stream the word count sees: records, tokens and empty tokens."""
-    recs = lines(spark, folder, "value").select(word_tokens("value").alias("t"))
-    return recs.agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.coalesce(F.sum(F.size(F.coalesce("t", F.array().cast("array<string>")))), F.lit(0)).cast("long").alias("n_tokens"),
-        F.coalesce(F.sum(F.size(F.filter(F.coalesce("t", F.array().cast("array<string>")), lambda x: x == ""))), F.lit(0))
-        .cast("long")
-        .alias("n_empty"),
-    )
-
-
 PEEK_TOKEN_METRICS_SQL = f"""
 WITH {duck.line_tokens_cte()}
 SELECT (SELECT count(*) FROM recs) AS n_records,
@@ -246,8 +237,9 @@ def key_word_associations(spark: SparkSession, folder: str) -> DataFrame:
     per_key = keyed.groupBy("key").agg(F.sum("c").alias("key_total"))
     cand = keyed.where(F.col("c") >= 5).join(per_key, "key").join(per_word, "word")
     lift = F.ln((F.col("c") / F.col("key_total")) / (F.col("word_total") / total.scalar()))
-    scored = cand.select("key", "word", F.col("c").alias("count"), lift.alias("lift"))
-    top = top_k_per_group(scored, ["key"], [F.col("lift").desc(), F.col("word").asc()], TOP_WORDS_PER_KEY)
+    # Within a key, lift rises with a word's share of its own total; one division keeps equal shares equal.
+    scored = cand.select("key", "word", F.col("c").alias("count"), lift.alias("lift"), (F.col("c") / F.col("word_total")).alias("share"))
+    top = top_k_per_group(scored, ["key"], [F.col("share").desc(), F.col("word").asc()], TOP_WORDS_PER_KEY)
     return top.select("key", "word", "count", "lift")
 
 
@@ -257,9 +249,9 @@ kw AS (SELECT key, word, count(*) AS c FROM toks WHERE word <> '' GROUP BY key,
 pw AS (SELECT word, sum(c) AS cc FROM kw GROUP BY word),
 pk AS (SELECT key, sum(c) AS k FROM kw WHERE key IS NOT NULL GROUP BY key),
 tt AS (SELECT sum(c) AS t FROM kw),
-scored AS (SELECT kw.key, kw.word, kw.c AS count, ln((kw.c / pk.k) / (pw.cc / tt.t)) AS lift
+scored AS (SELECT kw.key, kw.word, kw.c AS count, kw.c / pw.cc AS share, ln((kw.c / pk.k) / (pw.cc / tt.t)) AS lift
   FROM kw JOIN pk ON kw.key = pk.key JOIN pw ON kw.word = pw.word, tt WHERE kw.c >= 5),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY lift DESC, word) AS rn FROM scored)
+ranked AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY share DESC, word) AS rn FROM scored)
 SELECT key, word, count, lift FROM ranked WHERE rn <= {TOP_WORDS_PER_KEY}
 """
 

@@ -6,13 +6,15 @@ from wordloom.sources.topics import (
     INGEST_SCHEMA,
     RECORD_KEY,
     TOPIC_SCHEMA,
-    decoded_records,
     distinct_records,
     ingest_records,
+    read_count_updates,
     read_table,
     read_topic_stream,
     unique_records,
+    write_batch_updates,
     write_count_updates,
+    write_quarantine,
     write_records,
 )
 
@@ -22,12 +24,14 @@ __all__ = [
     "INGEST_SCHEMA",
     "RECORD_KEY",
     "TOPIC_SCHEMA",
-    "decoded_records",
     "distinct_records",
     "ingest_records",
+    "read_count_updates",
     "read_table",
     "read_topic_stream",
     "unique_records",
+    "write_batch_updates",
     "write_count_updates",
+    "write_quarantine",
     "write_records",
 ]

@@ -10,12 +10,11 @@ used instead of files by choosing that format and its options.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wordloom.functions import decode_utf8, encode_long, encode_utf8
+from wordloom.functions import decode_long, decode_utf8, encode_long, encode_utf8
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -99,84 +98,21 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-# The largest table of repeated record ids (measured bytes) that is sent to every task.
-REPEATED_IDS_BROADCAST_BYTES = 64 << 20
-# Inputs read by at least this many scan tasks (about 8 GB at 128 MB splits) drop copies in place;
-# smaller ones collapse them with one hash aggregation, which is cheaper at that size.
-IN_PLACE_MIN_SCAN_TASKS = 64
-IN_PLACE_MIN_SCAN_TASKS_CONF = "wordloom.records.inPlaceMinScanTasks"
-
-
 def unique_records(
     table: DataFrame,
     cols: list[str] | tuple[str, ...],
     copies: str | None = None,
-    max_broadcast_bytes: int = REPEATED_IDS_BROADCAST_BYTES,
-    min_scan_tasks: int | None = None,
     id_cols: list[str] | tuple[str, ...] = tuple(RECORD_KEY),
 ) -> DataFrame:
-    """One row per record of a Parquet table, with the record id and ``cols``.
-
-    Rows equal in ``id_cols`` (by default the topic record id, never null)
-    are copies of one record.
-
-    ``table`` is the table as read (filters on its columns allowed).  An
-    input read by fewer than ``min_scan_tasks`` tasks (default: the session
-    setting ``wordloom.records.inPlaceMinScanTasks``, else 64) collapses
-    copies with one hash aggregation over the selected columns.  A larger
-    one drops them in place: a first job counts the ids, reading only the
-    id columns, and measures those that occur more than once.  When they
-    take at most ``max_broadcast_bytes`` they are broadcast with the file
-    position of their first copy, and every task keeps a row unless it is a
-    later copy, so the values are read once and never shuffled; more
-    repeated ids than that fall back to the hash aggregation.  A table with
-    no copies is returned as it is.  With ``copies``, that column holds
-    each record's number of copies.
+    """One row per record, with its id columns and ``cols``; ``copies`` names a column for its number of copies.
+
+    Copies are identical rows, so one hash aggregation over the selected
+    columns collapses them, first within each task and then by a shuffle.
     """
-    key = list(id_cols)
-    out = [*key, *[c for c in cols if c not in key]]
-
-    def collapsed() -> DataFrame:
-        if copies is None:
-            return distinct_records(table.select(*out))
-        return table.select(*out).groupBy(*out).agg(F.count(F.lit(1)).alias(copies))
-
-    if min_scan_tasks is None:
-        conf = table.sparkSession.conf.get(IN_PLACE_MIN_SCAN_TASKS_CONF, None)
-        min_scan_tasks = int(conf) if conf else IN_PLACE_MIN_SCAN_TASKS
-    if table.select(*key).rdd.getNumPartitions() < min_scan_tasks:
-        return collapsed()
-    try:
-        pos = F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("i"))
-        ids = table.select(*key, pos.alias("__pos"))
-    except AnalysisException:
-        return collapsed()
-    # Ids seen more than once, and the longest file path among their rows; a hash aggregation
-    # over the id columns and the file path, whose buffers are two numbers.
-    counted = (
-        table.groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("__n"), F.max(F.octet_length("_metadata.file_path")).alias("__path_bytes"))
-        .where(F.col("__n") > 1)
-    )
-    row_bytes = sum((F.octet_length(F.col(c).cast("string")) for c in key), F.col("__path_bytes") + 8 * len(key) + 64)
-    n, size = counted.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
-    extra = [] if copies is None else [F.lit(1).cast("long").alias(copies)]
-    if n == 0:
-        return table.select(*out, *extra)
-    if size > max_broadcast_bytes:
-        return collapsed()
-    # The first copy of each repeated id, found among the rows of repeated ids only.
-    repeated = F.broadcast(counted.drop("__path_bytes"))
-    keep = ids.join(repeated, key).groupBy(*key, "__n").agg(F.min("__pos").alias("__keep"))
-    rows = table.select(*out, pos.alias("__pos")).join(F.broadcast(keep), key, "left")
-    kept = rows.where(F.col("__keep").isNull() | (F.col("__pos") == F.col("__keep")))
-    extra = [] if copies is None else [F.coalesce(F.col("__n"), F.lit(1)).cast("long").alias(copies)]
-    return kept.select(*out, *extra)
-
-
-def decoded_records(df: DataFrame) -> DataFrame:
-    """Key and value decoded from UTF-8; invalid bytes become U+FFFD, null stays null."""
-    return df.withColumn("key", decode_utf8("key")).withColumn("value", decode_utf8("value"))
+    out = [*id_cols, *[c for c in cols if c not in id_cols]]
+    if copies is None:
+        return distinct_records(table.select(*out))
+    return table.groupBy(*out).agg(F.count(F.lit(1)).alias(copies))
 
 
 def ingest_records(requests: DataFrame) -> DataFrame:
@@ -211,13 +147,6 @@ def write_records(df: DataFrame, path: str, mode: str = "append", partition_by:
     writer.parquet(path)
 
 
-def count_update_records(updates: DataFrame, word: str | Column = "word", count: str | Column = "count") -> DataFrame:
-    """Count updates as topic bytes: UTF-8 word as key, 8-byte big-endian total as value."""
-    w = F.col(word) if isinstance(word, str) else word
-    n = F.col(count) if isinstance(count, str) else count
-    return updates.select(encode_utf8(w).alias("key"), encode_long(n).alias("value"))
-
-
 def write_count_updates(updates: DataFrame, path: str, mode: str = "append") -> None:
     """Write (word, count) updates to a count topic folder as encoded bytes.
 
@@ -230,3 +159,21 @@ def write_count_updates(updates: DataFrame, path: str, mode: str = "append") ->
     enc = updates.select(*extra, "word", "count").repartitionByRange("word", "count").sortWithinPartitions("word", "count")
     enc = enc.select(*extra, encode_utf8("word").alias("key"), encode_long("count").alias("value"))
     enc.write.mode(mode).parquet(path)
+
+
+def write_batch_updates(updates: DataFrame, path: str, batch: str) -> None:
+    """Write (``batch``, word, count) updates as encoded bytes, each batch to a folder that a retry replaces."""
+    enc = updates.repartitionByRange(batch, "word").select(batch, encode_utf8("word").alias("key"), encode_long("count").alias("value"))
+    enc.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch).parquet(path)
+
+
+def read_count_updates(spark: SparkSession, path: str, batch: str | None = None) -> DataFrame:
+    """Word and count of every update in a count topic folder; ``batch`` declares a partition column, as in "day date"."""
+    stored = spark.read.schema(", ".join(filter(None, ["key binary, value binary", batch]))).parquet(path)
+    extra = [c for c in stored.columns if c not in ("key", "value")]
+    return stored.select(*extra, decode_utf8("key").alias("word"), decode_long("value").alias("count"))
+
+
+def write_quarantine(bad: DataFrame, path: str) -> None:
+    """Append quarantined records, with their original bytes, to their own folder."""
+    bad.write.mode("append").parquet(path)

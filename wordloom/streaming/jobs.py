@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wordloom.functions import case_tokens, decode_long, decode_utf8, encode_long, encode_utf8, long_value_ok, word_tokens
 from wordloom.operators.counts import count_by_key, count_table, per_record_changelog
 from wordloom.operators.records import drop_null_keys, flat_map_values, peek, rekey
-from wordloom.sources import RECORD_KEY, TOPIC_SCHEMA, read_topic_stream
+from wordloom.sources import RECORD_KEY, TOPIC_SCHEMA, read_topic_stream, write_count_updates
 
 
 def topic_stream(
@@ -141,7 +141,7 @@ def _publisher(updates_path: str, per_record_path: str | None) -> Callable[[Data
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # The batch is already hash-partitioned by word (the stateful count's partitioning), so
-        # updates are only sorted within their task, never shuffled again.
+        # coalesced updates are only sorted within their task, never shuffled again.
         spark = batch.sparkSession
         if per_record_path is None:
             publish_batch(_encoded_updates(batch.sortWithinPartitions("word")), batch_id, updates_path)
@@ -152,9 +152,9 @@ def _publisher(updates_path: str, per_record_path: str | None) -> Callable[[Data
             # Totals before this batch come only from earlier batches, so a retry sees the same input.
             before = totals_before(spark, updates_path, snapshots_path, batch_id).withColumnRenamed("count", "previous")
             changed = batch.join(before, "word", "left")
-            # A hot word's long run of totals stays spread over tasks; each task sorts its own part.
-            expanded = per_record_changelog(changed, previous="previous").sortWithinPartitions("word", "count")
-            publish_batch(_encoded_updates(expanded), batch_id, per_record_path)
+            # A hot word's long run of totals may span several files, which hold it in rising order.
+            expanded = per_record_changelog(changed, previous="previous").select("word", "count")
+            write_count_updates(expanded, f"{per_record_path.rstrip('/')}/batch_id={batch_id}", mode="overwrite")
         finally:
             batch.unpersist()
         if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
