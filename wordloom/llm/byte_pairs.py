@@ -75,7 +75,8 @@ LEFT JOIN picked b ON b.word = p.word AND b.i = p.i - 1
 WHERE b.i IS NULL
 """
 
-DECODE = "SELECT text, string_agg(piece, '' ORDER BY pos) AS piece FROM coded JOIN vocabulary USING (id) GROUP BY text"
+#: All texts at once: one ordered group costs less than one for each text.
+DECODE = "SELECT string_agg(piece, '' ORDER BY pos) FROM coded JOIN vocabulary USING (id)"
 
 
 class BytePairCoder:
@@ -103,7 +104,10 @@ class BytePairCoder:
     @cache
     def prepare_vocabulary(self) -> None:
         """Store the tokens, with one character per byte; only decoding needs them."""
-        self._store("vocabulary", id=np.array(list(self.ranks.values()), np.int32), piece=[t.decode("latin-1") for t in self.ranks])
+        ids = np.array(list(self.ranks.values()), np.int32)
+        self.sizes = np.zeros(ids.max() + 2, np.int64)  # the last one stands for unknown ids
+        self.sizes[ids] = [len(t) for t in self.ranks]
+        self._store("vocabulary", id=ids, piece=[t.decode("latin-1") for t in self.ranks])
 
     def _store(self, name: str, **columns) -> None:
         """Copy columns into a table of the task's own database."""
@@ -164,17 +168,15 @@ class BytePairCoder:
     def decode(self, ids: pa.ListArray) -> list[bytes]:
         """Bytes that each list of ids stands for."""
         self.prepare_vocabulary()
-        n = len(ids)
-        flat = ids.flatten()
+        flat = ids.flatten().fill_null(-1)
         lengths = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        text = np.repeat(np.arange(n, dtype=np.int32), lengths)
-        self.db.register("coded", pa.table({"text": text, "pos": np.arange(len(flat)), "id": flat}))
-        found = self.db.sql(DECODE).to_arrow_table()
+        self.db.register("coded", pa.table({"pos": np.arange(len(flat)), "id": flat}))
+        decoded = (self.db.sql(DECODE).fetchall()[0][0] or "").encode("latin-1")
         self.db.unregister("coded")
-        out = [b""] * n
-        for i, piece in zip(found["text"].to_pylist(), found["piece"].to_pylist()):
-            out[i] = piece.encode("latin-1")
-        return out
+        known = flat.to_numpy()
+        sizes = self.sizes[np.where((known >= 0) & (known < len(self.sizes)), known, -1)]
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(lengths)])].tolist()
+        return [decoded[a:b] for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=2)
