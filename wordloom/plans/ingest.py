@@ -62,11 +62,12 @@ SELECT word, count(*) AS count FROM t GROUP BY word
 
 def ingest_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day of arrival: distinct requests, characters submitted and blank submissions."""
-    r = unique_records(requests(spark, folder), ["received_at", "words"], id_cols=["request_id"])
+    sized = requests(spark, folder).withColumns({"size": F.char_length("words"), "blank": ~F.col("words").rlike("[A-Za-z0-9_]")})
+    r = unique_records(sized, ["received_at", "size", "blank"], id_cols=["request_id"])
     return r.groupBy(F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
-        F.sum(F.char_length("words")).cast("long").alias("chars"),
-        F.count_if(~F.col("words").rlike("[A-Za-z0-9_]")).alias("blank"),
+        F.sum("size").cast("long").alias("chars"),
+        F.count_if("blank").alias("blank"),
     )
 
 

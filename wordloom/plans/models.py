@@ -1,75 +1,91 @@
 """Learned models of the input lines: word vectors, key topics, key clusters, word forecasts.
 
 Features are built with Spark aggregations (counts per key and word), so a
-hot key adds rows to a shuffle rather than a long list to one task; models
-are fitted with Spark MLlib.
+hot key adds rows to a shuffle rather than a long list to one task; topics
+and clusters are fitted with Spark MLlib.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import IDF, Normalizer, Word2Vec
+from pyspark.ml.feature import IDF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wordloom.functions import decode_utf8, word_tokens
 from wordloom.operators.counts import count_by
 from wordloom.plans.words import line_words, lines
-from wordloom.session import checkpoint_root
+from wordloom.session import checkpoint_root, new_work_dir
 
 VECTOR_SIZE = 50
-MIN_WORD_COUNT = 5
-VOCABULARY = 1 << 18  # the most frequent words form the topic and cluster vocabulary
+REACH = 5  # words this near to each other count as neighbours
+PLACES = 1 << 18  # size of the hashed word-count vectors of topics and clusters
 TOPICS = 8
 CLUSTERS = 8
 SEED = 7
 
 
-def word_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """A dense vector per word (seen at least five times) from the words around it, by Word2Vec."""
-    t = F.filter(word_tokens("value"), lambda x: x != "")
-    docs = lines(spark, folder, "value").select(t.alias("tokens")).where(F.size("tokens") > 0)
-    model = Word2Vec(
-        vectorSize=VECTOR_SIZE, minCount=MIN_WORD_COUNT, inputCol="tokens", outputCol="v", seed=SEED,
-        numPartitions=max(1, spark.sparkContext.defaultParallelism // 2), maxIter=1,
-    ).fit(docs)
-    vectors = model.getVectors()
-    return vectors.select("word", vector_to_array("vector").alias("vector"))
+def word_vectors(tokens: DataFrame, size: int = VECTOR_SIZE, reach: int = REACH) -> DataFrame:
+    """A dense vector for every word in the ``tokens`` arrays, from the words up to ``reach`` places away.
 
+    Each neighbour counts by how much more often it stands near the word than
+    chance would have it (positive pointwise mutual information).  The wide
+    rows of these weights are folded into ``size`` numbers by random signs
+    taken from the neighbour's hash, which keeps angles between words roughly
+    as they are.  A word without such neighbours gets zeros.
+    """
+    n = F.size("tokens")
+
+    def pairs(distance: int):
+        length = F.greatest(n - distance, F.lit(0))
+        return F.zip_with(F.slice("tokens", 1, length), F.slice("tokens", distance + 1, length), lambda a, b: F.struct(a.alias("word"), b.alias("near")))
+
+    alone = F.transform("tokens", lambda a: F.struct(a.alias("word"), F.lit(None).cast("string").alias("near")))
+    found = tokens.where(n > 0).select(F.inline(F.concat(alone, *(pairs(d) for d in range(1, reach + 1)))))
+    checkpoint_root(tokens.sparkSession)
+    counted = count_by(found, "word", "near", name="n").checkpoint()
+
+    both = counted.where(F.col("near").isNotNull())
+    both = both.unionByName(both.select(F.col("near").alias("word"), F.col("word").alias("near"), "n"))
+    both = both.groupBy("word", "near").agg(F.sum("n").alias("n"))
+    totals = both.groupBy("word").agg(F.sum("n").alias("total"))
+    everything = totals.agg(F.sum("total").cast("double")).scalar()
+    weighed = both.join(totals, "word").join(totals.select(F.col("word").alias("near"), F.col("total").alias("near_total")), "near")
+    weight = F.greatest(F.log(F.col("n") / F.col("total") * everything / F.col("near_total")), F.lit(0.0))
+    weighed = weighed.select("word", weight.alias("weight"), F.xxhash64("near").alias("signs"))
+    every = counted.where(F.col("near").isNull()).select("word", F.lit(0.0).alias("weight"), F.lit(0).cast("long").alias("signs"))
+    sign = [F.when(F.getbit("signs", F.lit(i)) == 1, F.col("weight")).otherwise(-F.col("weight")) for i in range(size)]
+    return weighed.unionByName(every).groupBy("word").agg(F.array(*(F.sum(x) for x in sign)).alias("vector"))
 
-def _sparse(size: int):
-    @F.udf(VectorUDT())
-    def build(entries):
-        pairs = sorted((int(e["idx"]), float(e["n"])) for e in entries)
-        return SparseVector(size, [p[0] for p in pairs], [p[1] for p in pairs])
 
-    return build
+def word_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A dense vector per word from the words around it in input lines."""
+    t = F.filter(word_tokens("value"), lambda x: x != "")
+    return word_vectors(lines(spark, folder, "value").select(t.alias("tokens")))
 
 
-def key_term_vectors(spark: SparkSession, folder: str, vocabulary: int = VOCABULARY) -> DataFrame:
-    """(key, features): each non-null key's word counts as a sparse vector over the vocabulary.
+def key_term_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """(key, features): each non-null key's word counts as a sparse vector.
 
-    Counts come from a (key, word) aggregation; the vocabulary is the most
-    frequent words, at most ``vocabulary`` of them, numbered by rank.  A key
-    row holds at most one entry per vocabulary word.
+    A word's place in the vector is its hash, so every word counts and no
+    vocabulary has to be ranked; few words share a place.  A key's row holds
+    at most one entry per place.
     """
     toks = line_words(spark, folder, "key").where(F.col("key").isNotNull() & (F.col("word") != ""))
-    # The (key, word) counts feed both the vocabulary and the vectors; writing them once to the
-    # shared checkpoint folder keeps the log from being tokenized twice.
-    checkpoint_root(spark)
-    kw = count_by(toks.select(decode_utf8("key").alias("key"), "word"), "key", "word", name="n").checkpoint()
-    totals = kw.groupBy("word").agg(F.sum("n").alias("total"))
-    vocab = totals.orderBy(F.col("total").desc(), F.col("word")).limit(vocabulary)
-    vocab = vocab.select("word", (F.row_number().over(Window.orderBy(F.col("total").desc(), F.col("word"))) - 1).alias("idx"))
-    size = vocab.count()
-    # The vocabulary has at most ``vocabulary`` rows, but words have no length bound, so the join is
-    # left to adaptive execution, which broadcasts it only when its measured size is small.
-    entries = kw.join(vocab, "word").groupBy("key").agg(
-        F.collect_list(F.struct("idx", "n")).alias("entries")
+    place = F.pmod(F.xxhash64("word"), F.lit(PLACES)).cast("int")
+    counts = count_by(toks.select(decode_utf8("key").alias("key"), place.alias("place")), "key", "place", name="n")
+    entries = counts.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("place", F.col("n").cast("double").alias("n")))).alias("e"))
+    sparse = F.struct(
+        F.lit(0).cast("tinyint").alias("type"), F.lit(PLACES).alias("size"),
+        F.col("e.place").alias("indices"), F.col("e.n").alias("values"),
     )
-    return entries.select("key", _sparse(max(size, 1))("entries").alias("features"))
+    # Stored in the layout of ML vectors and read back as such, which needs no Python code per row.
+    path = f"{new_work_dir(spark, 'key-vectors')}/vectors"
+    entries.select("key", sparse.alias("features")).write.parquet(path)
+    return spark.read.schema(T.StructType([T.StructField("key", T.StringType()), T.StructField("features", VectorUDT())])).parquet(path)
 
 
 def key_topic_model(spark: SparkSession, folder: str) -> DataFrame:

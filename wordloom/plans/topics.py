@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions import case_tokens, decode_utf8, is_utf8, lowercase
 from wordloom.operators.counts import count_by, count_by_key
-from wordloom.operators.ordered import prefix_max_before, previous_row, running_sum
+from wordloom.operators.ordered import prefix_max_before
 from wordloom.plans import duck
 from wordloom.plans.words import lines
 from wordloom.session import new_work_dir
@@ -115,11 +115,12 @@ WHERE value IS NULL OR try(decode(value)) IS NULL OR (key IS NOT NULL AND try(de
 
 def records_per_partition_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Per partition and UTC hour: records, value bytes and null values."""
-    recs = lines(spark, folder, "timestamp", "value")
+    sized = read_table(spark, folder, "line_records").withColumn("size", F.octet_length("value"))
+    recs = unique_records(sized, ["timestamp", "size"])
     return recs.groupBy("partition", F.date_trunc("hour", "timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("long").alias("value_bytes"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.sum(F.coalesce("size", F.lit(0))).cast("long").alias("value_bytes"),
+        F.count_if(F.col("size").isNull()).alias("null_values"),
     )
 
 
@@ -132,8 +133,9 @@ FROM {duck.distinct_lines()} GROUP BY 1, 2
 
 def count_by_record_key(spark: SparkSession, folder: str) -> DataFrame:
     """Exact number of records per decoded key, ignoring null keys and null values."""
-    recs = lines(spark, folder, "key", "value").select(decode_utf8("key").alias("key"), "value")
-    return count_by_key(recs)
+    flagged = read_table(spark, folder, "line_records").withColumn("filled", F.when(F.col("value").isNotNull(), True))
+    recs = unique_records(flagged, ["key", "filled"]).select(decode_utf8("key").alias("key"), "filled")
+    return count_by_key(recs, value="filled")
 
 
 COUNT_BY_RECORD_KEY_SQL = f"""
@@ -233,32 +235,26 @@ SELECT h.key, h.hour, h.records, s.mean, s.stddev FROM h JOIN s ON h.key = s.key
 def key_activity_sessions(spark: SparkSession, folder: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Activity sessions per key: runs of records with no gap over thirty minutes.
 
-    A record opens a session when it comes more than the gap after the
-    key's previous record; session numbers are a running count of those
-    openings.  Both steps work on hour-wide chunks of event time, so a hot
-    key is spread over as many tasks as it has active hours.  A session
-    ends ``gap`` after its last record.
+    Records of a key in one slice of time as long as the gap are never apart
+    by more than it, so slices are summed up first and only neighbouring
+    slices are compared.  A key has one row per active slice there, however
+    many records it holds.  A session ends ``gap`` after its last record.
     """
     gap_us = gap_minutes * 60 * 1_000_000
     recs = lines(spark, folder, "timestamp", "key").where(F.col("key").isNotNull())
-    recs = recs.select(
-        decode_utf8("key").alias("key"), "timestamp", "topic", "partition", "offset", F.unix_micros("timestamp").alias("__t")
+    slices = recs.groupBy(decode_utf8("key").alias("key"), F.floor(F.unix_micros("timestamp") / gap_us).alias("slice")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("records")
     )
-    # Records of a key at the same instant are ordered by record id, so both steps see one order.
-    order = ["__t", "topic", "partition", "offset"]
-    hour = F.floor(F.col("__t") / F.lit(3600 * 1_000_000)).cast("long")
-    prev = previous_row(recs, ["key"], order, ["__t"], chunk=hour)
-    opens = prev.withColumn(
-        "__open", (F.col("prev___t").isNull() | (F.col("__t") - F.col("prev___t") > gap_us)).cast("long")
-    )
-    numbered = running_sum(opens, ["key"], order, "__open", "__session", chunk=hour)
-    sessions = numbered.groupBy("key", "__session").agg(
-        F.min("timestamp").alias("session_start"), F.max("timestamp").alias("__last"), F.count(F.lit(1)).alias("records")
+    in_order = Window.partitionBy("key").orderBy("slice")
+    idle_us = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    opened = slices.withColumn("opens", F.coalesce((idle_us > gap_us).cast("long"), F.lit(0)))
+    sessions = opened.withColumn("session", F.sum("opens").over(in_order)).groupBy("key", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("last"), F.sum("records").alias("records")
     )
     return sessions.select(
         "key",
         "session_start",
-        (F.col("__last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
+        (F.col("last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
         "records",
     )
 
