@@ -6,6 +6,7 @@ import os
 import time
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from wordloom.functions import decode_long, decode_utf8
@@ -177,3 +178,24 @@ def test_per_record_updates_across_snapshots(spark, scratch, monkeypatch):
     per = _updates(spark, os.path.join(work, "count_updates_per_record"))
     assert sorted((w, c) for _, w, c in per) == sorted([("a", i) for i in range(1, 13)] + [("b", i) for i in range(1, 7)])
     assert os.path.isdir(os.path.join(work, "count_updates_snapshots", "upto=4"))
+
+
+@pytest.mark.parametrize("start", [jobs.start_pipe, jobs.start_line_split, jobs.start_dedup])
+def test_resumed_copies_repeat_no_record(spark, scratch, start):
+    topic, out, checkpoint = (os.path.join(scratch, n) for n in ("topic", "out", "ck"))
+    off = _write_batch(spark, topic, 0, ["one", "two"], 0)
+    start(jobs.topic_stream(spark, topic), out, checkpoint).awaitTermination()
+    _write_batch(spark, topic, 1, ["two", "three"], off - 1)  # offset 1 is delivered again
+    start(jobs.topic_stream(spark, topic), out, checkpoint).awaitTermination()
+    got = spark.read.parquet(out).select("offset", decode_utf8("value").alias("v")).collect()
+    assert sorted(map(tuple, got)) == [(0, "one"), (1, "two"), (2, "three")]
+
+
+def test_resumed_windows_keep_their_counts(spark, scratch):
+    topic, out, checkpoint = (os.path.join(scratch, n) for n in ("topic", "out", "ck"))
+    off = _write_batch(spark, topic, 0, ["a", "a b"], 0)
+    jobs.start_windowed_count(jobs.topic_stream(spark, topic), out, checkpoint).awaitTermination()
+    _write_batch(spark, topic, 1, ["a b", "a"], off - 1, minutes=1)  # offset 1 is delivered again
+    jobs.start_windowed_count(jobs.topic_stream(spark, topic), out, checkpoint).awaitTermination()
+    got = jobs.windowed_counts_table(spark, out).select("word", "count").collect()
+    assert sorted(map(tuple, got)) == [("a", 3), ("b", 1)]
