@@ -64,3 +64,23 @@ def test_few_documents_are_judged(spark, documents):
     docs = documents([(1, prose(random.Random(1), 60)), (2, "x")])
     out = judge(docs.select("doc_id", "lang", "source", statistics(F.col("text")).alias("s")).select("*", "s.*")).orderBy("doc_id").collect()
     assert [(r.base_failed, r.kept) for r in out] == [(False, True), (True, False)]
+
+
+def test_small_sources_do_not_set_their_own_norm(documents):
+    rnd = random.Random(3)
+    junk = lambda: " ".join(rnd.choice(["<b>", "##", "$%", "ok", "no"]) + str(rnd.randrange(10**6)) for _ in range(90))
+    clean = [(i, prose(rnd, rnd.randrange(60, 400)), "en", "large") for i in range(400)]
+    few = [(1000, junk(), "en", "lone"), *((i, junk(), "en", "mostly junk") for i in range(1001, 1007)), (1007, prose(rnd, 90), "en", "mostly junk")]
+    assert {r.doc_id for r in keep_good(documents(clean + few)).collect()} == {r[0] for r in clean} | {1007}
+
+
+def test_norm_moves_steadily_with_the_size_of_a_source(spark):
+    rnd = np.random.default_rng(5)
+    large = [("en", "large", *map(float, x)) for x in rnd.normal(0, 1, (2000, 4))]
+    means = []
+    for n in (1, 199, 200, 201, 2000):
+        small = [("en", "small", *map(float, x)) for x in np.random.default_rng(6).normal(2, 0.1, (n, 4))]
+        rows = spark.createDataFrame(large + small, "lang string, source string, x0 double, x1 double, x2 double, x3 double")
+        means.append(quality_rules.source_norms(rows).where("source = 'small'").collect()[0].m0)
+    assert means == sorted(means) and means[3] - means[1] < 0.02
+    assert means[0] < 0.1 and means[-1] > 1.7

@@ -3,8 +3,10 @@
 Each text is described by a vector of transformed statistics.  Per language
 and source, the minimum covariance determinant method finds the mean and
 covariance of the tightest part of the vectors, so that bad texts do not
-widen the norm they are judged by.  Texts whose Mahalanobis distance from it
-is extreme are rejected.  Everything runs as DataFrame expressions.
+widen the norm they are judged by.  The fewer vectors a source has, the more
+its norm is drawn towards that of its language.  Texts whose Mahalanobis
+distance from it is extreme are rejected.  Everything runs as DataFrame
+expressions.
 """
 
 from __future__ import annotations
@@ -28,9 +30,10 @@ WIDEN = 1.487
 LEAST_SPREAD = (0.08, 0.05, 0.20, 0.15)
 #: Squared distance above which a text is rejected; normal vectors pass it once in over a million times.
 CUTOFF = 36.0
-#: A source with fewer distinct vectors is judged by its language as a whole.
-LEAST_VECTORS = 200
+#: Distinct vectors with which a source's own fit counts as much in its norm as that of its language.
+EVEN_VECTORS = 200
 DIMS = range(len(LEAST_SPREAD))
+MOMENTS = [*(f"m{i}" for i in DIMS), *(f"c{i}{j}" for j in DIMS for i in range(j + 1))]
 
 
 def _repeat_words(words: Column) -> Column:
@@ -109,7 +112,7 @@ def _distance() -> Column:
 
 
 def norms(vectors: DataFrame) -> DataFrame:
-    """Mean m<i> and Cholesky factor l<i><j> of the core of the vectors (norm, x0, x1, ...) of each norm."""
+    """Mean m<i>, covariance c<i><j> and its Cholesky factor l<i><j> of the core of the vectors (norm, x0, x1, ...) of each norm."""
     scale = lambda i: F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(LEAST_SPREAD[i]))
     fits = vectors.groupBy("norm").agg(*(F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75]).alias(f"q{i}") for i in DIMS))
     diagonal = {f"l{i}{j}": scale(i) if i == j else F.lit(0.0) for i in DIMS for j in range(i + 1)}
@@ -120,10 +123,27 @@ def norms(vectors: DataFrame) -> DataFrame:
         core = placed.join(edges, "norm").where("d <= edge").groupBy("norm")
         spread = lambda i, j: F.covar_pop(f"x{i}", f"x{j}") * WIDEN + (LEAST_SPREAD[i] ** 2 if i == j else 0.0)
         fits = core.agg(*(F.avg(f"x{i}").alias(f"m{i}") for i in DIMS), *(spread(i, j).alias(f"c{i}{j}") for j in DIMS for i in range(j + 1)))
-        fits = _factor(fits).drop(*(f"c{i}{j}" for j in DIMS for i in range(j + 1))).checkpoint()
+        fits = _factor(fits).checkpoint()
     return fits
 
 
+def source_norms(vectors: DataFrame) -> DataFrame:
+    """Norm of each language and source of the distinct vectors (lang, source, x0, x1, ...).
+
+    Mean and covariance are averages of those of the source and those of its
+    whole language.  The source's weight grows steadily with its number of
+    vectors, so a few bad texts cannot set the norm they are judged by.
+    """
+    places = [f"x{i}" for i in DIMS]
+    own, whole = F.to_json(F.struct("lang", "source")).alias("norm"), F.to_json(F.struct("lang")).alias("norm")
+    fits = norms(vectors.select(own, *places).unionByName(vectors.select(whole, *places).distinct()).checkpoint()).select("norm", *MOMENTS)
+    groups = vectors.groupBy("lang", "source").agg((F.count("*") / (F.count("*") + EVEN_VECTORS)).alias("weight"))
+    both = groups.withColumn("norm", own).join(fits, "norm").drop("norm").withColumn("norm", whole)
+    both = both.join(fits.select("norm", *(F.col(c).alias(f"whole_{c}") for c in MOMENTS)), "norm")
+    blend = lambda c: F.col("weight") * F.col(c) + (1 - F.col("weight")) * F.col(f"whole_{c}")
+    return _factor(both.select("lang", "source", *(blend(c).alias(c) for c in MOMENTS))).drop(*MOMENTS[len(DIMS) :]).checkpoint()
+
+
 def judge(described: DataFrame, lang: str = "lang", source: str = "source", min_words: int = 50, repeat_percent: int = 50, cutoff: float = CUTOFF) -> DataFrame:
     """Add base_failed, distance and kept to rows that hold the STATISTICS as columns.
 
@@ -141,10 +161,7 @@ def judge(described: DataFrame, lang: str = "lang", source: str = "source", min_
     name = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     rows = carry(described, failed=failed, lang=name(lang), source=name(source), **{f"x{i}": x for i, x in enumerate(_vector(s))})
     vectors = rows.where("NOT failed").select("lang", "source", *(f"x{i}" for i in DIMS)).distinct()
-    own = F.when(F.col("n") >= LEAST_VECTORS, F.struct("lang", "source")).otherwise(F.struct("lang", F.lit(None).cast("string").alias("source")))
-    groups = vectors.groupBy("lang", "source").agg(F.count("*").alias("n")).select("lang", "source", F.to_json(own).alias("norm")).checkpoint()
-    fitted = norms(vectors.join(groups, ["lang", "source"]).select("norm", *(f"x{i}" for i in DIMS)).checkpoint())
-    placed = rows.join(groups.join(fitted, "norm").drop("norm"), ["lang", "source"], "left")
+    placed = rows.join(source_norms(vectors.checkpoint()), ["lang", "source"], "left")
     distance = F.when(~F.col("failed"), _distance())
     placed = placed.select("row", "failed", distance.alias("distance"))
     return restore(placed, base_failed=F.col("failed"), distance=F.col("distance"), kept=~F.col("failed") & (F.col("distance") <= cutoff))
