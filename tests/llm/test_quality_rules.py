@@ -84,3 +84,15 @@ def test_norm_moves_steadily_with_the_size_of_a_source(spark):
         means.append(quality_rules.source_norms(rows).where("source = 'small'").collect()[0].m0)
     assert means == sorted(means) and means[3] - means[1] < 0.02
     assert means[0] < 0.1 and means[-1] > 1.7
+
+
+def test_core_has_settled(spark):
+    rnd = np.random.default_rng(8)
+    x = np.concatenate([rnd.normal(0, 1, (1500, 4)) * [3, 1, 1, 1], rnd.normal([2.5, 2, 0, 0], 0.8, (1500, 4))])
+    rows = spark.createDataFrame([("n", *map(float, v)) for v in x], "norm string, x0 double, x1 double, x2 double, x3 double")
+    fit = quality_rules.norms(rows).collect()[0]
+    factor = np.array([[fit[f"l{i}{j}"] if j <= i else 0.0 for j in range(4)] for i in range(4)])
+    distance = (np.linalg.solve(factor, (x - [fit[f"m{i}"] for i in range(4)]).T) ** 2).sum(axis=0)
+    core = x[distance <= np.quantile(distance, quality_rules.CORE, method="inverted_cdf")]
+    again = np.cov(core.T, bias=True) * quality_rules.WIDEN + np.diag(np.square(quality_rules.LEAST_SPREAD))
+    assert np.linalg.slogdet(again)[1] > 2 * np.log(np.diag(factor)).sum() - 1e-6

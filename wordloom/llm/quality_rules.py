@@ -21,8 +21,8 @@ from wordloom.session import checkpoint_root
 
 SPACE = r"[ \t-\r]+"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
-#: Share of vectors that the norm is fitted to, and times that this part is chosen anew.
-CORE, STEPS = 0.75, 4
+#: Share of vectors that the norm is fitted to, and times that this part may be chosen anew before it must have settled.
+CORE, MOST_STEPS = 0.75, 200
 #: Covariance of the core of a four-dimensional normal distribution is too small by this factor:
 #: CORE / P(chi-square with 6 degrees of freedom <= its 75 % point with 4).
 WIDEN = 1.487
@@ -32,6 +32,8 @@ LEAST_SPREAD = (0.08, 0.05, 0.20, 0.15)
 CUTOFF = 36.0
 #: Distinct vectors with which a source's own fit counts as much in its norm as that of its language.
 EVEN_VECTORS = 200
+#: Falls of a determinant's logarithm that may come from rounding alone.
+ROUNDING = 1e-9
 DIMS = range(len(LEAST_SPREAD))
 MOMENTS = [*(f"m{i}" for i in DIMS), *(f"c{i}{j}" for j in DIMS for i in range(j + 1))]
 
@@ -112,19 +114,31 @@ def _distance() -> Column:
 
 
 def norms(vectors: DataFrame) -> DataFrame:
-    """Mean m<i>, covariance c<i><j> and its Cholesky factor l<i><j> of the core of the vectors (norm, x0, x1, ...) of each norm."""
+    """Mean m<i>, covariance c<i><j> and its Cholesky factor l<i><j> of the core of the vectors (norm, x0, x1, ...) of each norm.
+
+    The core is chosen anew until the determinant of its covariance falls no
+    more; norms that have settled take no part in further steps.
+    """
     scale = lambda i: F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(LEAST_SPREAD[i]))
     fits = vectors.groupBy("norm").agg(*(F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75]).alias(f"q{i}") for i in DIMS))
     diagonal = {f"l{i}{j}": scale(i) if i == j else F.lit(0.0) for i in DIMS for j in range(i + 1)}
-    fits = fits.select("norm", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in DIMS), *(c.alias(n) for n, c in diagonal.items()))
-    for _ in range(STEPS):
-        placed = vectors.join(fits, "norm").select("norm", *(f"x{i}" for i in DIMS), _distance().alias("d"))
+    moving = fits.select("norm", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in DIMS), *(c.alias(n) for n, c in diagonal.items()), F.lit(float("inf")).alias("size"))
+    spread = lambda i, j: F.covar_pop(f"x{i}", f"x{j}") * WIDEN + (LEAST_SPREAD[i] ** 2 if i == j else 0.0)
+    moments = [*(F.avg(f"x{i}") for i in DIMS), *(spread(i, j) for j in DIMS for i in range(j + 1))]
+    settled = None
+    for _ in range(MOST_STEPS):
+        placed = vectors.join(moving, "norm").select("norm", "size", *(f"x{i}" for i in DIMS), _distance().alias("d"))
         edges = placed.groupBy("norm").agg(F.percentile_approx("d", CORE).alias("edge"))
         core = placed.join(edges, "norm").where("d <= edge").groupBy("norm")
-        spread = lambda i, j: F.covar_pop(f"x{i}", f"x{j}") * WIDEN + (LEAST_SPREAD[i] ** 2 if i == j else 0.0)
-        fits = core.agg(*(F.avg(f"x{i}").alias(f"m{i}") for i in DIMS), *(spread(i, j).alias(f"c{i}{j}") for j in DIMS for i in range(j + 1)))
-        fits = _factor(fits).checkpoint()
-    return fits
+        fits = _factor(core.agg(F.first("size").alias("before"), *(c.alias(n) for n, c in zip(MOMENTS, moments))))
+        fits = fits.withColumn("size", _total([F.log(f"l{i}{i}") for i in DIMS])).checkpoint()
+        falls = F.col("size") < F.col("before") - ROUNDING
+        done = fits.where(~falls).drop("before", "size")
+        settled = done if settled is None else settled.unionByName(done).checkpoint()
+        moving = fits.where(falls).drop("before", *MOMENTS[len(DIMS) :])
+        if moving.isEmpty():
+            return settled
+    raise RuntimeError(f"the core of {moving.count()} norms has not settled in {MOST_STEPS} steps")
 
 
 def source_norms(vectors: DataFrame) -> DataFrame:
