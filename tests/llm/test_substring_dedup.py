@@ -28,7 +28,7 @@ def test_merged_transforms_find_all_repeats(shard_bytes):
             assert [x.tolist() for x in repeated_starts(texts, length, stride, shard_bytes)] == starts(texts, length)
 
 
-@pytest.mark.parametrize("merge_bytes", [1, 1 << 20])
+@pytest.mark.parametrize("merge_bytes", [1, 3000, 1 << 20])
 def test_equals_plain_index(documents, merge_bytes, monkeypatch):
     monkeypatch.setattr(substring_dedup, "MERGE_BYTES", merge_bytes)
     rnd = random.Random(merge_bytes)
@@ -50,5 +50,32 @@ def test_equals_plain_index(documents, merge_bytes, monkeypatch):
     assert sorted(map(repr, ((r.doc_id, r.n_bytes, len(r.spans), bytes(r.kept)) for r in out))) == sorted(map(repr, expected))
 
 
+def test_no_task_holds_all_regions_of_a_frequent_anchor(documents, monkeypatch):
+    limit, merged = 8000, substring_dedup.shared_ranges
+
+    def watched(windows):
+        run = merged(windows)
+
+        def watch(batches):
+            held = Counter()
+            for batch in batches:
+                for anchor, piece in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+                    held[anchor] += len(piece)
+                    assert held[anchor] <= limit
+                yield from run(iter([batch]))
+
+        return watch
+
+    monkeypatch.setattr(substring_dedup, "MERGE_BYTES", limit)
+    monkeypatch.setattr(substring_dedup, "shared_ranges", watched)
+    rnd = random.Random(9)
+    text = lambda n: "".join(rnd.choice("abcdefghij") for _ in range(n))
+    passage, tails = text(300), ["%02d" % i + text(400) for i in range(60)]
+    out = without_repeated_bytes(documents([passage + t for t in tails])).orderBy("doc_id").collect()
+    texts = [(passage + t).encode() for t in tails]
+    for r, t, at in zip(out, texts, starts(texts, 200)):
+        assert bytes(r.kept) == t[at[-1] + 200 :]
+
+
 def test_empty_table(documents):
     assert without_repeated_bytes(documents([])).count() == 0

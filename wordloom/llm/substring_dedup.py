@@ -4,6 +4,8 @@ Anchors find the regions of text that may hold repeats.  A region found at
 several places is a repeat as a whole.  Where an anchor stands in differing
 regions, one copy of each goes to the task of that anchor, which merges
 Burrows-Wheeler transforms of its regions to find the strings they share.
+Anchors with more regions than a task can hold have every window of them
+counted by its hash instead, which any number of tasks can share.
 """
 
 from __future__ import annotations
@@ -12,16 +14,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.llm.bwt import repeated_starts
-from wordloom.llm.repeats import Windows, key_columns, single_bytes
+from wordloom.llm.repeats import Windows, grams, key_columns, single_bytes
 from wordloom.llm.rows import carry, freed_shuffles, restore
 from wordloom.session import checkpoint_root
 
 LENGTH, ANCHOR, STRIDE = 200, 32, 50
-#: Bytes of regions whose transforms are merged at once (more only for a single anchor), and bytes of a shard.
+#: Bytes of regions from which on transforms are merged, also the most that a single anchor may add, and bytes of a shard.
 MERGE_BYTES, SHARD_BYTES = 2 << 20, 256 << 10
 PIECES = "array<struct<anchor:bigint,region:bigint,piece:binary>>"
 RANGE = "anchor long, region long, first int, last int"
@@ -76,6 +78,19 @@ def shared_ranges(windows: Windows):
     return run
 
 
+def counted_ranges(windows: Windows, pieces: DataFrame) -> DataFrame:
+    """The same ranges as ``shared_ranges`` finds, by counting the hashes of all windows."""
+
+    def hashes(pieces: pa.Array) -> pa.Array:
+        return pa.array([grams(windows.read(p)[1], windows.length).view(np.int64) for p in pieces.to_pylist()], pa.list_(pa.int64()))
+
+    single = pieces.select("anchor", "region", F.posexplode(F.arrow_udf(hashes, "array<bigint>")("piece")).alias("at", "window")).checkpoint()
+    again = single.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+    run = F.col("at") - F.row_number().over(Window.partitionBy("anchor", "region").orderBy("at"))
+    runs = single.join(again, "window", "left_semi").select("anchor", "region", "at", run.alias("run")).groupBy("anchor", "region", "run")
+    return runs.agg(F.min("at").alias("first"), F.max("at").alias("last")).drop("run").checkpoint()
+
+
 def remove_ranges(windows: Windows, text: Column, marks: Column) -> Column:
     """Struct of the byte count, the maximal removed spans [first, last), and the bytes left."""
 
@@ -119,16 +134,22 @@ def without_repeated_bytes(docs: DataFrame, length: int = LENGTH, anchor: int =
         windows = Windows(single_bytes, length, anchor)
         rows = docs.select(*(c.alias(n) for n, c in key_columns(doc_id, text).items()))
         found = rows.select("doc", "digest", F.inline(windows.text_regions(F.col("text"))))
-        again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-        found = found.join(again, "anchor", "left_semi").checkpoint()
+        crowded = F.col("n") * (2 * length - anchor) > MERGE_BYTES  # no region is longer
+        again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", crowded.alias("crowded"))
+        found = found.join(again, "anchor").checkpoint()
 
-        regions = found.groupBy("anchor", "region").agg(F.count("*").alias("n"), F.min(F.struct("doc", "digest")).alias("at"))
+        regions = found.groupBy("anchor", "region", "crowded").agg(F.count("*").alias("n"), F.min(F.struct("doc", "digest")).alias("at"))
         differing = regions.groupBy("anchor").agg(F.min("region").alias("a"), F.max("region").alias("b")).where("a < b").select("anchor")
-        open_regions = regions.join(differing, "anchor", "left_semi").select("at.doc", "at.digest", "region")
-        wanted = open_regions.groupBy("doc", "digest").agg(F.collect_set("region").alias("wanted"))
-        pieces = rows.join(wanted, ["doc", "digest"]).select(F.inline(region_pieces(windows, F.col("text"), F.col("wanted"))))
+
+        def pieces(of: DataFrame) -> DataFrame:
+            open_regions = of.join(differing, "anchor", "left_semi").select("at.doc", "at.digest", "region")
+            wanted = open_regions.groupBy("doc", "digest").agg(F.collect_set("region").alias("wanted"))
+            return rows.join(wanted, ["doc", "digest"]).select(F.inline(region_pieces(windows, F.col("text"), F.col("wanted"))))
+
         parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        shared = pieces.repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(shared_ranges(windows), RANGE)
+        shared = pieces(regions.where("NOT crowded")).repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(shared_ranges(windows), RANGE)
+        if not found.where("crowded").isEmpty():
+            shared = shared.unionByName(counted_ranges(windows, pieces(regions.where("crowded"))))
 
         whole = regions.where("n > 1").select("anchor", "region", F.lit(0).alias("first"), F.lit(WHOLE).alias("last"))
         ranges = whole.unionByName(shared.join(regions.where("n = 1").select("anchor", "region"), ["anchor", "region"]))
