@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wordloom.llm.benchmark_overlap import with_benchmark_overlap
 from wordloom.llm.byte_pairs import byte_pair_round_trip
 from wordloom.llm.chat_format import conversations_from_turns, format_chats, read_masked, read_turns
+from wordloom.llm.fill_in_middle import restored, with_middles_last
 from wordloom.llm.fingerprint_groups import document_groups
 from wordloom.llm.line_spread import without_boilerplate
 from wordloom.llm.passage_dedup import without_repeated_passages
@@ -116,3 +117,11 @@ def documents_without_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFr
     out = without_repeated_bytes(table(spark, sf_dir, "documents").select("doc_id", "text"))
     n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
     return out.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_middles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document cut for fill-in-the-middle training, with digests of the output and of the text restored from it."""
+    cut = with_middles_last(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    back = F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256")
+    output = F.sha2("output", 256).alias("output_sha256")
+    return cut.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", output, back)
