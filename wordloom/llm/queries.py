@@ -15,6 +15,7 @@ from wordloom.llm.fingerprint_groups import document_groups
 from wordloom.llm.line_spread import without_boilerplate
 from wordloom.llm.passage_dedup import without_repeated_passages
 from wordloom.llm.quality_rules import judge, statistics
+from wordloom.llm.set_join import similarity_classes
 from wordloom.llm.substring_dedup import without_repeated_bytes
 from wordloom.llm.token_counts import with_token_counts
 from wordloom.llm.url_rules import Rule, judge_urls
@@ -125,3 +126,8 @@ def document_middles(spark: SparkSession, sf_dir: str) -> DataFrame:
     back = F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256")
     output = F.sha2("output", 256).alias("output_sha256")
     return cut.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", output, back)
+
+
+def document_similarity_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Class of every document among those that share four fifths of their five-word shingles."""
+    return similarity_classes(table(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id")

@@ -11,6 +11,10 @@ a similar pair has one of these signatures in common.
 Subsets without elements say nothing and are left out.  A set counts as many
 levels as it needs without the ones where that can happen; if it has too few,
 it also lists single elements, as many as any similar set must share.
+
+Sets that share a signature need not be similar.  Parity bits tell most of
+those apart: every element flips one bit of a row of bits, so two sets differ
+in at least as many elements as their rows differ in bits.
 """
 
 from __future__ import annotations
@@ -20,13 +24,15 @@ from functools import lru_cache
 import numpy as np
 import xxhash
 
-from wordloom.llm.repeats import BASE, grams, mixed
+from wordloom.llm.repeats import BASE, MASK, grams, mixed
 
 PARTS = 3
 #: Largest size of a band over its smallest: wider bands need more levels, narrower ones make more sets belong to two.
 BAND = 1.5
 #: Levels of a band beyond those needed if none had empty parts.
 SPARE = 0.15
+#: Longs of parity bits of a set.
+PARITY_LONGS = 16
 #: ASCII letters lower-cased.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -45,6 +51,13 @@ def most_different(a: int, b: int, percent: int) -> int:
     return (a + b) * (100 - percent) // (100 + percent)
 
 
+def parities(elements: np.ndarray) -> np.ndarray:
+    """Parity bits of a set, as longs."""
+    places = (mixed(elements + np.uint64(BASE)) >> np.uint64(32)) % np.uint64(64 * PARITY_LONGS)
+    odd = np.bincount(places.astype(np.int64), minlength=64 * PARITY_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
+
+
 @lru_cache
 def band_edges(upto: int) -> tuple[int, ...]:
     """First size of each band, up to the one after ``upto``."""
@@ -66,16 +79,16 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
         last = edges[band + 1] - 1
         levels = int((most_different(last, last, percent) // 2 + 1) * (1 + SPARE)) + 1
         needed = most_different(size, min(last, largest), percent) // 2 + 1
-        out.append(_band_signatures(elements, np.uint64(band + 1), levels, needed))
+        out.append(_band_signatures(elements, band + 1, levels, needed))
         if len(out[-1]) == 0 or out[-1][0] == 0:  # too few levels
             shared = -(-size * percent // 100)
             out[-1] = np.append(out[-1][1:], mixed(elements[: size - shared + 1] + np.uint64(band + 1)))
     return np.unique(np.concatenate(out))
 
 
-def _band_signatures(elements: np.ndarray, band: np.uint64, levels: int, needed: int) -> np.ndarray:
+def _band_signatures(elements: np.ndarray, band: int, levels: int, needed: int) -> np.ndarray:
     """Hashes of all non-empty subsets in the first levels; led by a zero if fewer than ``needed`` levels are certain."""
-    spread = mixed(elements + band * np.uint64(BASE))
+    spread = mixed(elements + np.uint64(band * BASE & MASK))
     cell = ((spread >> np.uint64(32)) * np.uint64(levels * PARTS) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(cell, kind="stable")
     counts = np.bincount(cell, minlength=levels * PARTS)
@@ -87,6 +100,6 @@ def _band_signatures(elements: np.ndarray, band: np.uint64, levels: int, needed:
     used = int(np.searchsorted(certain, needed)) + 1
     subsets = parts.sum(axis=1, dtype=np.uint64)[:, None] - parts  # all parts but one
     full = counts.reshape(levels, PARTS).sum(axis=1)[:, None] > counts.reshape(levels, PARTS)
-    names = np.arange(1, levels * PARTS + 1, dtype=np.uint64).reshape(levels, PARTS) * np.uint64(BASE) + band
+    names = np.arange(1, levels * PARTS + 1, dtype=np.uint64).reshape(levels, PARTS) * np.uint64(BASE) + np.uint64(band)
     found = mixed(subsets + names)[:used][full[:used]]
     return found if used <= levels else np.append(np.uint64(0), found)
