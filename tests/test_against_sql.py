@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same, duck_connection
-from wordloom.plans import changelogs, consumers, ingest, tables, topics, words
+from wordloom.plans import applications, changelogs, consumers, ingest, tables, topics, words
 
 JOBS = [
     (words, "word_count_table", "WORD_COUNT_SQL"),
@@ -53,6 +53,9 @@ JOBS = [
     (ingest, "ingest_daily_volume", "INGEST_DAILY_VOLUME_SQL"),
     (ingest, "word_count_feed", "WORD_COUNT_FEED_SQL"),
     (tables, "count_table_upsert", "COUNT_TABLE_UPSERT_SQL"),
+    (applications, "word_count_topic", "WORD_COUNT_TOPIC_SQL"),
+    (applications, "line_split_topic", "LINE_SPLIT_TOPIC_SQL"),
+    (applications, "application_runs", "APPLICATION_RUNS_SQL"),
 ]
 
 

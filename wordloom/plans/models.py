@@ -92,7 +92,8 @@ def key_topic_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each key's mixture of topics from an LDA model fitted on the keys' word counts."""
     vecs = key_term_vectors(spark, folder).cache()
     k = max(2, min(TOPICS, vecs.count()))
-    model = LDA(k=k, maxIter=20, seed=SEED, optimizer="online", featuresCol="features").fit(vecs)
+    # Every key takes part in every iteration.
+    model = LDA(k=k, maxIter=20, seed=SEED, optimizer="online", subsamplingRate=1.0, featuresCol="features").fit(vecs)
     out = model.transform(vecs).select("key", vector_to_array("topicDistribution").alias("topics"))
     return out.select("key", "topics", F.expr("array_position(topics, array_max(topics)) - 1").cast("int").alias("top_topic"))
 

@@ -15,6 +15,7 @@ from wordloom.plans.ingest import append_ingested, requests
 from wordloom.session import new_work_dir
 from wordloom.sources import COUNT_TOPIC_SCHEMA, ingest_records, read_topic_stream
 from wordloom.streaming import jobs
+from wordloom.streaming.metrics import run_recorded, total_metrics
 
 # Patterns rather than plain names: a stream then reads a table stored as one file or as a folder of files.
 LINES_GLOB = "line_records.parque[t]"
@@ -33,11 +34,10 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
 def peek_token_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Records, tokens and empty tokens that the running word count reports per micro-batch, added up."""
     work = new_work_dir(spark, "token-metrics")
-    q = jobs.start_word_count(jobs.topic_stream(spark, folder, LINES_GLOB), f"{work}/count_updates", f"{work}/checkpoint")
-    q.awaitTermination()
-    seen = [p.observedMetrics["token_metrics"] for p in q.recentProgress if "token_metrics" in p.observedMetrics]
-    names = ["n_records", "n_tokens", "n_empty"]
-    return spark.createDataFrame([tuple(sum(m[n] for m in seen) for n in names)], ", ".join(f"{n} long" for n in names))
+    stream = jobs.topic_stream(spark, folder, LINES_GLOB)
+    start = lambda name: jobs.start_word_count(stream, f"{work}/count_updates", f"{work}/checkpoint", metrics_name=name)
+    run_recorded(spark, start, "token_metrics", f"{work}/metrics")
+    return total_metrics(spark, f"{work}/metrics", ["n_records", "n_tokens", "n_empty"])
 
 
 def _windowed(spark: SparkSession, folder: str, name: str, **kw) -> DataFrame:
@@ -58,17 +58,12 @@ def sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return _windowed(spark, folder, "sliding", window="1 hour", slide="15 minutes")
 
 
-def watermark_hourly_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly word counts that drop records over ten minutes older than the latest event time seen."""
-    return _windowed(spark, folder, "watermark-hourly", window="1 hour", late_horizon="10 minutes")
-
-
 def streaming_dedup_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each input record passed downstream exactly once, as stored."""
     work = new_work_dir(spark, "dedup")
     q = jobs.start_dedup(jobs.topic_stream(spark, folder, LINES_GLOB), f"{work}/out", f"{work}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/out")
+    return spark.read.parquet(f"{work}/out").drop("batch_id")
 
 
 def pipe_records(spark: SparkSession, folder: str) -> DataFrame:

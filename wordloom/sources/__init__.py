@@ -8,6 +8,7 @@ from wordloom.sources.topics import (
     TOPIC_SCHEMA,
     distinct_records,
     ingest_records,
+    ordered_updates,
     read_count_updates,
     read_table,
     read_topic_stream,
@@ -26,6 +27,7 @@ __all__ = [
     "TOPIC_SCHEMA",
     "distinct_records",
     "ingest_records",
+    "ordered_updates",
     "read_count_updates",
     "read_table",
     "read_topic_stream",

@@ -147,18 +147,21 @@ def write_records(df: DataFrame, path: str, mode: str = "append", partition_by:
     writer.parquet(path)
 
 
-def write_count_updates(updates: DataFrame, path: str, mode: str = "append") -> None:
-    """Write (word, count) updates to a count topic folder as encoded bytes.
+def ordered_updates(updates: DataFrame) -> DataFrame:
+    """(word, count) updates as encoded bytes, range-partitioned by (word, count) and sorted.
 
-    Updates are range-partitioned by (word, count) and sorted within each
-    file, so reading the files in order gives each word's totals in
+    Written as they are, the files in order give each word's totals in
     increasing order; a word with very many updates spans several files
     instead of filling one task.
     """
     extra = [c for c in updates.columns if c not in ("word", "count")]
     enc = updates.select(*extra, "word", "count").repartitionByRange("word", "count").sortWithinPartitions("word", "count")
-    enc = enc.select(*extra, encode_utf8("word").alias("key"), encode_long("count").alias("value"))
-    enc.write.mode(mode).parquet(path)
+    return enc.select(*extra, encode_utf8("word").alias("key"), encode_long("count").alias("value"))
+
+
+def write_count_updates(updates: DataFrame, path: str, mode: str = "append") -> None:
+    """Write (word, count) updates to a count topic folder, in order (see :func:`ordered_updates`)."""
+    ordered_updates(updates).write.mode(mode).parquet(path)
 
 
 def write_batch_updates(updates: DataFrame, path: str, batch: str) -> None:

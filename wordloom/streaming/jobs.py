@@ -2,21 +2,23 @@
 
 The word count keeps its totals in Spark's streaming state and publishes,
 per micro-batch, one cumulative update for every word that changed
-(``outputMode("update")``).  Updates are written by ``foreachBatch`` into
-``batch_id=N`` folders in overwrite mode, so a retried batch replaces
-rather than repeats its updates.  A later run on the same checkpoint reads
-only files it has not processed and continues the totals.
+(``outputMode("update")``).  Every job publishes each micro-batch whole and
+once (see ``sources.files.publish_once``), so neither a retry nor a restart
+repeats anything.  A later run on the same checkpoint reads only files it
+has not processed and continues the totals.
 
 Redelivered copies are removed with streaming de-duplication on the record
-id.  By default every id seen is remembered (exact, state grows with the
-log; use the RocksDB state store).  With ``dedup_horizon`` the state only
-covers that much event time, and records older than the horizon behind
-the latest event time are dropped.
+id.  By default every id seen is remembered: exact, with state that grows
+with the log.  With ``dedup_horizon`` the state only covers that much event
+time, and records older than the horizon behind the latest event time are
+dropped.  State lies in RocksDB on the executors' disks, with its changes
+saved to the checkpoint, so it may outgrow memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,18 @@ from pyspark.sql.streaming import StreamingQuery
 from wordloom.functions import case_tokens, decode_long, decode_utf8, encode_long, encode_utf8, long_value_ok, word_tokens
 from wordloom.operators.counts import count_by_key, count_table, per_record_changelog
 from wordloom.operators.records import drop_null_keys, flat_map_values, peek, rekey
-from wordloom.sources import RECORD_KEY, TOPIC_SCHEMA, read_topic_stream, write_count_updates
+from wordloom.sources import RECORD_KEY, TOPIC_SCHEMA, ordered_updates, read_topic_stream
+from wordloom.sources.files import exists, folders, publish_once
+from wordloom.sources.targets import Broker, Folder, target
+
+#: Bytes of topic files in a micro-batch, about.
+BATCH_BYTES = 64 << 30
+#: How queries run: state on disk, and no batches without data, which would change no total.
+QUERY_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 def topic_stream(
@@ -34,10 +47,15 @@ def topic_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     schema=TOPIC_SCHEMA,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """The records of a topic folder as a stream from the earliest file; ``file_glob`` names files or folders in it."""
+    """The records of a topic folder as a stream from the earliest file; ``file_glob`` names files or folders in it.
+
+    A micro-batch takes files of about ``batch_bytes``, or ``max_files_per_trigger`` files if given.
+    """
     path = f"{path.rstrip('/')}/{file_glob}" if file_glob else path
-    return read_topic_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+    limit = {} if max_files_per_trigger else {"maxBytesPerTrigger": str(batch_bytes)}
+    return read_topic_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger, options=limit)
 
 
 def ingested_topic_rows(records: DataFrame, topic: str = "lines-input") -> DataFrame:
@@ -64,21 +82,27 @@ def dedupe_stream(df: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
     return df.withWatermark("timestamp", dedup_horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
-def _start(df: DataFrame, checkpoint: str, mode: str, sink: Callable | None = None, path: str | None = None,
-           available_now: bool = True) -> StreamingQuery:
-    w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    if sink is not None:
-        return w.foreachBatch(sink).start()
-    return w.format("parquet").option("path", path).start()
+@contextmanager
+def _query_conf(spark: SparkSession) -> Iterator[None]:
+    """Within the block, queries start with QUERY_CONF."""
+    before = {k: spark.conf.get(k, None) for k in QUERY_CONF}
+    for k, v in QUERY_CONF.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
-# ------------------------------------------------------------- publishing
+def _start(df: DataFrame, checkpoint: str, mode: str, publish: Callable[[DataFrame, int], None], available_now: bool = True) -> StreamingQuery:
+    w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(publish)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    with _query_conf(df.sparkSession):
+        return w.start()
 
-def publish_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's rows to ``path/batch_id=N``, replacing an earlier attempt."""
-    batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
+# ------------------------------------------------------------- publishing
 
 def read_updates(spark: SparkSession, path: str) -> DataFrame:
     """Decoded (batch_id, word, count) updates from a count topic folder."""
@@ -98,18 +122,8 @@ SNAPSHOT_EVERY = 20
 
 
 def _snapshot_ids(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the count-table snapshots under ``root`` (``upto=N`` folders), on any file system."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.removeprefix("upto=")))
-    return sorted(ids)
+    """Batch ids of the complete count-table snapshots under ``root`` (``upto=N`` folders)."""
+    return sorted(int(n.removeprefix("upto=")) for n in folders(spark, root) if n.startswith("upto=") and exists(spark, f"{root}/{n}/_SUCCESS"))
 
 
 def totals_before(spark: SparkSession, updates_path: str, snapshots_path: str, batch_id: int) -> DataFrame:
@@ -136,29 +150,30 @@ def _encoded_updates(updates: DataFrame) -> DataFrame:
     return updates.select(encode_utf8("word").alias("key"), encode_long("count").alias("value"))
 
 
-def _publisher(updates_path: str, per_record_path: str | None) -> Callable[[DataFrame, int], None]:
-    snapshots_path = f"{updates_path.rstrip('/')}_snapshots"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
+def _publisher(out: Folder | Broker, per_record_path: str | None) -> Callable[[DataFrame, int], None]:
+    if per_record_path is None:
         # The batch is already hash-partitioned by word (the stateful count's partitioning), so
         # coalesced updates are only sorted within their task, never shuffled again.
+        return lambda batch, batch_id: out.publish(_encoded_updates(batch.sortWithinPartitions("word")), batch_id)
+    if not isinstance(out, Folder):
+        raise ValueError("updates per occurrence need the earlier updates, so these must be in a folder")
+    snapshots_path = f"{out.path.rstrip('/')}_snapshots"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if per_record_path is None:
-            publish_batch(_encoded_updates(batch.sortWithinPartitions("word")), batch_id, updates_path)
-            return
         batch = batch.persist()
         try:
-            publish_batch(_encoded_updates(batch.sortWithinPartitions("word")), batch_id, updates_path)
+            out.publish(_encoded_updates(batch.sortWithinPartitions("word")), batch_id)
             # Totals before this batch come only from earlier batches, so a retry sees the same input.
-            before = totals_before(spark, updates_path, snapshots_path, batch_id).withColumnRenamed("count", "previous")
+            before = totals_before(spark, out.path, snapshots_path, batch_id).withColumnRenamed("count", "previous")
             changed = batch.join(before, "word", "left")
             # A hot word's long run of totals may span several files, which hold it in rising order.
             expanded = per_record_changelog(changed, previous="previous").select("word", "count")
-            write_count_updates(expanded, f"{per_record_path.rstrip('/')}/batch_id={batch_id}", mode="overwrite")
+            publish_once(ordered_updates(expanded), batch_id, per_record_path)
         finally:
             batch.unpersist()
         if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
-            upto = totals_before(spark, updates_path, snapshots_path, batch_id + 1)
+            upto = totals_before(spark, out.path, snapshots_path, batch_id + 1)
             upto.write.mode("overwrite").parquet(f"{snapshots_path}/upto={batch_id}")
 
     return publish
@@ -166,7 +181,7 @@ def _publisher(updates_path: str, per_record_path: str | None) -> Callable[[Data
 
 def start_word_count(
     stream: DataFrame,
-    updates_path: str,
+    updates: str | Folder | Broker,
     checkpoint: str,
     per_record_path: str | None = None,
     dedup_horizon: str | None = None,
@@ -175,9 +190,9 @@ def start_word_count(
 ) -> StreamingQuery:
     """Start the running word count over a stream of topic records.
 
-    Publishes one update per changed word per micro-batch to
-    ``updates_path`` and, with ``per_record_path``, one update per token
-    occurrence there too.  Per micro-batch the query progress reports
+    Publishes one update per changed word per micro-batch to ``updates``
+    (a path, or another target) and, with ``per_record_path``, one update per
+    token occurrence there too.  Per micro-batch the query progress reports
     ``metrics_name``: records, tokens and empty tokens seen.
     """
     recs = dedupe_stream(stream.select("topic", "partition", "offset", "timestamp", "value"), dedup_horizon)
@@ -193,7 +208,7 @@ def start_word_count(
     tokens = flat_map_values(lines, lambda t: t, value="t")
     by_word = drop_null_keys(rekey(tokens, F.col("t")))
     counts = count_by_key(by_word, value="t").withColumnRenamed("key", "word")
-    return _start(counts, checkpoint, "update", sink=_publisher(updates_path, per_record_path), available_now=available_now)
+    return _start(counts, checkpoint, "update", _publisher(target(updates), per_record_path), available_now)
 
 
 def run_word_count(spark: SparkSession, topic_path: str, work_dir: str, file_glob: str | None = None,
@@ -215,31 +230,36 @@ def run_word_count(spark: SparkSession, topic_path: str, work_dir: str, file_glo
 
 # ------------------------------------------------------- stateless copies
 
-def start_pipe(stream: DataFrame, out_path: str, checkpoint: str, dedup_horizon: str | None = None,
-               available_now: bool = True) -> StreamingQuery:
+def _counted(recs: DataFrame, metrics_name: str) -> DataFrame:
+    """The records unchanged; query progress reports under ``metrics_name`` how many passed."""
+    return peek(recs, metrics_name, F.count(F.lit(1)).alias("n_records"))
+
+
+def start_pipe(stream: DataFrame, out: str | Folder | Broker, checkpoint: str, dedup_horizon: str | None = None,
+               available_now: bool = True, metrics_name: str = "pipe_metrics") -> StreamingQuery:
     """Copy every record to the pipe output topic (key and value as UTF-8 bytes)."""
     recs = dedupe_stream(stream.select("topic", "partition", "offset", "timestamp", "key", "value"), dedup_horizon)
-    out = recs.select("partition", "offset", encode_utf8(decode_utf8("key")).alias("key"),
-                      encode_utf8(decode_utf8("value")).alias("value"))
-    return _start(out, checkpoint, "append", path=out_path, available_now=available_now)
+    copies = _counted(recs, metrics_name).select("partition", "offset", encode_utf8(decode_utf8("key")).alias("key"),
+                                                 encode_utf8(decode_utf8("value")).alias("value"))
+    return _start(copies, checkpoint, "append", target(out).publish, available_now)
 
 
-def start_line_split(stream: DataFrame, out_path: str, checkpoint: str, dedup_horizon: str | None = None,
-                     available_now: bool = True) -> StreamingQuery:
+def start_line_split(stream: DataFrame, out: str | Folder | Broker, checkpoint: str, dedup_horizon: str | None = None,
+                     available_now: bool = True, metrics_name: str = "split_metrics") -> StreamingQuery:
     """Append one record per case-preserved token, under the line's key, to the split topic."""
     recs = dedupe_stream(stream.select("topic", "partition", "offset", "timestamp", "key", "value"), dedup_horizon)
-    lines = recs.select("partition", "offset", decode_utf8("key").alias("key"), "value")
+    lines = _counted(recs, metrics_name).select("partition", "offset", decode_utf8("key").alias("key"), "value")
     toks = flat_map_values(lines, case_tokens)
-    out = toks.select("partition", "offset", F.col("pos").cast("int").alias("pos"),
-                      encode_utf8("key").alias("key"), encode_utf8("value").alias("value"))
-    return _start(out, checkpoint, "append", path=out_path, available_now=available_now)
+    tokens = toks.select("partition", "offset", F.col("pos").cast("int").alias("pos"),
+                         encode_utf8("key").alias("key"), encode_utf8("value").alias("value"))
+    return _start(tokens, checkpoint, "append", target(out).publish, available_now)
 
 
-def start_dedup(stream: DataFrame, out_path: str, checkpoint: str, dedup_horizon: str | None = None,
+def start_dedup(stream: DataFrame, out: str | Folder | Broker, checkpoint: str, dedup_horizon: str | None = None,
                 available_now: bool = True) -> StreamingQuery:
     """Pass each record downstream once, as stored."""
     recs = dedupe_stream(stream.select("topic", "partition", "offset", "timestamp", "key", "value"), dedup_horizon)
-    return _start(recs, checkpoint, "append", path=out_path, available_now=available_now)
+    return _start(recs, checkpoint, "append", target(out).publish, available_now)
 
 
 # -------------------------------------------------------------- consumer
@@ -266,20 +286,19 @@ def start_consumer(
 
     Records whose value is neither null nor 8 bytes cannot be decoded; with
     ``quarantine_path`` they are kept there with their original bytes.
-    Each micro-batch's output replaces any earlier attempt of that batch.
     """
     recs = dedupe_stream(stream, dedup_horizon) if dedupe else stream
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            publish_batch(rendered_updates(batch.where(long_value_ok("value"))), batch_id, out_path)
+            publish_once(rendered_updates(batch.where(long_value_ok("value"))), batch_id, out_path)
             if quarantine_path is not None:
-                publish_batch(batch.where(~long_value_ok("value")), batch_id, quarantine_path)
+                publish_once(batch.where(~long_value_ok("value")), batch_id, quarantine_path)
         finally:
             batch.unpersist()
 
-    return _start(recs, checkpoint, "append", sink=sink, available_now=available_now)
+    return _start(recs, checkpoint, "append", publish, available_now)
 
 
 # ---------------------------------------------------------- event time
@@ -310,10 +329,7 @@ def start_windowed_count(
     counts = toks.groupBy(win.alias("w"), "word").count()
     out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch, batch_id, updates_path)
-
-    return _start(out, checkpoint, "update", sink=publish, available_now=available_now)
+    return _start(out, checkpoint, "update", Folder(updates_path).publish, available_now)
 
 
 def windowed_counts_table(spark: SparkSession, updates_path: str) -> DataFrame:
