@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same, duck_connection
-from wordloom.plans import applications, changelogs, consumers, ingest, tables, topics, words
+from wordloom.plans import applications, changelogs, consumers, ingest, lines, tables, topics, words
 
 JOBS = [
     (words, "word_count_table", "WORD_COUNT_SQL"),
@@ -53,6 +53,12 @@ JOBS = [
     (ingest, "ingest_daily_volume", "INGEST_DAILY_VOLUME_SQL"),
     (ingest, "word_count_feed", "WORD_COUNT_FEED_SQL"),
     (tables, "count_table_upsert", "COUNT_TABLE_UPSERT_SQL"),
+    (lines, "merged_topic", "MERGED_TOPIC_SQL"),
+    (lines, "search_index", "SEARCH_INDEX_SQL"),
+    (lines, "line_surprise", "LINE_SURPRISE_SQL"),
+    (consumers, "consumer_progress", "CONSUMER_PROGRESS_SQL"),
+    (ingest, "ingest_delivery_audit", "INGEST_DELIVERY_AUDIT_SQL"),
+    (changelogs, "count_topic_audit", "COUNT_TOPIC_AUDIT_SQL"),
     (applications, "word_count_topic", "WORD_COUNT_TOPIC_SQL"),
     (applications, "line_split_topic", "LINE_SPLIT_TOPIC_SQL"),
     (applications, "application_runs", "APPLICATION_RUNS_SQL"),

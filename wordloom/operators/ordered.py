@@ -170,3 +170,22 @@ def running_sum(
     out = rows.join(summary, [*group_cols, ck], "left")
     total = F.col("__within") + F.coalesce(F.col("__before"), F.lit(0))
     return out.withColumn(out_col, total).drop(ck, "__within", "__before")
+
+
+def number_rows(df: DataFrame, order: list[str], out: str, folder: str) -> DataFrame:
+    """Add ``out``: each row's place, 0 to n - 1, when all rows are sorted by ``order``.
+
+    Rows are sorted by range and written once to the new folder ``folder``,
+    each range from its own task.  The places of a range start after the rows
+    of the ranges before it, so no task sees more than one range.
+    """
+    place, within = "__place", (1 << 33) - 1  # Spark numbers the rows of task k from k * 2**33
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged.withColumn(place, F.monotonically_increasing_id()).write.parquet(folder)
+    rows = df.sparkSession.read.parquet(folder).withColumn("__range", F.shiftright(place, 33))
+    # One row per task that wrote, whatever the number of rows.
+    sizes = rows.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("__range", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__start"))
+    numbered = rows.join(F.broadcast(starts), "__range")
+    return numbered.withColumn(out, F.col("__start") + F.col(place).bitwiseAND(F.lit(within))).drop("__range", "__start", place)

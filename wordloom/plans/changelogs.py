@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wordloom.functions import decode_long, decode_utf8, is_utf8, long_value_ok
 from wordloom.operators.ordered import expand_range, prefix_max_before, previous_row, running_sum
 from wordloom.plans import duck
+from wordloom.plans.words import WORD_COUNT_SQL, word_count_table
 from wordloom.session import new_work_dir
 from wordloom.sources import read_table, unique_records, write_quarantine
 
@@ -185,3 +186,18 @@ SELECT partition, "offset",
   CAST(octet_length(value) AS INTEGER) AS value_bytes
 FROM ({_DUCK_UPDATES}) WHERE (value IS NOT NULL AND octet_length(value) <> 8) OR try(decode(key)) IS NULL
 """
+
+
+def count_topic_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Words whose published total differs from a recount of all input lines; a word missing on one side has 0 there."""
+    expected = word_count_table(spark, folder).withColumnRenamed("count", "expected")
+    published = count_table_from_changelog(spark, folder, view=None).withColumnRenamed("count", "published")
+    both = expected.join(published, "word", "full").select("word", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("expected", "published")))
+    return both.where("expected != published")
+
+
+COUNT_TOPIC_AUDIT_SQL = f"""
+SELECT word, coalesce(e.count, 0) AS expected, CAST(coalesce(p.count, 0) AS BIGINT) AS published
+FROM ({WORD_COUNT_SQL}) e FULL JOIN ({COUNT_TABLE_FROM_CHANGELOG_SQL}) p USING (word)
+WHERE coalesce(e.count, 0) != coalesce(p.count, 0)
+"""

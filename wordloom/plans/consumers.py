@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordloom.operators.ordered import prefix_max_before, previous_row
-from wordloom.sources import read_table
+from wordloom.operators.ordered import expand_range, prefix_max_before, previous_row, running_sum
+from wordloom.sources import read_table, unique_records
 
 # Which table stores each topic.
 TOPIC_TABLES = {"lines-input": "line_records", "word-counts-output": "count_changelog"}
@@ -210,3 +210,43 @@ SELECT group_id, topic, partition, committed_at, committed_offset, committed_off
   CASE WHEN epoch_us(committed_at) > epoch_us(pt) THEN (committed_offset - po) / ((epoch_us(committed_at) - epoch_us(pt)) / 1000000.0) END AS offsets_per_second
 FROM p WHERE po IS NOT NULL
 """
+
+
+def consumer_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Every offset commit with the number of records read since the group's commit before, and the newest of them.
+
+    All committed offsets cut a partition into pieces.  Records are summed up
+    per piece once, and each commit adds up the pieces it moved over, so no
+    record is paired with commits.  A commit that moves back reads nothing.
+    """
+    part = ["topic", "partition"]
+    made = previous_row(commits(spark, folder), ["group_id", *part], COMMIT_ORDER, ["committed_offset"], chunk=_commit_chunk())
+    made = made.withColumnRenamed("prev_committed_offset", "previous_offset")
+    cuts = made.select(*part, F.col("committed_offset").alias("offset")).distinct()
+    cuts = running_sum(cuts.withColumn("one", F.lit(1).cast("long")), part, "offset", "one", "piece").drop("one")
+    records = [unique_records(read_table(spark, folder, t), ["timestamp"]) for t in TOPIC_TABLES.values()]
+    # Positions are doubled, so that a cut comes before the record at its offset, which opens the next piece.
+    rows = records[0].unionByName(records[1]).select(*part, (F.col("offset") * 2 + 1).alias("at"), "timestamp", F.lit(None).cast("long").alias("piece"))
+    rows = rows.unionByName(cuts.select(*part, (F.col("offset") * 2).alias("at"), F.lit(None).cast("timestamp").alias("timestamp"), "piece"))
+    placed = prefix_max_before(rows, part, "at", "piece", "in_piece").where("piece IS NULL")
+    pieces = placed.groupBy(*part, F.coalesce("in_piece", F.lit(0)).alias("piece")).agg(F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("newest"))
+    ends = made.join(cuts.select(*part, F.col("offset").alias("committed_offset"), (F.col("piece") - 1).alias("last")), [*part, "committed_offset"])
+    starts = cuts.select(*part, F.col("offset").alias("previous_offset"), F.col("piece").alias("first"))
+    ends = ends.join(starts, [*part, "previous_offset"], "left").withColumn("first", F.coalesce("first", F.lit(0).cast("long")))
+    key = ["group_id", *part, "committed_at", "committed_offset"]
+    moved = expand_range(ends.select(*key, "first", "last"), "first", "last", "piece", drop=("first", "last"))
+    read = moved.join(pieces, [*part, "piece"]).groupBy(*key).agg(F.sum("n").alias("n"), F.max("newest").alias("newest"))
+    return made.join(read, key, "left").select(*key, "previous_offset", F.coalesce("n", F.lit(0)).alias("records"), "newest")
+
+
+CONSUMER_PROGRESS_SQL = """
+WITH c AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, partition ORDER BY committed_at, committed_offset) AS previous_offset
+           FROM (SELECT DISTINCT * FROM offset_commits)),
+r AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM line_records
+      UNION SELECT DISTINCT topic, partition, "offset", timestamp FROM count_changelog)
+SELECT c.group_id, c.topic, c.partition, c.committed_at, c.committed_offset, c.previous_offset,
+       count(r."offset") AS records, max(r.timestamp) AS newest
+FROM c LEFT JOIN r ON r.topic = c.topic AND r.partition = c.partition AND r."offset" < c.committed_offset
+                  AND (c.previous_offset IS NULL OR r."offset" >= c.previous_offset)
+GROUP BY ALL
+"""

@@ -106,3 +106,23 @@ c AS (SELECT word, count(*) AS n FROM t GROUP BY word),
 e AS (SELECT word, CAST(unnest(range(1, n + 1)) AS BIGINT) AS count FROM c)
 SELECT word, count, '> ' || word || ': ' || CAST(count AS VARCHAR) AS line FROM e
 """
+
+
+def ingest_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts that were submitted more often than the input topic holds them as records without a key.
+
+    The endpoint answers before its write has ended, so a text can get lost.
+    Texts are compared byte by byte, and equal ones by their numbers.
+    """
+    sent = count_by(ingest_records(requests(spark, folder)).select("value"), "value", name="submitted")
+    held = lines(spark, folder, "key", "value").where("key IS NULL AND value IS NOT NULL")
+    held = count_by(held.select(F.col("value").alias("bytes")), "bytes", name="delivered")
+    both = sent.join(held, F.col("value").cast("binary") == F.col("bytes"), "left").withColumn("delivered", F.coalesce("delivered", F.lit(0)))
+    return both.where("submitted > delivered").select(F.col("value").alias("words"), "submitted", "delivered")
+
+
+INGEST_DELIVERY_AUDIT_SQL = f"""
+WITH sent AS (SELECT words, count(*) AS submitted FROM (SELECT DISTINCT request_id, words FROM ingest_requests) GROUP BY words),
+held AS (SELECT value, count(*) AS n FROM {duck.distinct_lines()} WHERE key IS NULL AND value IS NOT NULL GROUP BY value)
+SELECT words, submitted, coalesce(n, 0) AS delivered FROM sent LEFT JOIN held ON value = encode(words) WHERE submitted > coalesce(n, 0)
+"""
