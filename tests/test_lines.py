@@ -24,7 +24,11 @@ def test_rows_are_numbered_without_gaps_in_order(spark, scratch):
 def test_a_word_is_found_in_few_files_and_a_hot_one_spans_several(spark, scratch):
     rows = [("hot", 0, i, [0]) for i in range(4000)] + [(f"w{i}", 0, i, [1, 2]) for i in range(4000)]
     path = f"{scratch}/index"
-    lines.write_search_index(spark.createDataFrame(rows, "word string, partition int, offset long, positions array<int>"), path)
+    postings = spark.createDataFrame(rows, "word string, partition int, offset long, positions array<int>")
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")  # so few rows would else fill one file
+    lines.write_search_index(postings, path)
+    spark.conf.set(merge, "true")
     ends = spark.read.parquet(path).groupBy(F.input_file_name().alias("file")).agg(F.min("word").alias("first"), F.max("word").alias("last")).collect()
     holding = lambda w: sum(r.first <= w <= r.last for r in ends)
     assert len(ends) > 2 and holding("hot") > 1 and holding("w77") == 1
