@@ -34,8 +34,8 @@ def test_equals_plain_search(spark, documents):
     items = [(i, text(rnd.randrange(0, 12), 6)) for i in range(12)] + [(3, "the of the"), (50, None), (51, ""), (52, "Ab")]
     texts = [text(rnd.randrange(0, 60), rnd.randrange(2, 7)) for _ in range(60)] + [None, "", "-- !", "the--of\nthe", "same of", "same of"]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for pass_bytes in (1 << 20, 40):
-        rows = with_benchmark_overlap(documents(texts), benchmark, 5, pass_bytes=pass_bytes).orderBy("doc_id").collect()
+    for pass_words in (1 << 20, 20):
+        rows = with_benchmark_overlap(documents(texts), benchmark, 5, pass_words=pass_words).orderBy("doc_id").collect()
         assert len(rows) == len(texts)
         for r, t in zip(rows, texts):
             n, hit, found = plain(t, items, 5)
@@ -49,3 +49,12 @@ def test_items_without_id_and_empty_tables(spark, documents):
     assert (row.n_hit, row["items"], row.contaminated) == (3, [], True)
     assert with_benchmark_overlap(documents(["a"]), benchmark.limit(0)).collect()[0].n_hit == 0
     assert with_benchmark_overlap(documents([]), benchmark).count() == 0
+
+
+def test_clashing_columns_and_very_long_texts(spark, documents):
+    benchmark = spark.createDataFrame([("q", "one two three four", 1)], "item_id string, text string, n_hit int")
+    docs = documents(["x " * 400_000 + "one two three four " + "y" * 300_000, "one two three four"])
+    docs = docs.withColumnRenamed("lang", "found").withColumnRenamed("source", "items")
+    long, short = with_benchmark_overlap(docs, benchmark).orderBy("doc_id").collect()
+    assert (long.n_words, long.n_hit, long["items"], long.contaminated, long.found) == (400_005, 4, ["q"], False, "en")
+    assert (short.n_words, short.n_hit, short.contaminated) == (4, 4, True)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import time
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -40,6 +42,18 @@ def test_round_trip(documents, ranks, library):
         assert bytes(r.both.tokens) == b"".join(i.to_bytes(4, "little") for i in r.ids)
 
 
+def test_long_words_equal_the_library_in_seconds(ranks, library):
+    rnd = random.Random(6)
+    letters = lambda n, of="etaoinshrdlucmfwypvbgkjqxzETAOé漢": "".join(rnd.choice(of) for _ in range(n))
+    words = [letters(n) for n in (255, 256, 257, 384, 385, 512, 513, 5000, 100_000)]
+    words += ["a" * 777 + letters(3000) + "b" * 999, "x" + "ab" * 30_000, "a" * 50_000, "x" + "a" * 50_000, letters(3000, "ab"), "é" * 3000]
+    coder = BytePairCoder(ranks, SPLIT_PATTERN)
+    began = time.monotonic()
+    for word in words:
+        assert np.frombuffer(coder.encode([word])[0], "<i4").tolist() == library.encode_ordinary(word)
+    assert time.monotonic() - began < 60
+
+
 def test_small_caches_change_nothing(ranks, library, monkeypatch):
     monkeypatch.setattr("wordloom.llm.byte_pairs.WORDS_KEPT", 3)
     coder = BytePairCoder(ranks, SPLIT_PATTERN)

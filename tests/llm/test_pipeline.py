@@ -38,3 +38,16 @@ def test_empty_and_odd_tables(spark, documents, odd):
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert docs.count() == 0
     assert corpus_pipeline.run(spark, odd).where(~F.col("exact")).count() == 0
+
+
+def test_columns_with_clashing_names_come_back_unchanged(spark, documents, odd):
+    rnd = random.Random(4)
+    names = ["group", "items", "n_lines_removed", "fingerprint", "component_id", "spans", "row", "results", "rest", "digest", "a.b"]
+    docs = documents([(i, "\n".join(prose(rnd, 90) for _ in range(2)), "en", f"s{i % 3}") for i in range(30)])
+    for n in names:
+        docs = docs.withColumn(n, F.concat(F.lit(n), F.col("doc_id").cast("string")))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, odd)
+        assert out.columns == docs.columns
+        rows = out.collect()
+        assert len(rows) == 30 and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)

@@ -11,18 +11,20 @@ their own per length.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm.rows import carry, restore
+from wordloom.session import checkpoint_root
 
 WINDOW = 13
 #: Words in a block: more make zero shifts rarer, fewer make shifts longer.
 BLOCK = 3
-#: Most benchmark bytes searched for, and sent to the executors, in one pass over the documents.
-PASS_BYTES = 16 << 20
+#: Most benchmark words searched for in one pass over the documents; their tables take about a kilobyte a word in each worker.
+PASS_WORDS = 250_000
 #: ASCII letters lower-cased, digits and all non-ASCII bytes kept, the rest taken as white space.
 WORD_BYTES = bytes(ord(chr(b).lower()) if b >= 128 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 FOUND = "struct<n_words:bigint,spans:array<struct<first:int,last:int>>,items:array<string>>"
@@ -101,8 +103,25 @@ def find_items(text: Column, before: Column, items: list[tuple[str | None, bytes
     return F.arrow_udf(search, FOUND)(text.cast("binary"), before)
 
 
+def portions(benchmark: DataFrame, item: str, most_words: int) -> Iterator[list[tuple[str | None, bytes]]]:
+    """The benchmark's (item id, text) rows in portions of at most ``most_words`` words, each fetched when it is needed.
+
+    A longer item is a portion of its own.  There is always a first portion.
+    """
+    portion, size = [], 0
+    for row in benchmark.select(F.col(item).cast("string"), F.col("text").cast("binary")).toLocalIterator():
+        text = bytes(row[1] or b"")
+        length = len(words_of(text))
+        if size and size + length > most_words:
+            yield portion
+            portion, size = [], 0
+        portion.append((row[0], text))
+        size += length
+    yield portion
+
+
 def with_benchmark_overlap(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, share: float = 0.05, text: str = "text", item: str = "item_id", pass_bytes: int = PASS_BYTES
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, share: float = 0.05, text: str = "text", item: str = "item_id", pass_words: int = PASS_WORDS
 ) -> DataFrame:
     """Add n_words, spans, items, n_hit and contaminated to every row.
 
@@ -113,20 +132,15 @@ def with_benchmark_overlap(
     id are searched for but not listed, and items without words never occur.
     Columns of the result's names are replaced.
 
-    The benchmark is searched for in passes of at most ``pass_bytes`` (a longer
-    item is a pass of its own), chained over the documents without a shuffle.
+    The benchmark is searched for in passes of at most ``pass_words`` words.
+    What a pass has found is checkpointed before the next one starts, so the
+    driver and the workers hold one portion of the benchmark at a time.
     """
-    portions: list[list] = [[]]
-    size = 0
-    for row in benchmark.select(F.col(item).cast("string"), F.col("text").cast("binary")).toLocalIterator():
-        length = len(row[1] or b"")
-        if size and size + length > pass_bytes:
-            portions.append([])
-            size = 0
-        portions[-1].append((row[0], bytes(row[1] or b"")))
-        size += length
     found = carry(docs, text=F.col(text), found=F.lit(None).cast(FOUND))
-    for portion in portions:
+    for k, portion in enumerate(portions(benchmark, item, pass_words)):
+        if k:
+            checkpoint_root(docs.sparkSession)
+            found = found.checkpoint()
         found = found.withColumn("found", find_items(F.col("text"), F.col("found"), portion, window))
     n_words, spans = F.col("found.n_words"), F.col("found.spans")
     n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])

@@ -5,6 +5,11 @@ not tokens themselves start as one token per byte; a recursive query joins
 their neighbouring tokens with the merge table and contracts each word's
 leftmost pair of least rank until no pair is left.  Decoding joins ids with
 the vocabulary and concatenates the pieces in order.
+
+Long words are cut into overlapping pieces, which the same query merges, and
+spliced at tokens that both pieces have in common.  This is exact: a merge
+across two neighbouring tokens depends on these two alone, and every pair of
+neighbours in the result also stands in one of the pieces.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Words of more bytes are merged one step per query, which keeps only their current tokens in memory.
+#: Words of more bytes are cut into pieces of this size, each starting half a piece after the one before.
 LONG_WORD = 256
 #: Encoded words kept by a worker, in two caches of half as many each, and texts handled at once, in bytes.
 WORDS_KEPT, TEXTS_AT_ONCE = 240_000, 1 << 20
@@ -42,7 +47,7 @@ WITH RECURSIVE state(word, tokens, best) AS (
 SELECT word, tokens FROM state WHERE best IS NULL ORDER BY word
 """
 
-#: One step for long words: all pairs of a word's least rank merge at once, from the left up to
+#: One step for long words whose pieces have no token in common, as in long runs of one letter: all pairs of a word's least rank merge at once, from the left up to
 #: the first merge that creates a pair of lower rank, since that pair comes next.
 MERGE_STEP = """
 CREATE OR REPLACE TABLE long_words AS
@@ -86,6 +91,9 @@ class BytePairCoder:
         self.pattern = regex.compile(pattern)
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(str.split, ranks.splitlines())}
         self.bytes = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
+        ids = np.array(list(self.ranks.values()), np.int32)
+        self.sizes = np.zeros(ids.max() + 2, np.int64)  # the last one stands for unknown ids
+        self.sizes[ids] = [len(t) for t in self.ranks]
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}  # words seen before the last change of caches; those seen again move back
         self.db = duckdb.connect(config={"threads": 1})
@@ -105,8 +113,6 @@ class BytePairCoder:
     def prepare_vocabulary(self) -> None:
         """Store the tokens, with one character per byte; only decoding needs them."""
         ids = np.array(list(self.ranks.values()), np.int32)
-        self.sizes = np.zeros(ids.max() + 2, np.int64)  # the last one stands for unknown ids
-        self.sizes[ids] = [len(t) for t in self.ranks]
         self._store("vocabulary", id=ids, piece=[t.decode("latin-1") for t in self.ranks])
 
     def _store(self, name: str, **columns) -> None:
@@ -117,33 +123,61 @@ class BytePairCoder:
 
     def _merge(self, words: list[bytes]) -> list[np.ndarray]:
         """Token ids of words that are not tokens themselves."""
+        half = LONG_WORD // 2
+        # A last piece shorter than half would lie within the one before it.
+        starts = [range(0, max(len(w) - half, 1), half) for w in words]
+        merged = iter(self._merge_short([w[a : a + LONG_WORD] for w, at in zip(words, starts) for a in at]))
+        return [self._spliced(w, [(a, min(a + LONG_WORD, len(w)), next(merged)) for a in at]) for w, at in zip(words, starts)]
+
+    def _common_token(self, left: tuple, right: tuple) -> tuple[int, int] | None:
+        """Index in both pieces (start, end, tokens) of the first token that they share."""
+        # A token at the same place with the same id.
+        a, b = ((start + np.cumsum(self.sizes[t]) - self.sizes[t]) * len(self.sizes) + t for start, _, t in (left, right))
+        _, i, j = np.intersect1d(a, b, return_indices=True)
+        return (i[0], j[0]) if len(i) else None
+
+    def _spliced(self, word: bytes, pieces: list[tuple[int, int, np.ndarray]]) -> np.ndarray:
+        """Tokens of the word that the pieces cover; neighbours without a common token are merged anew as one wider piece."""
+        while None in (joints := [self._common_token(a, b) for a, b in zip(pieces, pieces[1:])]):
+            wider, k = [], 0
+            while k < len(pieces):
+                start, end, _ = pieces[k]
+                last = k
+                # At least twice as long, so that few rounds are enough.
+                while last < len(joints) and (joints[last] is None or k < last and pieces[last][1] < 2 * end - start):
+                    last += 1
+                wider.append(pieces[k : last + 1])
+                k = last + 1
+            spans = [(w[0][0], w[-1][1]) for w in wider if len(w) > 1]
+            merged = iter(self._merge_stepwise([word[a:b] for a, b in spans]))
+            pieces = [w[0] if len(w) == 1 else (w[0][0], w[-1][1], next(merged)) for w in wider]
+        cuts = [(0, 0), *joints]
+        ends = [*(i for i, _ in joints), None]
+        return np.concatenate([tokens[start:end] for (_, _, tokens), (_, start), end in zip(pieces, cuts, ends)])
+
+    def _merge_short(self, words: list[bytes]) -> list[np.ndarray]:
+        """Token ids of words of up to LONG_WORD bytes."""
         self.prepare_merges()
-        out: list = [None] * len(words)
-        short = [i for i, w in enumerate(words) if len(w) <= LONG_WORD]
-        if short:
-            lengths = np.array([len(words[i]) for i in short], np.int32)
-            tokens = self.bytes[np.frombuffer(b"".join(words[i] for i in short), np.uint8)]
-            offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-            self._store("short_words", word=np.array(short, np.int32), tokens=pa.ListArray.from_arrays(offsets, tokens))
-            found = self.db.sql(MERGE_WORDS).to_arrow_table()
-            lists = found["tokens"].combine_chunks()
-            ends, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
-            for k, i in enumerate(found["word"].to_pylist()):
-                out[i] = flat[ends[k] : ends[k + 1]]
-        long = [i for i, w in enumerate(words) if len(w) > LONG_WORD]
-        if long:
-            lengths = np.array([len(words[i]) for i in long])
-            tokens = self.bytes[np.frombuffer(b"".join(words[i] for i in long), np.uint8)]
-            self._store("long_words", word=np.repeat(np.array(long, np.int32), lengths), pos=np.arange(len(tokens)), token=tokens)
-            before, now = -1, len(tokens)
-            while before != now:
-                self.db.execute(MERGE_STEP)
-                before, now = now, self.db.sql("SELECT count(*) FROM long_words").fetchall()[0][0]
-            rows = self.db.sql("SELECT word, token FROM long_words ORDER BY word, pos").to_arrow_table()
-            word, token = rows["word"].to_numpy(), rows["token"].to_numpy()
-            for i in long:
-                out[i] = token[np.searchsorted(word, i) : np.searchsorted(word, i, "right")]
-        return out
+        lengths = np.array([len(w) for w in words], np.int32)
+        tokens = self.bytes[np.frombuffer(b"".join(words), np.uint8)]
+        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        self._store("short_words", word=np.arange(len(words), dtype=np.int32), tokens=pa.ListArray.from_arrays(offsets, tokens))
+        lists = self.db.sql(MERGE_WORDS).to_arrow_table()["tokens"].combine_chunks()
+        ends, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
+        return [flat[a:b] for a, b in zip(ends, ends[1:])]
+
+    def _merge_stepwise(self, words: list[bytes]) -> list[np.ndarray]:
+        """Token ids of words of any length, merging one rank after the other."""
+        lengths = np.array([len(w) for w in words])
+        tokens = self.bytes[np.frombuffer(b"".join(words), np.uint8)]
+        self._store("long_words", word=np.repeat(np.arange(len(words), dtype=np.int32), lengths), pos=np.arange(len(tokens)), token=tokens)
+        before, now = -1, len(tokens)
+        while before != now:
+            self.db.execute(MERGE_STEP)
+            before, now = now, self.db.sql("SELECT count(*) FROM long_words").fetchall()[0][0]
+        rows = self.db.sql("SELECT word, token FROM long_words ORDER BY word, pos").to_arrow_table()
+        word, token = rows["word"].to_numpy(), rows["token"].to_numpy()
+        return [token[np.searchsorted(word, i) : np.searchsorted(word, i, "right")] for i in range(len(words))]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
@@ -161,7 +195,7 @@ class BytePairCoder:
                 self.words[w] = rank.to_bytes(4, "little")
             else:
                 pending.append(w)
-        for w, ids in zip(pending, self._merge([w.encode() for w in pending])):
+        for w, ids in zip(pending, self._merge([w.encode() for w in pending]) if pending else ()):
             self.words[w] = ids.astype("<i4").tobytes()
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
