@@ -3,6 +3,10 @@
 Every stage works on all documents that the one before kept.  Between stages
 the documents are written as Parquet to the shared checkpoint folder, so a
 lost executor repeats part of one stage at most.
+
+All stages but the last return the columns they were given, unchanged except
+for the text and its length, whatever the columns are called.  Null texts
+count as empty, equal rows are treated alike, and empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -19,31 +23,53 @@ from wordloom.llm.queries import SPLIT_PATTERN, table, tokenizer_file
 from wordloom.session import new_work_dir
 
 
+def apart(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a stage uses, and all others in ``rest``, where no working column can replace them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(*others, F.lit(None).alias("")).alias("rest"))
+
+
+def together(done: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns again, in their order."""
+    rest = done.schema["rest"].dataType.fieldNames()
+    return done.select(*(F.col("rest").getField(c).alias(c) if c in rest else F.col(c) for c in columns))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject.
+
+    Null languages and sources form groups of their own.
+    """
     return keep_good(docs)
 
 
 def without_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that stand on many sites, but for their first occurrence."""
-    cleaned = without_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long"))
-    return cleaned.select(docs.columns)
+    """Remove lines that stand on many sites, but for their first occurrence.
+
+    The first is that of least doc_id and position; null texts stay null.
+    """
+    cleaned = together(without_boilerplate(apart(docs, "doc_id", "text", "source")), docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of least id of each group of near duplicates."""
-    grouped = with_groups(docs, shingle=3, distance=3)
+    """Keep the document of least id of each group of near duplicates; of rows that share this id, one.
+
+    Texts without words are near duplicates of each other.
+    """
+    grouped = with_groups(apart(docs, "doc_id", "text"), shingle=3, distance=3)
     first = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return first.dropDuplicates(["group"]).select(docs.columns)
+    return together(first.dropDuplicates(["group"]), docs.columns)
 
 
 def without_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that benchmark items contaminate."""
-    return with_benchmark_overlap(docs, table(spark, sf_dir, "benchmark")).where("NOT contaminated").select(docs.columns)
+    """Drop documents that benchmark items contaminate; documents without words never are."""
+    found = with_benchmark_overlap(apart(docs, "text"), table(spark, sf_dir, "benchmark"))
+    return together(found.where("NOT contaminated"), docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and whether decoding them restores its text."""
+    """Token ids of every document, and whether decoding them restores its text; a null text has none."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     coded = docs.select("doc_id", "lang", "source", "text", byte_pair_round_trip(F.col("text"), ranks, SPLIT_PATTERN).alias("c"))
     exact = F.col("c.decoded") == F.coalesce("text", F.lit("")).cast("binary")
