@@ -20,6 +20,7 @@ from functools import cache, lru_cache
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ LONG_WORD = 256
 #: Encoded words kept by a worker, in two caches of half as many each, and texts handled at once, in bytes.
 WORDS_KEPT, TEXTS_AT_ONCE = 240_000, 1 << 20
 
+CODED = pa.struct([("tokens", pa.binary()), ("decoded", pa.binary())])
+
 MERGE_WORDS = """
 WITH RECURSIVE state(word, tokens, best) AS (
     SELECT word, tokens, 0::BIGINT FROM short_words
@@ -247,14 +250,13 @@ def byte_pair_round_trip(text: Column, ranks: str, pattern: str) -> Column:
     """Struct of tokens, the ids of a text packed as little-endian 32-bit integers, and decoded, the bytes they stand for."""
 
     def code(texts: pa.Array) -> pa.Array:
-        coder, texts = _coder(ranks, pattern), [t or "" for t in texts.to_pylist()]
-        tokens, decoded = [], []
-        for a, b in _portions(np.array([4 * len(t) for t in texts])):
-            packed = coder.encode(texts[a:b])
+        coder, done = _coder(ranks, pattern), [pa.array([], CODED)]
+        for a, b in _portions(4 * pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)):
+            packed = coder.encode([t or "" for t in texts.slice(a, b - a).to_pylist()])
             offsets = np.concatenate([[0], np.cumsum([len(c) // 4 for c in packed])]).astype(np.int32)
-            decoded += coder.decode(pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(packed), "<i4"))))
-            tokens += packed
-        return pa.StructArray.from_arrays([pa.array(tokens, pa.binary()), pa.array(decoded, pa.binary())], names=["tokens", "decoded"])
+            decoded = coder.decode(pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(packed), "<i4"))))
+            done.append(pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(decoded, pa.binary())], fields=list(CODED)))
+        return pa.concat_arrays(done)
 
     return F.arrow_udf(code, "struct<tokens:binary,decoded:binary>")(text)
 
