@@ -251,7 +251,7 @@ def byte_pair_round_trip(text: Column, ranks: str, pattern: str) -> Column:
 
     def code(texts: pa.Array) -> pa.Array:
         coder, done = _coder(ranks, pattern), [pa.array([], CODED)]
-        for a, b in _portions(4 * pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)):
+        for a, b in _portions(4 * pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)):
             packed = coder.encode([t or "" for t in texts.slice(a, b - a).to_pylist()])
             offsets = np.concatenate([[0], np.cumsum([len(c) // 4 for c in packed])]).astype(np.int32)
             decoded = coder.decode(pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(packed), "<i4"))))
