@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same, duck_connection
-from wordloom.plans import applications, changelogs, consumers, ingest, lines, tables, topics, words
+from wordloom.plans import applications, changelogs, consumers, corrections, history, ingest, lines, tables, topics, words
 
 JOBS = [
     (words, "word_count_table", "WORD_COUNT_SQL"),
@@ -59,6 +59,10 @@ JOBS = [
     (consumers, "consumer_progress", "CONSUMER_PROGRESS_SQL"),
     (ingest, "ingest_delivery_audit", "INGEST_DELIVERY_AUDIT_SQL"),
     (changelogs, "count_topic_audit", "COUNT_TOPIC_AUDIT_SQL"),
+    (history, "count_history", "COUNT_HISTORY_SQL"),
+    (corrections, "daily_count_corrections", "DAILY_COUNT_CORRECTIONS_SQL"),
+    (corrections, "overcounted_words", "OVERCOUNTED_WORDS_SQL"),
+    (corrections, "spelling_suggestions", "SPELLING_SUGGESTIONS_SQL"),
     (applications, "word_count_topic", "WORD_COUNT_TOPIC_SQL"),
     (applications, "line_split_topic", "LINE_SPLIT_TOPIC_SQL"),
     (applications, "application_runs", "APPLICATION_RUNS_SQL"),
