@@ -34,6 +34,8 @@ CUTOFF = 36.0
 EVEN_VECTORS = 200
 #: Falls of a determinant's logarithm that may come from rounding alone.
 ROUNDING = 1e-9
+#: Norms that are copied to every task, at about 150 bytes each; more than these are joined by a shuffle.
+COPIED_NORMS = 100_000
 DIMS = range(len(LEAST_SPREAD))
 MOMENTS = [*(f"m{i}" for i in DIMS), *(f"c{i}{j}" for j in DIMS for i in range(j + 1))]
 
@@ -113,6 +115,11 @@ def _distance() -> Column:
     return solve(0, [])
 
 
+def _copied(norms: DataFrame, n: int) -> DataFrame:
+    """Norms as one side of a join: copied to every task if there are few, so that the vectors of a large one stay spread."""
+    return F.broadcast(norms) if n <= COPIED_NORMS else norms
+
+
 def norms(vectors: DataFrame) -> DataFrame:
     """Mean m<i>, covariance c<i><j> and its Cholesky factor l<i><j> of the core of the vectors (norm, x0, x1, ...) of each norm.
 
@@ -122,14 +129,15 @@ def norms(vectors: DataFrame) -> DataFrame:
     scale = lambda i: F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(LEAST_SPREAD[i]))
     fits = vectors.groupBy("norm").agg(*(F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75]).alias(f"q{i}") for i in DIMS))
     diagonal = {f"l{i}{j}": scale(i) if i == j else F.lit(0.0) for i in DIMS for j in range(i + 1)}
-    moving = fits.select("norm", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in DIMS), *(c.alias(n) for n, c in diagonal.items()), F.lit(float("inf")).alias("size"))
+    moving = fits.select("norm", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in DIMS), *(c.alias(n) for n, c in diagonal.items()), F.lit(float("inf")).alias("size")).checkpoint()
+    n = moving.count()
     spread = lambda i, j: F.covar_pop(f"x{i}", f"x{j}") * WIDEN + (LEAST_SPREAD[i] ** 2 if i == j else 0.0)
     moments = [*(F.avg(f"x{i}") for i in DIMS), *(spread(i, j) for j in DIMS for i in range(j + 1))]
     settled = None
     for _ in range(MOST_STEPS):
-        placed = vectors.join(moving, "norm").select("norm", "size", *(f"x{i}" for i in DIMS), _distance().alias("d"))
+        placed = vectors.join(_copied(moving, n), "norm").select("norm", "size", *(f"x{i}" for i in DIMS), _distance().alias("d"))
         edges = placed.groupBy("norm").agg(F.percentile_approx("d", CORE).alias("edge"))
-        core = placed.join(edges, "norm").where("d <= edge").groupBy("norm")
+        core = placed.join(_copied(edges, n), "norm").where("d <= edge").groupBy("norm")
         fits = _factor(core.agg(F.first("size").alias("before"), *(c.alias(n) for n, c in zip(MOMENTS, moments))))
         fits = fits.withColumn("size", _total([F.log(f"l{i}{i}") for i in DIMS])).checkpoint()
         falls = F.col("size") < F.col("before") - ROUNDING
@@ -175,7 +183,8 @@ def judge(described: DataFrame, lang: str = "lang", source: str = "source", min_
     name = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     rows = carry(described, failed=failed, lang=name(lang), source=name(source), **{f"x{i}": x for i, x in enumerate(_vector(s))})
     vectors = rows.where("NOT failed").select("lang", "source", *(f"x{i}" for i in DIMS)).distinct()
-    placed = rows.join(source_norms(vectors.checkpoint()), ["lang", "source"], "left")
+    found = source_norms(vectors.checkpoint())
+    placed = rows.join(_copied(found, found.count()), ["lang", "source"], "left")
     distance = F.when(~F.col("failed"), _distance())
     placed = placed.select("row", "failed", distance.alias("distance"))
     return restore(placed, base_failed=F.col("failed"), distance=F.col("distance"), kept=~F.col("failed") & (F.col("distance") <= cutoff))
