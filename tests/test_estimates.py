@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import duck_connection
 from wordloom.operators.graph import connected_components, pagerank, undirected_edges
-from wordloom.operators.sketches import count_min_estimates, count_min_sketch, hash_sample, misra_gries
+from wordloom.operators.sketches import count_min_estimates, count_min_sketch, hash_sample, heavy_hitters
 from wordloom.plans import duck, estimates, graphs, words
 
 
@@ -44,20 +44,17 @@ def test_heavy_hitters_and_sketch(spark, sf_small):
     assert sum(c > exact[w] + 0.0005 * n for w, c in cms.items()) <= 0.01 * len(cms)
 
 
-def test_misra_gries_bound_on_skewed_words(spark):
+def test_heavy_hitters_bound_on_skewed_words(spark):
     rnd = random.Random(5)
-    words_ = ["hot"] * 3000 + [f"w{rnd.randint(0, 500)}" for _ in range(6000)]
+    # More distinct words than the sketch has counters, around a few frequent ones.
+    words_ = ["hot"] * 3000 + ["warm"] * 600 + ["cold"] * 300 + [f"w{rnd.randint(0, 5000)}" for _ in range(6000)]
     rnd.shuffle(words_)
     df = spark.createDataFrame([(w,) for w in words_], "word string").repartition(4)
-    k = 20
-    summary, n = misra_gries(df, k)
-    assert n == len(words_)
-    got = {r.word: r["count"] for r in summary.collect()}
-    exact = collections.Counter(words_)
-    assert len(got) <= k
-    for w, c in exact.items():
-        est = got.get(w, 0)
-        assert c - len(words_) / (k + 1) <= est <= c
+    share, n, exact = 0.05, len(words_), collections.Counter(words_)
+    got = {r.word: r["count"] for r in heavy_hitters(df, share).collect()}
+    assert set(got) == {"hot", "warm"}
+    assert all(abs(c - exact[w]) <= 0.1 * share * n for w, c in got.items())
+    assert heavy_hitters(df.where("false"), share).collect() == []
 
 
 def test_count_min_never_underestimates(spark):

@@ -7,53 +7,22 @@ with a shuffle, so its size is fixed by parameters, not by the data.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.session import checkpoint_root
 
+def heavy_hitters(words: DataFrame, share: float, word: str = "word") -> DataFrame:
+    """Words that make up about ``share`` of all or more, most frequent first, with estimated counts.
 
-def misra_gries(words: DataFrame, k: int, word: str = "word") -> tuple[DataFrame, int]:
-    """Misra-Gries heavy-hitter counters for a column of words, at most ``k`` of them, and N.
-
-    Every task keeps at most ``k`` counters over its batches and counts its
-    words; the summaries (at most ``k`` rows per task) are checkpointed,
-    summed per word and pruned once by the (k+1)-th largest total, which is
-    the standard merge of these summaries.  Each counter is at most the
-    exact count and at least the exact count minus N / (k + 1), where N is
-    the number of words, returned alongside.
+    Spark's frequent-items sketch keeps a fixed number of counters, chosen so
+    that an estimate is wrong by less than a tenth of ``share``.  Every word
+    of at least ``share`` is found, and none below four fifths of it.
     """
-
-    def prune(counts: pd.Series) -> pd.Series:
-        if len(counts) <= k:
-            return counts
-        cut = counts.nlargest(k + 1).iloc[-1]
-        counts = counts - cut
-        return counts[counts > 0]
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for pdf in batches:
-            seen += len(pdf)
-            batch = pdf[word].value_counts()
-            counters = prune(counters.add(batch, fill_value=0).astype("int64"))
-        out = pd.DataFrame({word: counters.index.astype(object), "count": counters.values.astype("int64")})
-        out["seen"] = 0
-        total = pd.DataFrame({word: [None], "count": [0], "seen": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    checkpoint_root(words.sparkSession)
-    partial = words.select(word).mapInPandas(summarize, f"{word} string, count long, seen long").checkpoint()
-    n = partial.agg(F.sum("seen")).first()[0] or 0
-    merged = partial.where(F.col(word).isNotNull()).groupBy(word).agg(F.sum("count").alias("count"))
-    top = merged.orderBy(F.col("count").desc()).limit(k + 1)
-    cut = top.agg(F.when(F.count(F.lit(1)) == k + 1, F.min("count")).otherwise(F.lit(0)).alias("cut"))
-    pruned = merged.select(word, (F.col("count") - cut.scalar()).alias("count"))
-    return pruned.where(F.col("count") > 0), int(n)
+    counters = math.ceil(35 / share)  # the sketch is wrong by up to 3.5 / counters of all words
+    found = words.agg(F.expr(f"approx_top_k({word}, {math.ceil(2 / share)}, {counters})").alias("top"), F.count(word).alias("n"))
+    listed = found.select("n", F.explode("top").alias("t")).select("n", F.col("t.item").alias(word), F.col("t.count").alias("count"))
+    return listed.where(F.col("count") >= 0.9 * share * F.col("n")).select(word, "count")
 
 
 def count_min_cells(word: Column, depth: int, width: int) -> Column:
