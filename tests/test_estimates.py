@@ -86,10 +86,16 @@ def test_quantiles_within_rank_error(spark, sf_small):
         assert lo - 0.01 * m <= r.quantile * m <= hi + 0.01 * m
 
 
-def test_sample_estimates_scale_up(spark, sf_small):
-    got = estimates.sampled_word_frequencies(spark, sf_small)
-    assert got.where(F.col("est_count") % 10 != 0).count() == 0
-    assert set(got.columns) == {"word", "est_count"}
+def test_sample_estimates_stay_near_the_counts(spark, sf_mid):
+    got = {r.word: r.est_count for r in estimates.sampled_word_frequencies(spark, sf_mid).collect()}
+    assert all(c % 10 == 0 for c in got.values())
+    frequent = duck_connection(sf_mid).execute(
+        f"""WITH {duck.line_tokens_cte()}, n AS (SELECT word, count(*) AS n FROM toks GROUP BY word, partition, "offset")
+        SELECT word, sum(n), sqrt(sum(n * n)) FROM n GROUP BY word HAVING sum(n) >= 1000"""
+    ).fetchall()
+    assert frequent
+    # A tenth of the records gives a standard deviation of 3 times this root; six of them are allowed.
+    assert all(abs(got.get(w, 0) - c) <= 18 * root for w, c, root in frequent)
 
 
 def test_pagerank_matches_power_iteration(spark):
