@@ -23,7 +23,8 @@ def updates(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
     return unique_records(read_table(spark, folder, "count_changelog"), cols)
 
 
-def _duck_long(col: str) -> str:
+def duck_long(col: str) -> str:
+    """DuckDB expression: 8 big-endian bytes as a signed number, null for any other length."""
     h = f"hex({col})"
     hi = f"('0x' || substr({h}, 1, 8))::BIGINT"
     lo = f"('0x' || substr({h}, 9, 8))::BIGINT"
@@ -50,7 +51,7 @@ def consume_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CONSUME_COUNTS_SQL = f"""
-WITH u AS (SELECT partition, "offset", {duck.decode('key')} AS word, {_duck_long('value')} AS count
+WITH u AS (SELECT partition, "offset", {duck.decode('key')} AS word, {duck_long('value')} AS count
   FROM ({_DUCK_UPDATES}) WHERE value IS NULL OR octet_length(value) = 8)
 SELECT partition, "offset", word, count, '> ' || word || ': ' || coalesce(CAST(count AS VARCHAR), 'null') AS line FROM u
 """
@@ -72,7 +73,7 @@ def count_table_from_changelog(spark: SparkSession, folder: str, view: str | Non
 
 
 COUNT_TABLE_FROM_CHANGELOG_SQL = f"""
-WITH u AS (SELECT partition, "offset", {duck.decode('key')} AS word, {_duck_long('value')} AS count
+WITH u AS (SELECT partition, "offset", {duck.decode('key')} AS word, {duck_long('value')} AS count
   FROM ({_DUCK_UPDATES}) WHERE value IS NULL OR octet_length(value) = 8),
 l AS (SELECT partition, word, arg_max(count, "offset") AS count, max("offset") AS mo FROM u GROUP BY 1, 2),
 l2 AS (SELECT u.partition, u.word, u.count FROM u JOIN l ON u.partition = l.partition AND u.word = l.word AND u."offset" = l.mo)
@@ -99,7 +100,7 @@ def changelog_regressions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CHANGELOG_REGRESSIONS_SQL = f"""
-WITH u AS (SELECT topic, partition, "offset", key, {_duck_long('value')} AS count FROM ({_DUCK_UPDATES})
+WITH u AS (SELECT topic, partition, "offset", key, {duck_long('value')} AS count FROM ({_DUCK_UPDATES})
   WHERE value IS NULL OR octet_length(value) = 8),
 p AS (SELECT *, lag(count) OVER (PARTITION BY topic, partition, key ORDER BY "offset") AS previous_count FROM u)
 SELECT partition, "offset", {duck.decode('key')} AS word, count, previous_count FROM p
@@ -130,7 +131,7 @@ def expand_changelog_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 EXPAND_CHANGELOG_GAPS_SQL = f"""
-WITH u AS (SELECT topic, partition, "offset", key, {_duck_long('value')} AS t, CASE WHEN value IS NULL THEN 1 ELSE 0 END AS r
+WITH u AS (SELECT topic, partition, "offset", key, {duck_long('value')} AS t, CASE WHEN value IS NULL THEN 1 ELSE 0 END AS r
   FROM ({_DUCK_UPDATES}) WHERE value IS NULL OR octet_length(value) = 8),
 s AS (SELECT *, sum(r) OVER (PARTITION BY topic, partition, key ORDER BY "offset") AS seg FROM u),
 p AS (SELECT *, greatest(coalesce(max(t) OVER (PARTITION BY topic, partition, key, seg ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0) AS prev FROM s)

@@ -6,7 +6,7 @@ Topic ``lines-input`` is stored in ``line_records`` and topic
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.operators.ordered import expand_range, prefix_max_before, previous_row, running_sum
@@ -21,7 +21,8 @@ COMMIT_ORDER = ["committed_at", "committed_offset"]
 COMMIT_CHUNK_MICROS = 3600 * 1_000_000
 
 
-def _commit_chunk():
+def commit_chunk() -> Column:
+    """The hour of a commit, the part that one task puts in order."""
     return F.floor(F.unix_micros("committed_at") / F.lit(COMMIT_CHUNK_MICROS)).cast("long")
 
 
@@ -88,7 +89,7 @@ def commit_rewinds(spark: SparkSession, folder: str) -> DataFrame:
     """
     c = commits(spark, folder)
     withmax = prefix_max_before(
-        c, ["group_id", "topic", "partition"], COMMIT_ORDER, "committed_offset", "previous_max", chunk=_commit_chunk()
+        c, ["group_id", "topic", "partition"], COMMIT_ORDER, "committed_offset", "previous_max", chunk=commit_chunk()
     )
     return withmax.where(F.col("committed_offset") < F.col("previous_max")).select(
         "group_id", "topic", "partition", "committed_at", "committed_offset", "previous_max"
@@ -189,7 +190,7 @@ def commit_progress(spark: SparkSession, folder: str) -> DataFrame:
     """
     c = commits(spark, folder)
     prev = previous_row(
-        c, ["group_id", "topic", "partition"], COMMIT_ORDER, COMMIT_ORDER, prefix="__p_", chunk=_commit_chunk()
+        c, ["group_id", "topic", "partition"], COMMIT_ORDER, COMMIT_ORDER, prefix="__p_", chunk=commit_chunk()
     ).where(F.col("__p_committed_offset").isNotNull())
     prev = prev.withColumnsRenamed({"__p_committed_offset": "__po", "__p_committed_at": "__pt"})
     seconds = (F.unix_micros("committed_at") - F.unix_micros("__pt")) / F.lit(1_000_000.0)
@@ -220,7 +221,7 @@ def consumer_progress(spark: SparkSession, folder: str) -> DataFrame:
     record is paired with commits.  A commit that moves back reads nothing.
     """
     part = ["topic", "partition"]
-    made = previous_row(commits(spark, folder), ["group_id", *part], COMMIT_ORDER, ["committed_offset"], chunk=_commit_chunk())
+    made = previous_row(commits(spark, folder), ["group_id", *part], COMMIT_ORDER, ["committed_offset"], chunk=commit_chunk())
     made = made.withColumnRenamed("prev_committed_offset", "previous_offset")
     cuts = made.select(*part, F.col("committed_offset").alias("offset")).distinct()
     cuts = running_sum(cuts.withColumn("one", F.lit(1).cast("long")), part, "offset", "one", "piece").drop("one")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordloom.operators.counts import count_by, record_tokens, word_counts
 from wordloom.operators.ordered import DEFAULT_CHUNK, prefix_max_before, previous_row, running_sum
 from wordloom.plans import duck
-from wordloom.plans.consumers import COMMIT_ORDER, _commit_chunk, commits
+from wordloom.plans.consumers import COMMIT_ORDER, commit_chunk, commits
 from wordloom.plans.words import line_words, lines, word_count_daily
 from wordloom.session import checkpoint_root
 from wordloom.sources import RECORD_KEY
@@ -49,7 +49,7 @@ def times_read(offsets: DataFrame, commit_rows: DataFrame) -> DataFrame:
     Starts and ends are summed up along the offsets, in chunks, so no record
     is paired with every range that covers it.
     """
-    ranges = previous_row(commit_rows, ["topic", "partition"], COMMIT_ORDER, ["committed_offset"], chunk=_commit_chunk())
+    ranges = previous_row(commit_rows, ["topic", "partition"], COMMIT_ORDER, ["committed_offset"], chunk=commit_chunk())
     start = F.coalesce("prev_committed_offset", F.lit(START))
     edge = lambda offset, step: F.struct(offset.alias("offset"), F.lit(step).cast("long").alias("step"))
     edges = ranges.where(F.col("committed_offset") > start).select(

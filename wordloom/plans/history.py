@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wordloom.functions import decode_long, decode_utf8, long_value_ok
 from wordloom.operators.ordered import prefix_max_before, previous_row, running_sum
 from wordloom.plans import duck
-from wordloom.plans.changelogs import _duck_long, updates
+from wordloom.plans.changelogs import duck_long, updates
 from wordloom.session import new_work_dir
 
 HOUR_MICROS = 3600 * 1_000_000
@@ -91,7 +91,7 @@ def count_history(spark: SparkSession, folder: str) -> DataFrame:
 COUNT_HISTORY_SQL = f"""
 WITH u AS (SELECT *, max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset") AS moment
   FROM (SELECT DISTINCT topic, partition, "offset", timestamp, key, value FROM count_changelog)),
-t AS (SELECT topic, partition, moment, {duck.decode('key')} AS word, {_duck_long('value')} AS total, "offset"
+t AS (SELECT topic, partition, moment, {duck.decode('key')} AS word, {duck_long('value')} AS total, "offset"
   FROM u WHERE value IS NULL OR octet_length(value) = 8),
 l AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY topic, partition, word, moment ORDER BY "offset" DESC) = 1),
 m AS (SELECT * FROM (SELECT DISTINCT word, moment FROM l) JOIN (SELECT DISTINCT word, topic, partition FROM l) USING (word)),
