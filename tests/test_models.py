@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from wordloom.plans import models
+from wordloom.session import checkpoint_root
 
 
 def test_forecast_rows_are_non_negative(spark, sf_small):
@@ -25,6 +29,19 @@ def test_embeddings_have_fixed_size(spark, sf_small):
     assert e.where(F.size("vector") != models.VECTOR_SIZE).count() == 0
 
 
+def test_pairs_of_near_words_are_stored_in_one_order(spark):
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.glob("word-pairs-*"))
+    tokens = spark.createDataFrame([(["b", "a", "b"],), (["c", "c"],), (["d"],)], "tokens array<string>")
+    vectors = {r.word: r.vector for r in models.word_vectors(tokens, size=4).collect()}
+    (folder,) = set(root.glob("word-pairs-*")) - before
+    pairs = {(r.word, r.near): r.n for r in spark.read.parquet(f"{folder}/pairs").collect() if r.near is not None}
+    assert pairs == {("a", "b"): 2, ("b", "b"): 1, ("c", "c"): 1}
+    # c stands beside itself only: both of its neighbours, where chance would give a quarter of them.
+    assert set(vectors) == set("abcd") and all(abs(abs(x) - math.log(4)) < 1e-12 for x in vectors["c"])
+    assert vectors["d"] == [0.0] * 4
+
+
 def test_forecast_equals_least_squares_over_zero_filled_days(spark, sf_small):
     import numpy as np
 

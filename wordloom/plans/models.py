@@ -11,17 +11,19 @@ from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import IDF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordloom.functions import decode_utf8, word_tokens
+from wordloom.llm.rows import freed_shuffles
 from wordloom.operators.counts import count_by
 from wordloom.plans.words import line_words, lines
 from wordloom.session import checkpoint_root, new_work_dir
 
 VECTOR_SIZE = 50
 REACH = 5  # words this near to each other count as neighbours
+FREQUENT = 100_000  # a word is frequent if it makes up one in so many neighbours, so there are never more such words
 PLACES = 1 << 18  # size of the hashed word-count vectors of topics and clusters
 TOPICS = 8
 CLUSTERS = 8
@@ -45,22 +47,44 @@ def word_vectors(tokens: DataFrame, size: int = VECTOR_SIZE, reach: int = REACH)
 
     alone = F.transform("tokens", lambda a: F.struct(a.alias("word"), F.lit(None).cast("string").alias("near")))
     found = tokens.where(n > 0).select(F.inline(F.concat(alone, *(pairs(d) for d in range(1, reach + 1)))))
-    checkpoint_root(tokens.sparkSession)
-    counted = count_by(found, "word", "near", name="n").checkpoint()
-
-    both = counted.where(F.col("near").isNotNull())
-    both = both.unionByName(both.select(F.col("near").alias("word"), F.col("word").alias("near"), "n"))
-    both = both.groupBy("word", "near").agg(F.sum("n").alias("n"))
-    totals = both.groupBy("word").agg(F.sum("n").alias("total"))
+    # Nearness has no direction, so a pair is counted in one order only.
+    found = found.select(F.least("word", "near").alias("word"), F.when(F.col("near").isNotNull(), F.greatest("word", "near")).alias("near"))
+    spark = tokens.sparkSession
+    # Stored in columns, where a word that recurs takes few bytes: pairs far outnumber everything else here.
+    path = f"{new_work_dir(spark, 'word-pairs')}/pairs"
+    with freed_shuffles(spark):
+        count_by(found, "word", "near", name="n").write.parquet(path)
+    counted = spark.read.parquet(path)
+
+    same = F.col("word") == F.col("near")
+    both = counted.where(F.col("near").isNotNull()).withColumn("n", F.when(same, 2 * F.col("n")).otherwise(F.col("n")))
+    ends = both.select(F.explode(F.array_distinct(F.array("word", "near"))).alias("word"), "n")
+    totals = ends.groupBy("word").agg(F.sum("n").alias("total")).checkpoint()
     everything = totals.agg(F.sum("total").cast("double")).scalar()
-    weighed = both.join(totals, "word").join(totals.select(F.col("word").alias("near"), F.col("total").alias("near_total")), "near")
-    weight = F.greatest(F.log(F.col("n") / F.col("total") * everything / F.col("near_total")), F.lit(0.0))
-    weighed = weighed.select("word", weight.alias("weight"), F.xxhash64("near").alias("signs"))
+    weighed = _with_totals(both, totals, everything)
+    weight = F.log(F.col("n") / F.col("total") * everything / F.col("near_total"))
+    weighed = weighed.select("word", "near", weight.alias("weight")).where("weight > 0")
+    one, other = (F.struct(F.col(a).alias("word"), "weight", F.xxhash64(b).alias("signs")) for a, b in (("word", "near"), ("near", "word")))
+    weighed = weighed.select(F.inline(F.when(same, F.array(one)).otherwise(F.array(one, other))))
     every = counted.where(F.col("near").isNull()).select("word", F.lit(0.0).alias("weight"), F.lit(0).cast("long").alias("signs"))
     sign = [F.when(F.getbit("signs", F.lit(i)) == 1, F.col("weight")).otherwise(-F.col("weight")) for i in range(size)]
     return weighed.unionByName(every).groupBy("word").agg(F.array(*(F.sum(x) for x in sign)).alias("vector"))
 
 
+def _with_totals(pairs: DataFrame, totals: DataFrame, everything: Column) -> DataFrame:
+    """Add ``total`` and ``near_total``, the totals of a pair's words.
+
+    The few frequent words are looked up where the pairs are; only pairs with another word are shuffled.
+    """
+    near = totals.select(F.col("word").alias("near"), F.col("total").alias("near_total"))
+    frequent = totals.where(F.col("total") * FREQUENT >= everything)
+    frequent_near = frequent.select(F.col("word").alias("near"), F.col("total").alias("near_total"))
+    found = pairs.join(F.broadcast(frequent), "word", "left").join(F.broadcast(frequent_near), "near", "left")
+    known = F.col("total").isNotNull() & F.col("near_total").isNotNull()
+    rest = found.where(~known).drop("total", "near_total").join(totals, "word").join(near, "near")
+    return found.where(known).unionByName(rest)
+
+
 def word_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """A dense vector per word from the words around it in input lines."""
     t = F.filter(word_tokens("value"), lambda x: x != "")
