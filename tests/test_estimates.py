@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.oracle import duck_connection
-from wordloom.operators.graph import connected_components, pagerank, undirected_edges
+from wordloom.operators.graph import checkpoint_by, connected_components, pagerank, undirected_edges
 from wordloom.operators.sketches import count_min_estimates, count_min_sketch, hash_sample, heavy_hitters
 from wordloom.plans import duck, estimates, graphs, words
 
@@ -117,6 +117,14 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
 
 
+def test_edges_stay_in_place_when_joined_by_their_source(spark):
+    edges = checkpoint_by(spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "src string, dst string"), "src")
+    joined = edges.join(edges.groupBy("src").count().hint("merge"), "src")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert joined.count() == 3
+
+
 def test_components_match_union_find(spark):
     pairs = [("d", "c"), ("c", "b"), ("b", "a"), ("x", "y"), ("z", "y"), ("m", "m")]
     edges = undirected_edges(spark.createDataFrame(pairs, "a string, b string"))

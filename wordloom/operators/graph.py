@@ -7,7 +7,10 @@ plans stay short and a lost executor recomputes one iteration at most.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.session import checkpoint_root
@@ -30,6 +33,25 @@ def _step(df: DataFrame, change: Column, name: str) -> tuple[DataFrame, float]:
     return kept, obs.get["change"]
 
 
+@contextmanager
+def _kept_partitioning(spark: SparkSession) -> Iterator[None]:
+    """Within the block, checkpointed tables keep their partitioning and order, which adaptive plans forget."""
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def checkpoint_by(df: DataFrame, column: str) -> DataFrame:
+    """Checkpoint rows partitioned and sorted by a column, so that later joins on it leave them where they are."""
+    with _kept_partitioning(df.sparkSession):
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(parts, column).sortWithinPartitions(column).checkpoint()
+
+
 def pagerank(
     edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 500) -> DataFrame:
     """Weighted PageRank over directed (src, dst, weight) edges; every node needs an in-edge and an out-edge.
@@ -41,28 +63,28 @@ def pagerank(
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("__out"))
-    # Edges stay hash-partitioned by source and scores by node, so each
-    # iteration shuffles only the (pre-aggregated) contributions.
     trans = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("__out")).alias("p"))
-    trans = trans.repartition(parts, "src").checkpoint()
-    ranks = trans.select(F.col("src").alias("node")).distinct()
-    n = ranks.count()
-    base = (1.0 - damping) / n
-    ranks = ranks.select("node", F.lit(1.0 / n).alias("score")).repartition(parts, "node").checkpoint()
-    for step in range(1, max_iter + 1):
-        contrib = trans.join(ranks, trans["src"] == ranks["node"]).select(
-            F.col("dst").alias("node"), (F.col("score") * F.col("p")).alias("c")
-        )
-        summed = contrib.groupBy("node").agg(F.sum("c").alias("c")).repartition(parts, "node")
-        new = summed.join(ranks.withColumnRenamed("score", "old"), "node").select(
-            "node", (F.lit(base) + F.lit(damping) * F.col("c")).alias("score"), "old"
-        )
-        new, delta = _step(new, F.abs(F.col("score") - F.col("old")), f"pagerank-{step}")
-        ranks = new.select("node", "score")
-        if delta < tol:
-            return ranks
+    with _kept_partitioning(spark):
+        # Edges stay partitioned and sorted by source and scores by node, so each
+        # iteration shuffles only the (pre-aggregated) contributions.
+        trans = checkpoint_by(trans, "src")
+        ranks = trans.select(F.col("src").alias("node")).distinct().checkpoint()
+        n = ranks.count()
+        base = (1.0 - damping) / n
+        ranks = ranks.select("node", F.lit(1.0 / n).alias("score"))
+        for step in range(1, max_iter + 1):
+            contrib = trans.join(ranks, trans["src"] == ranks["node"]).select(
+                F.col("dst").alias("node"), (F.col("score") * F.col("p")).alias("c")
+            )
+            summed = contrib.groupBy("node").agg(F.sum("c").alias("c"))
+            new = summed.join(ranks.withColumnRenamed("score", "old"), "node").select(
+                "node", (F.lit(base) + F.lit(damping) * F.col("c")).alias("score"), "old"
+            )
+            new, delta = _step(new, F.abs(F.col("score") - F.col("old")), f"pagerank-{step}")
+            ranks = new.select("node", "score")
+            if delta < tol:
+                return ranks
     raise RuntimeError(f"PageRank still changes by {delta} after {max_iter} iterations")
 
 
