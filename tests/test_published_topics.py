@@ -55,3 +55,12 @@ def test_totals_of_a_hot_word_rise_over_files_in_name_order(spark, scratch):
     for file in sorted(Path(scratch, "t").glob("*.parquet")):
         totals += [r["count"] for r in read_count_updates(spark, str(file)).where("word = 'hot'").collect()]
     assert totals == list(range(1, 50_001))
+
+
+def test_updates_per_occurrence_are_written_in_order_as_they_come(spark, scratch):
+    counts = spark.createDataFrame([("hot", 50_000), ("rare", 2), ("a", 1)], "word string, count long")
+    write_count_updates(per_record_changelog(counts), f"{scratch}/t", in_order=True)
+    updates = []
+    for file in sorted(Path(scratch, "t").glob("*.parquet")):
+        updates += [tuple(r) for r in read_count_updates(spark, str(file)).collect()]
+    assert updates == [("a", 1), *(("hot", i) for i in range(1, 50_001)), ("rare", 1), ("rare", 2)]

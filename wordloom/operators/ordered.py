@@ -129,6 +129,21 @@ def expand_range(
     return short.unionByName(long_)
 
 
+def expand_in_order(df: DataFrame, lo: str, hi: str, out: str, chunk: int = 1 << 10) -> DataFrame:
+    """One row per integer in [lo, hi] for each input row, sorted by the other columns and the integer.
+
+    Ranges are cut into short pieces.  These are sorted and spread over the
+    tasks, and only then expanded, so no task has to sort or hold the result.
+    """
+    others = [c for c in df.columns if c not in (lo, hi)]
+    pieces = df.where(F.col(hi) >= F.col(lo)).select("*", F.explode(F.sequence(F.col(lo), F.col(hi), F.lit(chunk).cast("long"))).alias("__start"))
+    # A given number of tasks: pieces are small, so that Spark would put too many of them together.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = pieces.repartitionByRange(parts, *others, "__start").sortWithinPartitions(*others, "__start")
+    end = F.least(F.col("__start") + F.lit(chunk - 1), F.col(hi))
+    return pieces.select(*others, F.explode(F.sequence(F.col("__start"), end)).alias(out))
+
+
 def top_k_per_group(
     df: DataFrame,
     group_cols: list[str],

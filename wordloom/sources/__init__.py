@@ -7,6 +7,7 @@ from wordloom.sources.topics import (
     RECORD_KEY,
     TOPIC_SCHEMA,
     distinct_records,
+    encoded_updates,
     ingest_records,
     ordered_updates,
     read_count_updates,
@@ -26,6 +27,7 @@ __all__ = [
     "RECORD_KEY",
     "TOPIC_SCHEMA",
     "distinct_records",
+    "encoded_updates",
     "ingest_records",
     "ordered_updates",
     "read_count_updates",
