@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -48,3 +49,10 @@ def test_frequent_words_are_not_shuffled_to_their_counts(spark, monkeypatch):
     assert words.join(counts.where("count * 10 < 1100"), "word").count() == 200
     assert {(r.word, r["count"]) for r in found.collect()} == {("hot", 900)} | {(f"w{i}", 2) for i in range(100)}
     assert found.count() == 1100
+
+
+def test_surprise_groups_tokens_by_line_only(spark, sf_small):
+    plan = lines.line_surprise(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    groups = re.findall(r"Aggregate \[([^\]]*)\]", plan)
+    assert any("offset" in g for g in groups)
+    assert not any("offset" in g and "word" in g for g in groups)

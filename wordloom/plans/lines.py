@@ -10,7 +10,7 @@ from wordloom.operators.counts import word_counts
 from wordloom.operators.ordered import number_rows, prefix_max_before
 from wordloom.plans import duck
 from wordloom.plans.words import line_words, lines
-from wordloom.session import new_work_dir
+from wordloom.session import checkpoint_root, new_work_dir
 
 #: A word is frequent if it makes up at least one in so many tokens; so there are never more frequent words than this.
 FREQUENT = 10_000
@@ -83,12 +83,13 @@ def with_counts(words: DataFrame, counts: DataFrame, total: int) -> DataFrame:
 def line_surprise(spark: SparkSession, folder: str) -> DataFrame:
     """Mean of ln(T / c) over each line's tokens: c is a word's count over all lines, T that of all words."""
     tokens = line_words(spark, folder)
-    counts = word_counts(tokens)
+    checkpoint_root(spark)
+    counts = word_counts(tokens).checkpoint()  # read several times, and small beside the lines
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    words = tokens.groupBy("partition", "offset", "word").agg(F.count(F.lit(1)).alias("n"))
-    scored = with_counts(words, counts, total).groupBy("partition", "offset")
-    surprise = F.sum(F.col("n") * F.log(F.lit(total) / F.col("count"))) / F.sum("n")
-    return scored.agg(F.sum("n").cast("int").alias("n_tokens"), surprise.alias("surprise"))
+    # Frequent words add up where their line is, so most tokens are never shuffled.
+    scored = with_counts(tokens, counts, total).groupBy("partition", "offset")
+    surprise = F.avg(F.log(F.lit(total) / F.col("count")))
+    return scored.agg(F.count(F.lit(1)).cast("int").alias("n_tokens"), surprise.alias("surprise"))
 
 
 LINE_SURPRISE_SQL = f"""
