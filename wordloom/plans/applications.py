@@ -43,15 +43,18 @@ def word_count_restart(spark: SparkSession, folder: str, cut_over: datetime = CU
 
 
 def word_count_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """The count topic as its consumers receive it, from a word count that runs once for each UTC date of the log.
+    """The count topic as its consumers receive it, from a word count that gets the log date by date (UTC).
 
-    Every run is one micro-batch.  Returns the published updates, bytes as stored.
+    Every date is one micro-batch.  Returns the published updates, bytes as stored.
     """
     work = new_work_dir(spark, "word-count-topic")
     topic, counts = f"{work}/topic", f"{work}/counts"
-    for _ in deliveries(_lines(spark, folder), F.to_date("timestamp"), topic):
+
+    def start():
         stream = jobs.topic_stream(spark, topic, batch_bytes=(1 << 63) - 1)
-        jobs.start_word_count(stream, counts, f"{work}/checkpoint").awaitTermination()
+        return jobs.start_word_count(stream, counts, f"{work}/checkpoint", available_now=jobs.AT_ONCE)
+
+    jobs.run_through(deliveries(_lines(spark, folder), F.to_date("timestamp"), topic), start)
     return spark.read.schema("key binary, value binary, batch_id long").parquet(counts).select("batch_id", "key", "value")
 
 
@@ -126,7 +129,8 @@ def watermark_hourly_count(spark: SparkSession, folder: str, count: int = LATE_D
     """
     work = new_work_dir(spark, "watermark-hourly")
     parts = slices(_lines(spark, folder), count)
-    for _ in deliveries(parts, F.col("slice"), f"{work}/topic"):
+
+    def start():
         stream = jobs.topic_stream(spark, f"{work}/topic")
         return jobs.start_windowed_count(stream, f"{work}/updates", f"{work}/checkpoint", late_horizon="10 minutes", available_now=jobs.AT_ONCE)
 
