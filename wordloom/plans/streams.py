@@ -54,8 +54,11 @@ def windowed_word_count_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Word counts over one-hour windows sliding every fifteen minutes."""
-    return _windowed(spark, folder, "sliding", window="1 hour", slide="15 minutes")
+    """Word counts over one-hour windows sliding every fifteen minutes.
+
+    The stream counts each record once, in its quarter of an hour.
+    """
+    return jobs.sliding_counts(_windowed(spark, folder, "sliding", window="15 minutes"), "1 hour", "15 minutes")
 
 
 def streaming_dedup_records(spark: SparkSession, folder: str) -> DataFrame:
