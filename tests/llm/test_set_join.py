@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from wordloom.llm import set_join
 from wordloom.llm.set_join import similarity_classes
 from wordloom.llm.set_signatures import most_different, parities, shingles, signatures
 
@@ -86,6 +87,20 @@ def test_similar_sets_share_a_signature():
             assert bits <= len(np.setxor1d(a, b))
 
 
+def test_signatures_are_fewer_than_half_the_elements():
+    elements = np.unique(np.random.default_rng(3).integers(0, 1 << 63, 500, dtype=np.uint64))
+    found = signatures(elements, 80)
+    assert 0 < len(found) < len(elements) / 2 and int(found.max()) < 1 << 48
+
+
+def test_pairs_compared_in_portions_lose_no_link(documents, monkeypatch):
+    monkeypatch.setattr(set_join, "SENT", 0.2)
+    rows = made_up_texts(random.Random(5))
+    got = {r.doc_id: r.component_id for r in similarity_classes(documents(rows)).collect()}
+    monkeypatch.setattr(set_join, "SENT", 1e9)
+    assert got == {r.doc_id: r.component_id for r in similarity_classes(documents(rows)).collect()}
+
+
 def test_shingles_of_short_and_empty_texts():
     assert len(shingles(None, 5)) == len(shingles(b" ", 5)) == 0
     assert shingles(b"A b", 5) == shingles(b"a  B\n", 5) and len(shingles(b"a b c d e f", 5)) == 2

@@ -9,6 +9,9 @@ Parity bits drop most pairs that are not similar before their sets are read.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +23,8 @@ from wordloom.llm.set_signatures import PARITY_LONGS, parities, shingles, signat
 from wordloom.operators.graph import connected_components, undirected_edges
 from wordloom.session import checkpoint_root
 
+#: Sets sent to their partners at once, for each distinct set of the corpus: bounds what pairs take on disk.
+SENT = 1.0
 PARITIES = [f"p{i}" for i in range(PARITY_LONGS)]
 
 
@@ -81,9 +86,10 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 def _shared_signatures(texts: DataFrame, length: int, percent: int) -> DataFrame:
     """(signature, node) of signatures that several sets have."""
     rows = texts.select(_signed(F.col("text"), length, percent).alias("s")).select("s.node", F.explode("s.signatures").alias("signature"))
-    rows = rows.repartition("signature").dropDuplicates(["signature", "node"])
     same = Window.partitionBy("signature")
-    return rows.select("*", F.min("node").over(same).alias("a"), F.max("node").over(same).alias("b")).where("a != b").select("signature", "node")
+    rows = rows.select("*", F.min("node").over(same).alias("a"), F.max("node").over(same).alias("b")).where("a != b")
+    # Few signatures are left here, so that copies are dropped from little.
+    return rows.select("signature", "node").distinct()
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
@@ -92,10 +98,17 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, length: int, pe
     wanted = nodes.join(ends, "node").select("node", F.col("row.doc_id").alias("doc"), F.col("row.digest").alias("digest"))
     found = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("doc")) & (F.xxhash64("text") == F.col("digest")))
     sets = found.dropDuplicates(["node"]).select("node", _elements(F.col("text"), length).alias("elements")).checkpoint()
-    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    sizes = (F.octet_length("left") + F.octet_length("right")) / 8
-    shared = both.select("a", "b", sizes.alias("sizes"), _common(F.col("left"), F.col("right")).alias("common"))
-    return shared.where((100 + percent) * F.col("common") >= percent * F.col("sizes")).select("a", "b").checkpoint()
+    portions = max(1, math.ceil(pairs.count() / (SENT * max(1, nodes.count()))))
+
+    def compared(portion: int) -> DataFrame:
+        own = F.pmod(F.xxhash64("a"), F.lit(portions)) == portion
+        both = pairs.where(own).join(sets.toDF("a", "left").where(own), "a").join(sets.toDF("b", "right"), "b")
+        sizes = (F.octet_length("left") + F.octet_length("right")) / 8
+        shared = both.select("a", "b", sizes.alias("sizes"), _common(F.col("left"), F.col("right")).alias("common"))
+        return shared.where((100 + percent) * F.col("common") >= percent * F.col("sizes")).select("a", "b").checkpoint()
+
+    # A set goes to each of its partners, so many pairs are compared in portions, whose shuffles are freed in between.
+    return reduce(DataFrame.unionByName, map(compared, range(portions)))
 
 
 def _pairs_with_typical(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:

@@ -3,12 +3,13 @@
 Two sets of sizes a and b whose similarity (Jaccard) is at least t differ in
 at most (a + b) (1 - t) / (1 + t) elements.  Sets of about the same size form
 a band.  A band partitions the domain of elements into levels and each level
-into three parts.  If a pair differs in at most d elements, at most d / 2
-levels hold more than one of them; in any other level two of the three parts
-agree.  So each set lists, for enough levels, all subsets of two parts, and
-a similar pair has one of these signatures in common.
+into two halves.  If a pair differs in at most d elements, at most d / 2
+levels hold more than one of them; in any other level one of the halves
+agrees.  So each set lists, for enough levels, both halves, and a similar
+pair has one of these signatures in common.  Finer parts would say more each,
+but make half as many signatures again, which are most of what a join moves.
 
-Subsets without elements say nothing and are left out.  A set counts as many
+Halves without elements say nothing and are left out.  A set counts as many
 levels as it needs without the ones where that can happen; if it has too few,
 it also lists single elements, as many as any similar set must share.
 
@@ -26,10 +27,12 @@ import xxhash
 
 from wordloom.llm.repeats import BASE, MASK, grams, mixed
 
-PARTS = 3
+PARTS = 2
+#: Bits of a signature: enough that few differ in no bit by chance, which costs a comparison but no result.
+SIGNATURE_BITS = 48
 #: Largest size of a band over its smallest: wider bands need more levels, narrower ones make more sets belong to two.
 BAND = 1.5
-#: Levels of a band beyond those needed if none had empty parts.
+#: Levels of a band beyond those needed if none had empty halves.
 SPARE = 0.15
 #: Longs of parity bits of a set.
 PARITY_LONGS = 16
@@ -83,11 +86,11 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
         if len(out[-1]) == 0 or out[-1][0] == 0:  # too few levels
             shared = -(-size * percent // 100)
             out[-1] = np.append(out[-1][1:], mixed(elements[: size - shared + 1] + np.uint64(band + 1)))
-    return np.unique(np.concatenate(out))
+    return np.unique(np.concatenate(out) >> np.uint64(64 - SIGNATURE_BITS))
 
 
 def _band_signatures(elements: np.ndarray, band: int, levels: int, needed: int) -> np.ndarray:
-    """Hashes of all non-empty subsets in the first levels; led by a zero if fewer than ``needed`` levels are certain."""
+    """Hashes of all non-empty halves in the first levels; led by a zero if fewer than ``needed`` levels are certain."""
     spread = mixed(elements + np.uint64(band * BASE & MASK))
     cell = ((spread >> np.uint64(32)) * np.uint64(levels * PARTS) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(cell, kind="stable")
@@ -96,10 +99,9 @@ def _band_signatures(elements: np.ndarray, band: int, levels: int, needed: int)
     ends = np.cumsum(counts)
     parts = (sums[ends] - sums[ends - counts]).reshape(levels, PARTS)
     filled = (counts > 0).reshape(levels, PARTS).sum(axis=1)
-    certain = np.cumsum(filled >= PARTS - 1)
+    certain = np.cumsum(filled == PARTS)
     used = int(np.searchsorted(certain, needed)) + 1
-    subsets = parts.sum(axis=1, dtype=np.uint64)[:, None] - parts  # all parts but one
-    full = counts.reshape(levels, PARTS).sum(axis=1)[:, None] > counts.reshape(levels, PARTS)
+    full = counts.reshape(levels, PARTS) > 0
     names = np.arange(1, levels * PARTS + 1, dtype=np.uint64).reshape(levels, PARTS) * np.uint64(BASE) + np.uint64(band)
-    found = mixed(subsets + names)[:used][full[:used]]
+    found = mixed(parts + names)[:used][full[:used]]
     return found if used <= levels else np.append(np.uint64(0), found)
