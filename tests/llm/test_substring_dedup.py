@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -28,6 +29,16 @@ def test_merged_transforms_find_all_repeats(shard_bytes):
             assert [x.tolist() for x in repeated_starts(texts, length, stride, shard_bytes)] == starts(texts, length)
 
 
+def test_merging_takes_few_bytes_a_position():
+    rnd = random.Random(4)
+    texts = [rnd.randbytes(400) for _ in range(1000)]
+    tracemalloc.start()
+    repeated_starts(texts, 200, 50, 1 << 16)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 60 * sum(len(t) + 1 for t in texts)
+
+
 @pytest.mark.parametrize("merge_bytes", [1, 3000, 1 << 20])
 def test_equals_plain_index(documents, merge_bytes, monkeypatch):
     monkeypatch.setattr(substring_dedup, "MERGE_BYTES", merge_bytes)

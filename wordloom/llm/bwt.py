@@ -51,27 +51,48 @@ def transform(texts: list[bytes], stride: int) -> Transform:
         rank = np.unique(rank * (len(rank) + 2) + after, return_inverse=True)[1].astype(np.int64)
         step *= 2
     order = np.argsort(rank, kind="stable")
-    return Transform(order, before[order], stride * len(texts))
+    return Transform(order.astype(np.uint32), before[order], stride * len(texts))
+
+
+def ranked(symbols: np.ndarray) -> np.ndarray:
+    """Rank of each symbol among the distinct ones, in half the bytes."""
+    order = np.argsort(symbols)
+    ordered = symbols[order]
+    new = np.zeros(len(symbols), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    del ordered
+    ranks = np.empty(len(symbols), np.uint32)
+    ranks[order] = np.cumsum(new, dtype=np.uint32)
+    return ranks
+
+
+def stable_order(ranks: np.ndarray) -> np.ndarray:
+    """Stable order of 32-bit ranks, by their lower and then their upper half."""
+    order = np.argsort(ranks.astype(np.uint16), kind="stable").astype(np.uint32)
+    return order[np.argsort((ranks >> np.uint32(16)).astype(np.uint16)[order], kind="stable")]
 
 
 def merge(shards: list[Transform], refinements: int) -> tuple[np.ndarray, np.ndarray]:
-    """(shard, block) of every suffix in merged order; suffixes of a block share ``refinements`` symbols."""
+    """(shard, block) of every suffix in merged order; suffixes of a block share ``refinements`` symbols.
+
+    There must be fewer than 2^32 suffixes.  END stands before some of them.
+    """
     kind = np.uint16 if len(shards) < 1 << 16 else np.int64
     sizes = [len(s.suffixes) for s in shards]
     come_from = np.repeat(np.arange(len(shards), dtype=kind), sizes)
     ends = np.repeat(np.arange(len(shards), dtype=kind), [s.ends for s in shards])
-    before = np.concatenate([s.before for s in shards])
-    block = np.zeros(len(come_from), np.int64)
+    before = ranked(np.concatenate([s.before for s in shards]))  # END is 0 here too, being the least
+    block = np.zeros(len(come_from), np.uint32)
     for _ in range(refinements):
         symbol = np.empty_like(before)
         symbol[np.argsort(come_from, kind="stable")] = before
-        inner = np.flatnonzero(symbol != END)
-        moved = inner[np.argsort(symbol[inner], kind="stable")]
+        moved = stable_order(symbol)[-(len(come_from) - len(ends)) :]  # all but those after END, which come first
+        symbol, block = symbol[moved], block[moved]
         new = np.ones(len(come_from), bool)
-        a, b = moved[1:], moved[:-1]
-        new[len(ends) + 1 :] = (symbol[a] != symbol[b]) | (block[a] != block[b])
+        new[len(ends) + 1 :] = (symbol[1:] != symbol[:-1]) | (block[1:] != block[:-1])
         come_from = np.concatenate([ends, come_from[moved]])
-        block = np.cumsum(new)
+        del symbol, moved
+        block = np.cumsum(new, dtype=np.uint32)
     return come_from, block
 
 
@@ -89,8 +110,8 @@ def repeated_starts(texts: list[bytes], length: int, stride: int, shard_bytes: i
             offsets.append(at)
             at, held, size = at + size, [], 0
     come_from, block = merge(shards, length // stride)
-    position = np.empty(at, np.int64)
-    position[np.argsort(come_from, kind="stable")] = np.concatenate([s.suffixes + o for s, o in zip(shards, offsets)])
+    position = np.empty(at, np.uint32)
+    position[np.argsort(come_from, kind="stable")] = np.concatenate([(s.suffixes + o).astype(np.uint32) for s, o in zip(shards, offsets)])
     again = np.zeros(at, bool)
     same = block[1:] == block[:-1]
     again[position[1:][same]] = True
