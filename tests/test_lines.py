@@ -38,6 +38,14 @@ def test_a_word_is_found_in_few_files_and_a_hot_one_spans_several(spark, scratch
     assert lines.records_with(spark, path, "w").count() == 0
 
 
+def test_a_records_words_are_grouped_without_a_shuffle(spark):
+    rows = spark.createDataFrame([(["to", "be", "or", "not", "to", "be"],), (["", "a"],), ([],), (None,)], "tokens array<string>")
+    found = rows.select("tokens", F.inline(lines.word_positions(F.col("tokens"))))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {(r.word, tuple(r.positions)) for r in found.collect()}
+    assert got == {("to", (0, 4)), ("be", (1, 5)), ("or", (2,)), ("not", (3,)), ("", (0,)), ("a", (1,))}
+
+
 def test_frequent_words_are_not_shuffled_to_their_counts(spark, monkeypatch):
     monkeypatch.setattr(lines, "FREQUENT", 10)
     words = spark.createDataFrame([("hot",)] * 900 + [(f"w{i}",) for i in range(100)] * 2, "word string")

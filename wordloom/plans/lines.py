@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.functions import lowercase
+from wordloom.functions import lowercase, word_tokens
+from wordloom.llm.rows import let
 from wordloom.operators.counts import word_counts
 from wordloom.operators.ordered import number_rows, prefix_max_before
 from wordloom.plans import duck
@@ -52,12 +53,33 @@ def records_with(spark: SparkSession, path: str, word: str) -> DataFrame:
     return spark.read.parquet(path).where(F.col("word") == lowercase(F.lit(word))).select("partition", "offset", "positions")
 
 
+def word_positions(tokens: Column) -> Column:
+    """Array of (word, positions) of each distinct token of an array, with its 0-based positions in ascending order."""
+
+    def grouped(placed: Column) -> Column:
+        """Runs of equal words in (word, pos) pairs that are sorted."""
+        n = F.size(placed)
+        first = F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i == 0) | (placed[i]["word"] != placed[F.greatest(i - 1, F.lit(0))]["word"]))
+
+        def runs(starts: Column) -> Column:
+            def run(start: Column, k: Column) -> Column:
+                own = F.slice(placed, start + 1, F.coalesce(F.get(starts, k + 1), n) - start)
+                return F.struct(placed[start]["word"].alias("word"), F.transform(own, lambda x: x["pos"]).alias("positions"))
+
+            return F.transform(starts, run)
+
+        return let(first, runs)
+
+    placed = F.transform(tokens, lambda w, i: F.struct(w.alias("word"), i.alias("pos")))
+    return let(F.sort_array(F.when(F.size(placed) > 0, placed)), grouped)
+
+
 def search_index(spark: SparkSession, folder: str) -> DataFrame:
     """For every word, the records that contain it and its 0-based positions among their tokens."""
     path = f"{new_work_dir(spark, 'search-index')}/index"
-    # All tokens of a record are in one task, so the shuffle carries one row per record and word.
-    postings = line_words(spark, folder, pos=True).groupBy("word", "partition", "offset").agg(F.sort_array(F.collect_list("pos")).alias("positions"))
-    write_search_index(postings, path)
+    # A record's words are grouped within its row, so only finished postings are shuffled, once, to their place in the index.
+    postings = lines(spark, folder, "value").select("partition", "offset", F.inline(word_positions(word_tokens("value"))))
+    write_search_index(postings.select("word", "partition", "offset", "positions"), path)
     return spark.read.parquet(path)
 
 
