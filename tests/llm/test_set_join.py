@@ -6,10 +6,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wordloom.llm import set_join
 from wordloom.llm.set_join import similarity_classes
-from wordloom.llm.set_signatures import most_different, parities, shingles, signatures
+from wordloom.llm.set_signatures import differing_bits, long_parities, most_different, parities, shingles, signatures
+from wordloom.session import checkpoint_root
 
 
 def sets_of(text, length=5):
@@ -87,6 +89,26 @@ def test_similar_sets_share_a_signature():
             assert bits <= len(np.setxor1d(a, b))
 
 
+def test_large_sets_are_told_apart_by_their_parity_bits():
+    fresh = np.random.default_rng(4).integers(0, 1 << 63, 20_000, dtype=np.uint64)
+    assert long_parities(fresh[:1024]) is None
+    for size, other in [(1025, 1200), (2048, 2049), (3000, 3700), (8000, 9000)]:
+        a, apart, near = fresh[:size], fresh[size : size + other], fresh[size // 20 : other]
+        assert 180 * differing_bits(long_parities(a), long_parities(apart)) > 20 * (size + other)
+        assert 0 < differing_bits(long_parities(a), long_parities(near)) <= len(np.setxor1d(a, near))
+
+
+def test_only_pairs_that_may_be_similar_have_their_sets_read(spark, documents):
+    checkpoint_root(spark)
+    rnd = random.Random(6)
+    passage = " ".join(f"p{rnd.randrange(10**6)}" for _ in range(600))
+    # Made-up long texts that have a fifth of their words in common.
+    rows = [f"{passage} {' '.join(f'w{rnd.randrange(10**6)}' for _ in range(2400))}" for _ in range(6)]
+    nodes = documents(rows).select(set_join.described(F.col("text").cast("binary"), 5).alias("d")).select("d.*").checkpoint()
+    pairs = nodes.select(F.col("node").alias("a")).crossJoin(nodes.select(F.col("node").alias("b"))).where("a < b")
+    assert pairs.count() == 15 and set_join._still_close(pairs, nodes, 80).count() == 0
+
+
 def test_signatures_are_fewer_than_half_the_elements():
     elements = np.unique(np.random.default_rng(3).integers(0, 1 << 63, 500, dtype=np.uint64))
     found = signatures(elements, 80)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wordloom.llm.repeats import mixed
 from wordloom.llm.rows import freed_shuffles
-from wordloom.llm.set_signatures import PARITY_LONGS, parities, shingles, signatures
+from wordloom.llm.set_signatures import PARITY_LONGS, differing_bits, long_parities, parities, shingles, signatures
 from wordloom.operators.graph import connected_components, undirected_edges
 from wordloom.session import checkpoint_root
 
@@ -40,14 +40,15 @@ def _sets(texts: pa.Array, length: int):
 
 
 def described(text: Column, length: int) -> Column:
-    """Struct of size, name (``node``) and parity bits of the set of a binary text."""
+    """Struct of size, name (``node``) and parity bits of the set of a binary text; ``more_bits`` only of a large set."""
+    names = ["size", "node", *PARITIES]
 
     def describe(texts: pa.Array) -> pa.Array:
-        rows = [(len(s), _name(s), *parities(s).tolist()) for s in _sets(texts, length)]
-        columns = zip(*rows) if rows else [()] * (PARITY_LONGS + 2)
-        return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["size", "node", *PARITIES])
+        rows = [(long_parities(s), len(s), _name(s), *parities(s).tolist()) for s in _sets(texts, length)]
+        bits, *columns = zip(*rows) if rows else [()] * (len(names) + 1)
+        return pa.StructArray.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(bits, pa.binary())], names=[*names, "more_bits"])
 
-    return F.arrow_udf(describe, ", ".join(f"{c} long" for c in ["size", "node", *PARITIES]))(text)
+    return F.arrow_udf(describe, ", ".join(f"{c} long" for c in names) + ", more_bits binary")(text)
 
 
 def _signed(text: Column, length: int, percent: int) -> Column:
@@ -83,6 +84,19 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (100 * least >= percent * most) & ((100 + percent) * differing <= (100 - percent) * (least + most))
 
 
+def _still_close(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) without those of large sets that are not similar by their longer rows of parity bits."""
+
+    def differing(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([differing_bits(x, y) if x and y else 0 for x, y in zip(left.to_pylist(), right.to_pylist())], pa.int64())
+
+    large = nodes.where("more_bits IS NOT NULL").select("node", "size", "more_bits")
+    both = pairs.join(large.toDF("a", "size_a", "bits_a"), "a", "left").join(large.toDF("b", "size_b", "bits_b"), "b", "left")
+    both = both.withColumn("differing", F.arrow_udf(differing, "long")("bits_a", "bits_b"))
+    close = (100 + percent) * F.col("differing") <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+    return both.where(F.coalesce(close, F.lit(True))).select("a", "b").checkpoint()
+
+
 def _shared_signatures(texts: DataFrame, length: int, percent: int) -> DataFrame:
     """(signature, node) of signatures that several sets have."""
     rows = texts.select(_signed(F.col("text"), length, percent).alias("s")).select("s.node", F.explode("s.signatures").alias("signature"))
@@ -94,6 +108,9 @@ def _shared_signatures(texts: DataFrame, length: int, percent: int) -> DataFrame
 
 def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """Those pairs (a, b) of sets that are similar, by their whole sets."""
+    pairs = _still_close(pairs, nodes, percent)
+    if pairs.isEmpty():
+        return pairs
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = nodes.join(ends, "node").select("node", F.col("row.doc_id").alias("doc"), F.col("row.digest").alias("digest"))
     found = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("doc")) & (F.xxhash64("text") == F.col("digest")))
@@ -102,7 +119,9 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, length: int, pe
 
     def compared(portion: int) -> DataFrame:
         own = F.pmod(F.xxhash64("a"), F.lit(portions)) == portion
-        both = pairs.where(own).join(sets.toDF("a", "left").where(own), "a").join(sets.toDF("b", "right"), "b")
+        some = pairs.where(own)
+        partners = sets.toDF("b", "right").join(some.select("b"), "b", "left_semi")
+        both = some.join(sets.toDF("a", "left").where(own), "a").join(partners, "b")
         sizes = (F.octet_length("left") + F.octet_length("right")) / 8
         shared = both.select("a", "b", sizes.alias("sizes"), _common(F.col("left"), F.col("right")).alias("common"))
         return shared.where((100 + percent) * F.col("common") >= percent * F.col("sizes")).select("a", "b").checkpoint()
@@ -116,7 +135,7 @@ def _pairs_with_typical(members: DataFrame, nodes: DataFrame, percent: int) -> D
     typical = members.groupBy("node").agg(F.count("*").alias("shared"))
     first = F.max(F.struct("shared", "node")).over(Window.partitionBy("signature"))["node"]
     pairs = members.join(typical, "node").select(F.col("node").alias("a"), first.alias("b")).where("a != b").distinct()
-    sides = [nodes.select(F.struct("*").alias(side)) for side in ("left", "right")]
+    sides = [nodes.select(F.struct("node", "size", *PARITIES).alias(side)) for side in ("left", "right")]
     pairs = pairs.join(sides[0], F.col("a") == F.col("left.node")).join(sides[1], F.col("b") == F.col("right.node"))
     return pairs.where(_may_link("left", "right", percent)).select("a", "b")
 
@@ -154,7 +173,7 @@ def similarity_classes(docs: DataFrame, length: int = 5, percent: int = 80, text
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
     with freed_shuffles(spark):
         rows = texts.select("doc_id", F.xxhash64("text").alias("digest"), described(F.col("text"), length).alias("d")).select("doc_id", "digest", "d.*").checkpoint()
-        first = [F.first(c).alias(c) for c in ["size", *PARITIES]]
+        first = [F.first(c).alias(c) for c in ["size", *PARITIES, "more_bits"]]
         nodes = rows.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc"), F.min(F.struct("doc_id", "digest")).alias("row"), *first).checkpoint()
         members = _shared_signatures(texts, length, percent).checkpoint()
         links = _links(_pairs_with_typical(members, nodes, percent).checkpoint(), nodes, texts, length, percent)

@@ -15,7 +15,8 @@ it also lists single elements, as many as any similar set must share.
 
 Sets that share a signature need not be similar.  Parity bits tell most of
 those apart: every element flips one bit of a row of bits, so two sets differ
-in at least as many elements as their rows differ in bits.
+in at least as many elements as their rows differ in bits.  Sets with more
+elements than bits fill such a row evenly, so they have a second, longer one.
 """
 
 from __future__ import annotations
@@ -54,13 +55,26 @@ def most_different(a: int, b: int, percent: int) -> int:
     return (a + b) * (100 - percent) // (100 + percent)
 
 
-def parities(elements: np.ndarray) -> np.ndarray:
-    """Parity bits of a set, as longs."""
-    places = (mixed(elements + np.uint64(BASE)) >> np.uint64(32)) % np.uint64(64 * PARITY_LONGS)
-    odd = np.bincount(places.astype(np.int64), minlength=64 * PARITY_LONGS) & 1
+def parities(elements: np.ndarray, longs: int = PARITY_LONGS) -> np.ndarray:
+    """Parity bits of a set, as so many longs."""
+    places = (mixed(elements + np.uint64(BASE)) >> np.uint64(32)) % np.uint64(64 * longs)
+    odd = np.bincount(places.astype(np.int64), minlength=64 * longs) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
 
 
+def long_parities(elements: np.ndarray) -> bytes | None:
+    """At least one parity bit for each element of a set for which ``parities`` has fewer; None for smaller sets."""
+    if len(elements) <= 64 * PARITY_LONGS:
+        return None
+    return parities(elements, 1 << ((len(elements) - 1) // 64).bit_length()).tobytes()
+
+
+def differing_bits(a: bytes, b: bytes) -> int:
+    """Bits in which two rows of ``long_parities`` differ, the longer one folded to the length of the other."""
+    short, long = sorted((np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8")), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short))) ^ short).sum())
+
+
 @lru_cache
 def band_edges(upto: int) -> tuple[int, ...]:
     """First size of each band, up to the one after ``upto``."""
