@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from wordloom.llm import substring_dedup
+from wordloom.llm import bwt, substring_dedup
 from wordloom.llm.bwt import repeated_starts
 from wordloom.llm.substring_dedup import without_repeated_bytes
 
@@ -29,6 +29,14 @@ def test_merged_transforms_find_all_repeats(shard_bytes):
             assert [x.tolist() for x in repeated_starts(texts, length, stride, shard_bytes)] == starts(texts, length)
 
 
+def test_shards_are_sorted_no_deeper_than_the_strings_sought(monkeypatch):
+    sorts = []
+    monkeypatch.setattr(bwt, "ranked", lambda symbols, ranked=bwt.ranked: sorts.append(len(symbols)) or ranked(symbols))
+    for size in (400, 40_000):
+        bwt.transform([bytes(range(200)) * (size // 200)], 50, 200)
+    assert sorts == [401] * 3 + [40_001] * 3
+
+
 def test_merging_takes_few_bytes_a_position():
     rnd = random.Random(4)
     texts = [rnd.randbytes(400) for _ in range(1000)]

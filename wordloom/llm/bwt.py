@@ -7,7 +7,8 @@ by themselves.  Merging keeps only the interleave, which says from which
 shard each suffix comes.  Every refinement sorts it by one symbol more,
 moving each entry by the symbol before its suffix; no suffix is compared or
 sorted again.  Entries that still share a block after n refinements have a
-common prefix of n symbols.
+common prefix of n symbols.  Shards need to be sorted by n symbols only: the
+order within a block changes neither what it holds nor later blocks.
 """
 
 from __future__ import annotations
@@ -30,28 +31,28 @@ class Transform:
     ends: int
 
 
-def transform(texts: list[bytes], stride: int) -> Transform:
-    """Burrows-Wheeler transform of texts of at least ``stride`` bytes each.
+def transform(texts: list[bytes], stride: int, length: int) -> Transform:
+    """Burrows-Wheeler transform of texts of at least ``stride`` bytes each, sorted by the first ``length`` bytes of each suffix.
 
     A text of n bytes has the positions 0 to n; its last ``stride`` ones start
     empty suffixes.  Texts follow each other, and equal suffixes keep their order.
     """
     sizes = np.array([len(t) + 1 for t in texts])
     starts = np.cumsum(sizes) - sizes
-    symbols = np.zeros(int(sizes.sum()), np.uint64)
-    for t, at in zip(texts, starts.tolist()):
-        found = grams(BYTE_SYMBOLS[np.frombuffer(t, np.uint8)], stride)
-        symbols[at : at + len(found)] = found | np.uint64(1)  # never END
-    within = np.arange(len(symbols)) - np.repeat(starts, sizes)
+    within = np.arange(int(sizes.sum())) - np.repeat(starts, sizes)
     left = np.repeat(sizes, sizes) - within  # positions up to the text's end
+    symbols = np.zeros(len(within), np.uint64)
+    found = grams(BYTE_SYMBOLS[np.frombuffer(b"\0".join(texts), np.uint8)], stride)
+    symbols[: len(found)] = found | np.uint64(1)  # never END
+    symbols[left <= stride] = END  # these would reach into the next text
     before = np.where(within >= stride, np.roll(symbols, stride), END)
-    rank, step = np.unique(symbols, return_inverse=True)[1].astype(np.int64), stride
-    while step < sizes.max():  # ranks by twice as many symbols each time
-        after = np.where(left > step, np.roll(rank, -step) + 1, 0)
-        rank = np.unique(rank * (len(rank) + 2) + after, return_inverse=True)[1].astype(np.int64)
+    rank, step = ranked(symbols), stride
+    while step < min(length, sizes.max()):  # ranks by twice as many symbols each time
+        after = np.where(left > step, np.roll(rank, -step) + np.uint32(1), np.uint32(0))
+        rank = ranked((rank.astype(np.uint64) << np.uint64(32)) | after)
         step *= 2
-    order = np.argsort(rank, kind="stable")
-    return Transform(order.astype(np.uint32), before[order], stride * len(texts))
+    order = stable_order(rank)
+    return Transform(order, before[order], stride * len(texts))
 
 
 def ranked(symbols: np.ndarray) -> np.ndarray:
@@ -106,7 +107,7 @@ def repeated_starts(texts: list[bytes], length: int, stride: int, shard_bytes: i
         held.append(t)
         size += len(t) + 1
         if size >= shard_bytes or i == len(texts) - 1:
-            shards.append(transform(held, stride))
+            shards.append(transform(held, stride, length))
             offsets.append(at)
             at, held, size = at + size, [], 0
     come_from, block = merge(shards, length // stride)
