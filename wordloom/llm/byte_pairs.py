@@ -99,7 +99,8 @@ class BytePairCoder:
         self.sizes[ids] = [len(t) for t in self.ranks]
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}  # words seen before the last change of caches; those seen again move back
-        self.db = duckdb.connect(config={"threads": 1})
+        # Memory of finished queries goes back to the system, since workers stay alive beside later stages.
+        self.db = duckdb.connect(config={"threads": 1, "allocator_flush_threshold": "1MB"})
 
     @cache
     def prepare_merges(self) -> None:
@@ -256,6 +257,7 @@ def byte_pair_round_trip(text: Column, ranks: str, pattern: str) -> Column:
             offsets = np.concatenate([[0], np.cumsum([len(c) // 4 for c in packed])]).astype(np.int32)
             decoded = coder.decode(pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(packed), "<i4"))))
             done.append(pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(decoded, pa.binary())], fields=list(CODED)))
+            pa.default_memory_pool().release_unused()
         return pa.concat_arrays(done)
 
     return F.arrow_udf(code, "struct<tokens:binary,decoded:binary>")(text)
