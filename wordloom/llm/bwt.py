@@ -57,7 +57,8 @@ def transform(texts: list[bytes], stride: int, length: int) -> Transform:
 
 def ranked(symbols: np.ndarray) -> np.ndarray:
     """Rank of each symbol among the distinct ones, in half the bytes."""
-    order = np.argsort(symbols)
+    order = stable_order(symbols.astype(np.uint32))  # by the lower half, then by the upper one
+    order = order[stable_order((symbols >> np.uint64(32)).astype(np.uint32)[order])]
     ordered = symbols[order]
     new = np.zeros(len(symbols), bool)
     new[1:] = ordered[1:] != ordered[:-1]
@@ -67,10 +68,15 @@ def ranked(symbols: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def stable_order(ranks: np.ndarray) -> np.ndarray:
-    """Stable order of 32-bit ranks, by their lower and then their upper half."""
-    order = np.argsort(ranks.astype(np.uint16), kind="stable").astype(np.uint32)
-    return order[np.argsort((ranks >> np.uint32(16)).astype(np.uint16)[order], kind="stable")]
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """Stable order of fewer than 2^32 values of up to 32 bits.
+
+    Each value is sorted together with its place, as one number, which is far faster than sorting places by value.
+    """
+    packed = values.astype(np.uint64) << np.uint64(32)
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    return packed.astype(np.uint32)
 
 
 def merge(shards: list[Transform], refinements: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +84,7 @@ def merge(shards: list[Transform], refinements: int) -> tuple[np.ndarray, np.nda
 
     There must be fewer than 2^32 suffixes.  END stands before some of them.
     """
-    kind = np.uint16 if len(shards) < 1 << 16 else np.int64
+    kind = np.uint16 if len(shards) < 1 << 16 else np.uint32
     sizes = [len(s.suffixes) for s in shards]
     come_from = np.repeat(np.arange(len(shards), dtype=kind), sizes)
     ends = np.repeat(np.arange(len(shards), dtype=kind), [s.ends for s in shards])
@@ -86,7 +92,7 @@ def merge(shards: list[Transform], refinements: int) -> tuple[np.ndarray, np.nda
     block = np.zeros(len(come_from), np.uint32)
     for _ in range(refinements):
         symbol = np.empty_like(before)
-        symbol[np.argsort(come_from, kind="stable")] = before
+        symbol[stable_order(come_from)] = before
         moved = stable_order(symbol)[-(len(come_from) - len(ends)) :]  # all but those after END, which come first
         symbol, block = symbol[moved], block[moved]
         new = np.ones(len(come_from), bool)
@@ -112,7 +118,7 @@ def repeated_starts(texts: list[bytes], length: int, stride: int, shard_bytes: i
             at, held, size = at + size, [], 0
     come_from, block = merge(shards, length // stride)
     position = np.empty(at, np.uint32)
-    position[np.argsort(come_from, kind="stable")] = np.concatenate([(s.suffixes + o).astype(np.uint32) for s, o in zip(shards, offsets)])
+    position[stable_order(come_from)] = np.concatenate([(s.suffixes + o).astype(np.uint32) for s, o in zip(shards, offsets)])
     again = np.zeros(at, bool)
     same = block[1:] == block[:-1]
     again[position[1:][same]] = True

@@ -11,6 +11,7 @@ repeated regions, which aggregation finds without comparing texts in pairs.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Callable
 
 import numpy as np
@@ -21,6 +22,10 @@ from pyspark.sql import functions as F
 
 BASE = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
+#: BASE times this is 1 in 64 bits.
+INVERSE = pow(BASE, -1, 1 << 64)
+#: Symbols hashed at once, few enough to stay in a processor's cache.
+BLOCK = 1 << 14
 REGIONS = "array<struct<anchor:bigint,region:bigint>>"
 REGION_ARROW = pa.struct([("anchor", pa.int64()), ("region", pa.int64())])
 
@@ -35,21 +40,30 @@ def mixed(x: np.ndarray) -> np.ndarray:
 BYTE_SYMBOLS = mixed((np.arange(1, 257, dtype=np.uint64)) * np.uint64(BASE))
 
 
+@lru_cache(maxsize=4)
+def powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of a 64-bit number, from 1."""
+    out = np.full(count, base, np.uint64)
+    out[0] = 1
+    return np.cumprod(out)
+
+
 def grams(symbols: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every run of ``length`` symbols, built from runs of powers of two."""
+    """Hash of every run of ``length`` symbols: a polynomial in BASE, as the difference of two running sums."""
     count = len(symbols) - length + 1
     if count <= 0:
         return np.zeros(0, np.uint64)
-    out, done = np.zeros(count, np.uint64), 0
-    power, size = symbols, 1
-    while True:
-        if length & size:
-            out = out * np.uint64(pow(BASE, size, 1 << 64)) + power[done : done + count]
-            done += size
-        if done == length:
-            return out
-        power = power[:-size] * np.uint64(pow(BASE, size, 1 << 64)) + power[size:]
-        size *= 2
+    block = max(BLOCK, 2 * length)
+    up, down = powers(BASE, block), powers(INVERSE, block)
+    out = np.empty(count, np.uint64)
+    for start in range(0, count, block - length + 1):
+        part = symbols[start : start + block]
+        sums = np.cumsum(part * down[: len(part)])
+        found = out[start : start + len(part) - length + 1]
+        found[:] = sums[length - 1 :]
+        found[1:] -= sums[:-length]
+        found *= up[length - 1 : len(part)]
+    return out
 
 
 def words(text: bytes) -> tuple[list[bytes], np.ndarray]:
