@@ -46,6 +46,17 @@ def test_a_records_words_are_grouped_without_a_shuffle(spark):
     assert got == {("to", (0, 4)), ("be", (1, 5)), ("or", (2,)), ("not", (3,)), ("", (0,)), ("a", (1,))}
 
 
+def test_a_records_words_are_found_once_and_grouped_like_in_python(spark):
+    rnd = random.Random(7)
+    values = ["", None, "a", "b b b"] + [" ".join(rnd.choices("abcdefgh", k=rnd.randrange(1, 40))) for _ in range(200)]
+    rows = spark.createDataFrame(list(enumerate(values)), "id int, value string")
+    found = rows.select("id", F.inline(lines.word_positions(F.split("value", " "))))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    want = {(i, w, tuple(k for k, x in enumerate(v.split(" ")) if x == w)) for i, v in enumerate(values) if v is not None for w in v.split(" ")}
+    got = [(r.id, r.word, tuple(r.positions)) for r in found.collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_frequent_words_are_not_shuffled_to_their_counts(spark, monkeypatch):
     monkeypatch.setattr(lines, "FREQUENT", 10)
     words = spark.createDataFrame([("hot",)] * 900 + [(f"w{i}",) for i in range(100)] * 2, "word string")

@@ -57,21 +57,18 @@ def word_positions(tokens: Column) -> Column:
     """Array of (word, positions) of each distinct token of an array, with its 0-based positions in ascending order."""
 
     def grouped(placed: Column) -> Column:
-        """Runs of equal words in (word, pos) pairs that are sorted."""
-        n = F.size(placed)
-        first = F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i == 0) | (placed[i]["word"] != placed[F.greatest(i - 1, F.lit(0))]["word"]))
+        """Runs of equal words in (word, pos) pairs that are sorted, each from the place of its first pair to that of its last."""
+        places = F.transform(placed, lambda _, i: i)
+        first = F.filter(places, lambda i: (i == 0) | (F.get(placed, i - 1)["word"] != placed[i]["word"]))
+        last = F.filter(places, lambda i: (i == F.size(placed) - 1) | (F.get(placed, i + 1)["word"] != placed[i]["word"]))
 
-        def runs(starts: Column) -> Column:
-            def run(start: Column, k: Column) -> Column:
-                own = F.slice(placed, start + 1, F.coalesce(F.get(starts, k + 1), n) - start)
-                return F.struct(placed[start]["word"].alias("word"), F.transform(own, lambda x: x["pos"]).alias("positions"))
+        def run(start: Column, end: Column) -> Column:
+            return F.struct(placed[start]["word"].alias("word"), F.slice(placed, start + 1, end - start + 1)["pos"].alias("positions"))
 
-            return F.transform(starts, run)
+        return F.zip_with(first, last, run)
 
-        return let(first, runs)
-
-    placed = F.transform(tokens, lambda w, i: F.struct(w.alias("word"), i.alias("pos")))
-    return let(F.sort_array(F.when(F.size(placed) > 0, placed)), grouped)
+    # Each ``let`` copies its result, so only the sorted pairs have one.
+    return let(F.sort_array(F.transform(tokens, lambda w, i: F.struct(w.alias("word"), i.alias("pos")))), grouped)
 
 
 def search_index(spark: SparkSession, folder: str) -> DataFrame:
