sliding_word_count: add up sliding windows in order of time, to hold less in a task

Symptom: the tasks that add up sliding windows held a sum for every window and word at once, so with more lines they spill to disk.
Evidence: over 0.07 GB of lines each of 6.2 million quarter-hour counts was copied into four windows before summing, which combined hardly any of them: 23.9 million rows were shuffled. The largest task of that stage held 319 MB, that of the final sums 201 MB.
Fix: the quarter-hour counts are shuffled by word and sorted by time. Each row adds up the few rows after it and gives the windows that start with it, so there is no copy and no table of sums.
Effect: at 1 GB of input CPU 1790 -> 1201 s, shuffle 6.62 -> 5.17 GB, spill 1.79 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 52 -> 13 s, peak JVM execution memory of a task 1221 -> 336 MB; at 6 GB of input CPU 4207 -> 3442 s, shuffle 24.31 -> 21.21 GB, spill 3.87 -> 0.00 GB, read 4.61 -> 4.61 GB, longest task 38 -> 19 s, peak JVM execution memory of a task 1220 -> 470 MB; with hot keys, at 1 GB of input CPU 1670 -> 1248 s, shuffle 6.62 -> 5.17 GB, spill 1.79 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 44 -> 15 s, peak JVM execution memory of a task 1221 -> 336 MB.

@@ -19,8 +19,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -355,6 +356,19 @@ def windowed_counts_table(spark: SparkSession, updates_path: str) -> DataFrame:
 
 
 def sliding_counts(tumbling: DataFrame, window: str, slide: str) -> DataFrame:
-    """Counts per sliding window, added up from those of the tumbling windows of length ``slide`` in it."""
-    per_window = tumbling.groupBy(F.window("window_start", window, slide).alias("w"), "word").agg(F.sum("count").alias("count"))
-    return per_window.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
+    """Counts per sliding window, added up from those of the tumbling windows of length ``slide`` in it.
+
+    A word has one row per tumbling window at most, so its rows are added up
+    in order of time, and no task holds the sums of all windows at once.
+    """
+    length, step = (x // timedelta(microseconds=1) for x in tumbling.sparkSession.sql(f"SELECT INTERVAL '{window}', INTERVAL '{slide}'").first())
+    by_time = Window.partitionBy("word").orderBy(F.unix_micros("window_start"))
+    # The windows that a row is in start up to ``length`` before it; each has its count from that row on.
+    earlier = range(0, length, step)
+    counts = {f"count_{e}": F.sum("count").over(by_time.rangeBetween(0, length - e - 1)) for e in earlier}
+    rows = tumbling.where("window_start IS NOT NULL").select("word", "window_start", F.lag("window_start").over(by_time).alias("previous"), *(c.alias(n) for n, c in counts.items()))
+    starts = [F.col("window_start") - F.lit(timedelta(microseconds=e)) for e in earlier]
+    windows = F.array(*(F.struct(s.alias("window_start"), F.col(n).alias("count")) for s, n in zip(starts, counts, strict=True)))
+    # A window that holds the word's previous row too has its whole count from there.
+    found = rows.select("word", "previous", F.inline(windows)).where("previous IS NULL OR window_start > previous")
+    return found.select("window_start", (F.col("window_start") + F.lit(timedelta(microseconds=length))).alias("window_end"), "word", "count")
